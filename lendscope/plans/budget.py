@@ -66,3 +66,25 @@ def budget_allocation_closest_first(loans: DataFrame, budget: int = DEFAULT_BUDG
         F.row_number().over(order).cast("long").alias("pick_order"),
         F.sum(F.col("amount_needed").cast("long")).over(running).alias("cumulative_amount"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the default budget: a brute-force
+# running total over every candidate, for the tests to compare against.
+BUDGET_ALLOCATION_SQL = """
+WITH firsts AS (
+  SELECT loan_id, amount_needed, borrower_rating, profile_popularity
+  FROM loan_requests WHERE amount_needed > 0
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY amount_needed ASC,
+            borrower_rating DESC NULLS LAST, profile_popularity DESC NULLS LAST) = 1),
+run AS (
+  SELECT loan_id, amount_needed,
+         row_number() OVER (ORDER BY amount_needed ASC, borrower_rating DESC NULLS LAST,
+                            profile_popularity DESC NULLS LAST, loan_id ASC) AS pick_order,
+         sum(amount_needed) OVER (ORDER BY amount_needed ASC, borrower_rating DESC NULLS LAST,
+                                  profile_popularity DESC NULLS LAST, loan_id ASC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_amount
+  FROM firsts)
+SELECT loan_id, amount_needed, pick_order::BIGINT AS pick_order,
+       cumulative_amount::BIGINT AS cumulative_amount
+FROM run WHERE cumulative_amount <= 1000000
+"""

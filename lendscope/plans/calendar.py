@@ -19,3 +19,20 @@ def monthly_loan_volume(loans: DataFrame) -> DataFrame:
         F.sum(F.col("loan_amount").cast("long")).alias("total_loan_amount"),
         F.sum(F.col("funded_amount").cast("long")).alias("total_funded_amount"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the monthly volume.
+MONTHLY_LOAN_VOLUME_SQL = r"""
+WITH d AS (SELECT trim(posted_date) AS s, loan_amount, funded_amount FROM loan_requests),
+p AS (
+  SELECT CASE
+           WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2}') THEN try_strptime(s, '%Y-%m-%d')
+           WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+             THEN try_strptime(s, '%Y-%m-%d %H:%M:%S')
+           WHEN regexp_full_match(s, '\d{2}/\d{2}/\d{4}') THEN try_strptime(s, '%m/%d/%Y')
+         END AS ts, loan_amount, funded_amount
+  FROM d)
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month, count(*)::BIGINT AS loan_count,
+       sum(loan_amount)::BIGINT AS total_loan_amount, sum(funded_amount)::BIGINT AS total_funded_amount
+FROM p GROUP BY 1
+"""

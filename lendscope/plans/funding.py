@@ -148,3 +148,67 @@ def amount_needed_mismatches(loans: DataFrame) -> DataFrame:
         "difference",
         checked_gap(F.col("stored_amount_needed"), F.col("computed_amount_needed")),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each question returns; the
+# tests compare the DataFrame plans above with these over the same tables.
+
+CLOSEST_ORDER_SQL = (
+    "l.amount_needed ASC, l.borrower_rating DESC NULLS LAST, l.profile_popularity DESC NULLS LAST, "
+    "l.loan_id ASC"
+)
+
+WITH_AMOUNT_NEEDED_SQL = """
+SELECT loan_id, borrower_name, profile_popularity, loan_amount, funded_amount,
+       (loan_amount - funded_amount)::INTEGER AS amount_needed, lars_ratio, posted_date,
+       planned_expiration_date, borrower_rating, country, business_sector, business_activity
+FROM loan_requests
+"""
+
+TOTAL_AMOUNT_NEEDED_SQL = (
+    "SELECT coalesce(sum(amount_needed), 0)::BIGINT AS total_amount_needed FROM loan_requests"
+)
+
+MIN_AMOUNT_NEEDED_SQL = "SELECT min(amount_needed) AS min_amount_needed FROM loan_requests"
+
+CLOSEST_TO_FUNDED_SQL = f"""
+SELECT loan_id, borrower_name, loan_amount, funded_amount,
+       (loan_amount - funded_amount)::INTEGER AS amount_needed,
+       borrower_rating / 5 * 100 AS rating_pct, country, business_sector
+FROM loan_requests l WHERE l.amount_needed IS NOT NULL
+ORDER BY {CLOSEST_ORDER_SQL}
+LIMIT 1
+"""
+
+CLOSEST_TO_FUNDED_TOP_10_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {CLOSEST_ORDER_SQL}) AS INTEGER) AS pick_rank, loan_id,
+       amount_needed AS stored_amount_needed, borrower_rating, profile_popularity, country,
+       business_sector
+FROM loan_requests l WHERE l.amount_needed IS NOT NULL
+QUALIFY pick_rank <= 10
+"""
+
+CLOSEST_TO_FUNDED_PER_COUNTRY_SQL = f"""
+SELECT country, loan_id, borrower_name, loan_amount, funded_amount,
+       (loan_amount - funded_amount)::INTEGER AS amount_needed,
+       borrower_rating / 5 * 100 AS rating_pct, business_sector
+FROM loan_requests l
+WHERE l.country IS NOT NULL AND l.amount_needed IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY l.country ORDER BY {CLOSEST_ORDER_SQL}) = 1
+"""
+
+FUNDING_BY_COUNTRY_SQL = """
+SELECT country, count(*)::BIGINT AS loan_count, sum(loan_amount)::BIGINT AS total_loan_amount,
+       sum(funded_amount)::BIGINT AS total_funded_amount,
+       (sum(loan_amount) - sum(funded_amount))::BIGINT AS pending_amount
+FROM loan_requests WHERE country IS NOT NULL GROUP BY country
+"""
+
+AMOUNT_NEEDED_MISMATCHES_SQL = """
+SELECT loan_id, loan_amount, funded_amount, amount_needed AS stored_amount_needed,
+       (loan_amount - funded_amount)::INTEGER AS computed_amount_needed,
+       (amount_needed - (loan_amount - funded_amount))::INTEGER AS difference
+FROM loan_requests
+WHERE loan_amount IS NOT NULL AND funded_amount IS NOT NULL AND amount_needed IS NOT NULL
+  AND amount_needed <> loan_amount - funded_amount
+"""

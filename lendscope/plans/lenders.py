@@ -68,3 +68,31 @@ def partner_coverage_by_country(partners: DataFrame) -> DataFrame:
             F.sum(F.col("number_of_loans").cast("long")).alias("total_loans"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each question returns; the
+# tests compare the DataFrame plans above with these over the same tables.
+
+LENDER_LENDING_TOTALS_SQL = """
+SELECT partner_id, min(rtrim(lender_name)) AS lender_name, count(*)::BIGINT AS theme_rows,
+       sum(number_of_loans)::BIGINT AS total_loans,
+       sum(loaned_amount_for_theme_region_combo)::BIGINT AS total_amount,
+       count(DISTINCT country)::BIGINT AS countries, count(DISTINCT loan_theme_type)::BIGINT AS themes
+FROM partner_themes WHERE partner_id IS NOT NULL GROUP BY partner_id
+"""
+
+TOP_LENDER_BY_AMOUNT_PER_COUNTRY_SQL = """
+SELECT country, partner_id, min(rtrim(lender_name)) AS lender_name,
+       sum(loaned_amount_for_theme_region_combo)::BIGINT AS country_amount
+FROM partner_themes WHERE country IS NOT NULL AND partner_id IS NOT NULL
+GROUP BY country, partner_id
+HAVING sum(loaned_amount_for_theme_region_combo) IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY country ORDER BY country_amount DESC, partner_id ASC) = 1
+"""
+
+PARTNER_COVERAGE_BY_COUNTRY_SQL = """
+SELECT country, count(DISTINCT partner_id)::BIGINT AS partners, count(*)::BIGINT AS theme_rows,
+       count(DISTINCT loan_theme_type)::BIGINT AS themes, count(DISTINCT region)::BIGINT AS regions,
+       sum(number_of_loans)::BIGINT AS total_loans
+FROM partner_themes WHERE country IS NOT NULL GROUP BY country
+"""

@@ -203,3 +203,111 @@ def sector_lender_match_by_country(loans: DataFrame, partners: DataFrame) -> Dat
         F.coalesce(F.col("partner_loans"), F.lit(0).cast("long")).alias("partner_loans"),
     )
 
+
+
+# Reference SQL (DuckDB dialect) stating what each question returns; the
+# tests compare the DataFrame plans above with these over the same tables.
+
+_POOREST_TOP_SECTOR_SQL = """
+WITH c AS (SELECT country FROM poverty_regions WHERE MPI IS NOT NULL AND NOT isnan(MPI)
+           ORDER BY MPI DESC, country ASC NULLS LAST, region ASC NULLS LAST,
+                    world_region ASC NULLS LAST LIMIT 1),
+t AS (SELECT l.country, business_sector FROM loan_requests l JOIN c ON l.country = c.country
+      WHERE business_sector IS NOT NULL GROUP BY l.country, business_sector
+      ORDER BY count(*) DESC, business_sector ASC LIMIT 1),
+loc AS (SELECT lender_name, loan_theme_type, number_of_loans FROM partner_themes p
+        JOIN t ON p.country = t.country AND p.loan_theme_type = t.business_sector
+        WHERE number_of_loans IS NOT NULL
+        ORDER BY number_of_loans DESC, lender_name ASC NULLS LAST LIMIT 1),
+glo AS (SELECT lender_name, loan_theme_type, number_of_loans FROM partner_themes p
+        JOIN t ON p.loan_theme_type = t.business_sector
+        WHERE number_of_loans IS NOT NULL
+        ORDER BY number_of_loans DESC, lender_name ASC NULLS LAST LIMIT 1)
+"""
+
+TOP_LOCAL_LENDER_SQL = _POOREST_TOP_SECTOR_SQL + "SELECT * FROM loc"
+
+TOP_GLOBAL_LENDER_SQL = _POOREST_TOP_SECTOR_SQL + "SELECT * FROM glo"
+
+RECOMMEND_LENDERS_SQL = (
+    _POOREST_TOP_SECTOR_SQL
+    + "SELECT 'local' AS scope, * FROM loc UNION ALL SELECT 'global' AS scope, * FROM glo"
+)
+
+_MOST_LIKELY_SQL = """
+SELECT lender_name, loan_theme_type, number_of_loans FROM partner_themes
+WHERE lender_name IN (SELECT lender_name FROM {candidates})
+  AND loan_theme_type = (SELECT business_sector FROM t) AND number_of_loans IS NOT NULL
+ORDER BY number_of_loans DESC, lender_name ASC LIMIT 1
+"""
+
+MOST_LIKELY_LENDER_SQL = _POOREST_TOP_SECTOR_SQL + _MOST_LIKELY_SQL.format(candidates="loc")
+
+MOST_LIKELY_LENDER_EITHER_SQL = _POOREST_TOP_SECTOR_SQL + _MOST_LIKELY_SQL.format(
+    candidates="(SELECT lender_name FROM loc UNION ALL SELECT lender_name FROM glo)"
+)
+
+SECTOR_SPECIALIST_COUNT_SQL = """
+WITH s AS (SELECT business_sector FROM loan_requests WHERE business_sector IS NOT NULL
+           GROUP BY business_sector ORDER BY count(*) DESC, business_sector ASC LIMIT 1)
+SELECT (SELECT business_sector FROM s) AS business_sector,
+       (SELECT count(DISTINCT partner_id) FROM partner_themes p, s
+        WHERE contains(p.loan_theme_type, s.business_sector))::BIGINT AS lender_count
+"""
+
+SPECIALIST_COUNTS_BY_SECTOR_SQL = """
+WITH s AS (SELECT DISTINCT business_sector FROM loan_requests WHERE business_sector IS NOT NULL)
+SELECT s.business_sector, count(DISTINCT p.partner_id)::BIGINT AS lender_count
+FROM s LEFT JOIN partner_themes p ON contains(p.loan_theme_type, s.business_sector)
+GROUP BY s.business_sector
+"""
+
+TOP_LENDER_PER_COUNTRY_THEME_SQL = """
+SELECT country, loan_theme_type, lender_name, number_of_loans FROM partner_themes
+WHERE country IS NOT NULL AND loan_theme_type IS NOT NULL AND number_of_loans IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY country, loan_theme_type
+                           ORDER BY number_of_loans DESC, lender_name ASC NULLS LAST) = 1
+"""
+
+LENDER_RECOMMENDATIONS_BY_COUNTRY_SQL = """
+WITH t AS (
+  SELECT country, business_sector FROM loan_requests
+  WHERE country IS NOT NULL AND business_sector IS NOT NULL
+  GROUP BY country, business_sector
+  QUALIFY row_number() OVER (PARTITION BY country ORDER BY count(*) DESC, business_sector ASC) = 1),
+ranked AS (SELECT * FROM partner_themes WHERE number_of_loans IS NOT NULL),
+loc AS (SELECT t.country, p.lender_name, p.loan_theme_type, p.number_of_loans
+        FROM t JOIN ranked p ON p.country = t.country AND p.loan_theme_type = t.business_sector
+        QUALIFY row_number() OVER (PARTITION BY t.country
+                                   ORDER BY p.number_of_loans DESC, p.lender_name ASC NULLS LAST) = 1),
+glo AS (SELECT t.country, p.lender_name, p.loan_theme_type, p.number_of_loans
+        FROM t JOIN ranked p ON p.loan_theme_type = t.business_sector
+        QUALIFY row_number() OVER (PARTITION BY t.country
+                                   ORDER BY p.number_of_loans DESC, p.lender_name ASC NULLS LAST) = 1)
+SELECT country, 'local' AS scope, lender_name, loan_theme_type, number_of_loans FROM loc
+UNION ALL
+SELECT country, 'global' AS scope, lender_name, loan_theme_type, number_of_loans FROM glo
+"""
+
+_DEMAND_PAIRS_SQL = """
+SELECT country, business_sector, count(*)::BIGINT AS loan_count,
+       (coalesce(sum(loan_amount), 0) - coalesce(sum(funded_amount), 0))::BIGINT AS pending_amount
+FROM loan_requests WHERE country IS NOT NULL AND business_sector IS NOT NULL
+GROUP BY country, business_sector
+"""
+
+UNCOVERED_LOAN_SECTORS_SQL = f"""
+SELECT d.* FROM ({_DEMAND_PAIRS_SQL}) d
+WHERE NOT EXISTS (SELECT 1 FROM partner_themes p
+                  WHERE p.country = d.country AND p.loan_theme_type = d.business_sector)
+"""
+
+SECTOR_LENDER_MATCH_BY_COUNTRY_SQL = f"""
+WITH s AS (SELECT country, loan_theme_type, count(DISTINCT partner_id) AS partners,
+                  sum(number_of_loans) AS partner_loans
+           FROM partner_themes GROUP BY country, loan_theme_type)
+SELECT d.country, d.business_sector, d.loan_count, d.pending_amount,
+       coalesce(s.partners, 0)::BIGINT AS partners, coalesce(s.partner_loans, 0)::BIGINT AS partner_loans
+FROM ({_DEMAND_PAIRS_SQL}) d
+LEFT JOIN s ON s.country = d.country AND s.loan_theme_type = d.business_sector
+"""

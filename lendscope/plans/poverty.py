@@ -124,3 +124,65 @@ def funding_by_world_region(loans: DataFrame, mpi: DataFrame) -> DataFrame:
         "total_loan_amount",
         (F.col("total_loan_amount") - F.col("total_funded_amount")).alias("pending_amount"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each question returns; the
+# tests compare the DataFrame plans above with these over the same tables.
+
+USABLE_REGIONS_SQL = "SELECT * FROM poverty_regions WHERE MPI IS NOT NULL AND NOT isnan(MPI)"
+
+POOREST_REGION_SQL = f"""
+SELECT country, region, world_region, MPI FROM ({USABLE_REGIONS_SQL})
+ORDER BY MPI DESC, country ASC NULLS LAST, region ASC NULLS LAST, world_region ASC NULLS LAST
+LIMIT 1
+"""
+
+POOREST_REGIONS_TOP_10_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY MPI DESC, country ASC NULLS LAST, region ASC NULLS LAST,
+                                        world_region ASC NULLS LAST) AS INTEGER) AS poverty_rank,
+       country, region, world_region, MPI
+FROM ({USABLE_REGIONS_SQL})
+QUALIFY poverty_rank <= 10
+"""
+
+POOREST_COUNTRY_FUNDING_SQL = f"""
+SELECT l.country, count(*)::BIGINT AS loan_count, sum(loan_amount)::BIGINT AS total_loan_amount,
+       sum(funded_amount)::BIGINT AS total_funded_amount,
+       (sum(loan_amount) - sum(funded_amount))::BIGINT AS pending_amount
+FROM loan_requests l JOIN ({POOREST_REGION_SQL}) p ON l.country = p.country
+GROUP BY l.country
+"""
+
+POOREST_REGION_PER_COUNTRY_SQL = f"""
+WITH best AS (
+  SELECT country, region, world_region, MPI,
+         row_number() OVER (PARTITION BY country ORDER BY MPI DESC, region ASC NULLS LAST,
+                            world_region ASC NULLS LAST) AS rn
+  FROM ({USABLE_REGIONS_SQL}))
+SELECT country, region, world_region, MPI,
+       CASE WHEN world_region IS NOT NULL
+            THEN CAST(rank() OVER (PARTITION BY world_region ORDER BY MPI DESC) AS INTEGER) END
+         AS rank_in_world_region
+FROM best WHERE rn = 1
+"""
+
+POVERTY_VS_PENDING_FUNDING_SQL = f"""
+WITH p AS (SELECT country, max(MPI) AS max_mpi, avg(MPI) AS mean_mpi
+           FROM ({USABLE_REGIONS_SQL}) GROUP BY country),
+     f AS (SELECT country, count(*) AS loan_count, sum(loan_amount) AS tl, sum(funded_amount) AS tf
+           FROM loan_requests WHERE country IS NOT NULL GROUP BY country)
+SELECT p.country, max_mpi, mean_mpi, coalesce(f.loan_count, 0)::BIGINT AS loan_count,
+       f.tl::BIGINT AS total_loan_amount, (f.tl - f.tf)::BIGINT AS pending_amount
+FROM p LEFT JOIN f ON p.country = f.country
+"""
+
+FUNDING_BY_WORLD_REGION_SQL = """
+WITH w AS (SELECT country, min(world_region) AS world_region FROM poverty_regions
+           WHERE world_region IS NOT NULL GROUP BY country)
+SELECT w.world_region, count(DISTINCT l.country)::BIGINT AS countries, count(*)::BIGINT AS loan_count,
+       sum(loan_amount)::BIGINT AS total_loan_amount,
+       (sum(loan_amount) - sum(funded_amount))::BIGINT AS pending_amount
+FROM loan_requests l LEFT JOIN w ON l.country = w.country
+WHERE l.country IS NOT NULL
+GROUP BY w.world_region
+"""

@@ -80,3 +80,40 @@ def latest_loan_rows(loans: DataFrame) -> DataFrame:
 def loan_current_snapshot(loans: DataFrame) -> DataFrame:
     """The loan table reduced to its current row per loan_id, in the standard order."""
     return latest_loan_rows(loans).select(*LOAN_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) stating what each question returns; the
+# tests compare the DataFrame plans above with these over the same tables.
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for field in LOAN_SCHEMA.fields:
+        name = field.name
+        blank = (
+            f"count(*) FILTER (WHERE regexp_full_match({name}, '\\s*'))"
+            if isinstance(field.dataType, T.StringType)
+            else "0"
+        )
+        nan = f"count(*) FILTER (WHERE isnan({name}))" if isinstance(field.dataType, T.DoubleType) else "0"
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(*)::BIGINT AS row_count, "
+            f"count(*) FILTER (WHERE {name} IS NULL)::BIGINT AS null_count, "
+            f"({blank})::BIGINT AS blank_count, ({nan})::BIGINT AS nan_count FROM loan_requests"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+LOAN_NULL_PROFILE_SQL = _null_profile_sql()
+
+_ALL_LOAN_COLUMNS_SQL = ", ".join(LOAN_COLUMNS)
+
+DISTINCT_LOAN_ROWS_SQL = f"SELECT DISTINCT {_ALL_LOAN_COLUMNS_SQL} FROM loan_requests"
+
+REPEATED_LOAN_IDS_SQL = f"""
+WITH per_row AS (SELECT {_ALL_LOAN_COLUMNS_SQL}, count(*) AS copies FROM loan_requests
+                 GROUP BY {_ALL_LOAN_COLUMNS_SQL})
+SELECT loan_id, sum(copies)::BIGINT AS row_count, count(*)::BIGINT AS distinct_rows,
+       min(funded_amount) AS min_funded, max(funded_amount) AS max_funded
+FROM per_row GROUP BY loan_id HAVING sum(copies) >= 2
+"""

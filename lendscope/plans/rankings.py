@@ -146,3 +146,99 @@ def sector_money_needed_by_country(loans: DataFrame) -> DataFrame:
         agg, ["country"], [("pending_amount", "desc"), "business_sector"],
         ["business_sector", "pending_amount", "loan_count"],
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each question returns; the
+# tests compare the DataFrame plans above with these over the same tables.
+
+SECTOR_COUNTS_SQL = """
+SELECT business_sector, count(*)::BIGINT AS loan_count FROM loan_requests
+WHERE business_sector IS NOT NULL GROUP BY business_sector
+"""
+
+TOP_SECTOR_SQL = f"""
+SELECT business_sector, loan_count FROM ({SECTOR_COUNTS_SQL})
+ORDER BY loan_count DESC, business_sector ASC LIMIT 1
+"""
+
+SECTOR_LOAN_COUNTS_SQL = f"""
+SELECT business_sector, loan_count,
+       CAST(row_number() OVER (ORDER BY loan_count DESC, business_sector ASC) AS INTEGER) AS demand_rank
+FROM ({SECTOR_COUNTS_SQL})
+"""
+
+POOREST_COUNTRY_SQL = """
+SELECT country FROM poverty_regions WHERE MPI IS NOT NULL AND NOT isnan(MPI)
+ORDER BY MPI DESC, country ASC NULLS LAST, region ASC NULLS LAST, world_region ASC NULLS LAST LIMIT 1
+"""
+
+COUNTRY_TOP_SECTOR_SQL = f"""
+SELECT l.country, business_sector, count(*)::BIGINT AS loan_count
+FROM loan_requests l JOIN ({POOREST_COUNTRY_SQL}) c ON l.country = c.country
+WHERE business_sector IS NOT NULL
+GROUP BY l.country, business_sector
+ORDER BY loan_count DESC, business_sector ASC LIMIT 1
+"""
+
+TOP_SECTOR_PER_COUNTRY_SQL = """
+SELECT country, business_sector, count(*)::BIGINT AS loan_count
+FROM loan_requests WHERE country IS NOT NULL AND business_sector IS NOT NULL
+GROUP BY country, business_sector
+QUALIFY row_number() OVER (PARTITION BY country ORDER BY loan_count DESC, business_sector ASC) = 1
+"""
+
+RATING_STATS_SQL = """
+SELECT {key}, count(*)::BIGINT AS loan_count, count(borrower_rating)::BIGINT AS rated_count,
+       avg(borrower_rating) AS avg_rating
+FROM loan_requests WHERE {key} IS NOT NULL GROUP BY {key}
+"""
+
+LOWEST_RATED_SECTOR_SQL = f"""
+SELECT business_sector, avg_rating FROM ({RATING_STATS_SQL.format(key="business_sector")})
+WHERE avg_rating IS NOT NULL ORDER BY avg_rating ASC, business_sector ASC LIMIT 1
+"""
+
+SECTOR_RATING_SUMMARY_SQL = f"""
+SELECT business_sector, loan_count, rated_count, avg_rating,
+       CASE WHEN avg_rating IS NOT NULL THEN CAST(row_number() OVER (
+         ORDER BY avg_rating IS NULL, avg_rating ASC, business_sector ASC) AS INTEGER) END AS rating_rank
+FROM ({RATING_STATS_SQL.format(key="business_sector")})
+"""
+
+TOP_RATED_COUNTRIES_SQL = """
+SELECT country, avg(borrower_rating) AS avg_rating, count(loan_id)::BIGINT AS loan_count
+FROM loan_requests WHERE country IS NOT NULL GROUP BY country
+HAVING avg(borrower_rating) IS NOT NULL
+ORDER BY avg_rating DESC, country ASC LIMIT 3
+"""
+
+TOP_RATED_COUNTRY_LOANS_SQL = f"""
+SELECT country, loan_count FROM ({TOP_RATED_COUNTRIES_SQL}) ORDER BY loan_count ASC, country ASC LIMIT 1
+"""
+
+TOP_RATED_COUNTRY_MOST_LOANS_SQL = f"""
+SELECT country, loan_count FROM ({TOP_RATED_COUNTRIES_SQL}) ORDER BY loan_count DESC, country ASC LIMIT 1
+"""
+
+COUNTRY_RATING_RANKING_SQL = f"""
+SELECT country, avg_rating, loan_count,
+       CASE WHEN avg_rating IS NOT NULL THEN CAST(row_number() OVER (
+         ORDER BY avg_rating IS NULL, avg_rating DESC, country ASC) AS INTEGER) END AS rating_rank
+FROM ({RATING_STATS_SQL.format(key="country")})
+"""
+
+RATING_ROLLUP_COUNTRY_SECTOR_SQL = """
+SELECT CASE grouping(country, business_sector) WHEN 0 THEN 'pair' WHEN 1 THEN 'country' ELSE 'all' END
+         AS level,
+       country, business_sector, count(*)::BIGINT AS loan_count, avg(borrower_rating) AS avg_rating
+FROM loan_requests GROUP BY ROLLUP (country, business_sector)
+"""
+
+SECTOR_MONEY_NEEDED_BY_COUNTRY_SQL = """
+SELECT country, business_sector,
+       (coalesce(sum(loan_amount), 0) - coalesce(sum(funded_amount), 0))::BIGINT AS pending_amount,
+       count(*)::BIGINT AS loan_count
+FROM loan_requests WHERE country IS NOT NULL AND business_sector IS NOT NULL
+GROUP BY country, business_sector
+QUALIFY row_number() OVER (PARTITION BY country ORDER BY pending_amount DESC, business_sector ASC) = 1
+"""
