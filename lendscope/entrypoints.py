@@ -23,7 +23,19 @@ from lendscope.plans import (
     quality,
     rankings,
 )
-from lendscope.sources.tables import read_loan_table, read_partner_table, read_poverty_table
+from lendscope.plans import ingest, model, report
+from lendscope.session import fresh_folder
+from lendscope.sources import exports
+from lendscope.sources.tables import (
+    EXPORT_LINES_TABLE,
+    LOANS_TABLE,
+    read_export_lines,
+    read_loan_table,
+    read_partner_table,
+    read_poverty_table,
+    table_path,
+)
+from lendscope.sources.versioned import read_latest
 
 
 def _loans(spark: SparkSession, base: str) -> DataFrame:
@@ -261,3 +273,50 @@ def funding_ratio_quantiles_by_sector(spark: SparkSession, base: str) -> DataFra
 
 def approx_top_activities(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_top_activities(_loans(spark, base), 20)
+
+
+# --- raw export files --------------------------------------------------------
+
+def read_loan_files(spark: SparkSession, base: str) -> DataFrame:
+    return exports.read_loan_files(read_export_lines(spark, base))
+
+
+def read_partner_files(spark: SparkSession, base: str) -> DataFrame:
+    return exports.read_partner_files(read_export_lines(spark, base))
+
+
+def read_poverty_file(spark: SparkSession, base: str) -> DataFrame:
+    return exports.read_poverty_file(read_export_lines(spark, base))
+
+
+def export_file_validation(spark: SparkSession, base: str) -> DataFrame:
+    return exports.export_file_validation(read_export_lines(spark, base))
+
+
+def funding_gap_job(spark: SparkSession, base: str) -> DataFrame:
+    """Run the batch job into a new folder of the shared work area and read its output."""
+    target = fresh_folder(spark, "funding-gap")
+    ingest.funding_gap_job(spark, table_path(base, EXPORT_LINES_TABLE), target)
+    return spark.read.parquet(target)
+
+
+def loan_snapshot_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the export snapshots into a new versioned copy of the loan table and read it."""
+    table = fresh_folder(spark, "loan-table")
+    ingest.loan_snapshot_upsert_job(
+        spark, table, table_path(base, EXPORT_LINES_TABLE), initial=table_path(base, LOANS_TABLE)
+    )
+    return read_latest(spark, table)
+
+
+# --- report ------------------------------------------------------------------
+
+def nine_question_report(spark: SparkSession, base: str) -> DataFrame:
+    return report.nine_question_report(spark, _loans(spark, base), _partners(spark, base), _mpi(spark, base))
+
+
+# --- model -------------------------------------------------------------------
+
+def full_funding_model(spark: SparkSession, base: str) -> DataFrame:
+    """Train, save (to a new folder of the shared work area) and evaluate the model."""
+    return model.full_funding_model(_loans(spark, base), fresh_folder(spark, "full-funding-model"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,9 +40,12 @@ def shared_work_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir for this session"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("no shared folder configured: set spark.checkpoint.dir for this session")
+        # In local mode this machine is the whole cluster, so a private
+        # temporary folder is shared by every task.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-work-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
