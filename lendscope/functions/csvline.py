@@ -24,16 +24,21 @@ DOUBLE_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$|^NaN$
 
 
 def csv_fields(line: Column) -> Column:
-    """The line's fields as ``array<string>`` with quotes removed; null if malformed."""
+    """The line's raw fields as ``array<string>`` (still quoted); null if malformed.
+
+    A single linear regex pass; quotes are removed later, and only from the
+    fields a reader actually binds (``unquote``).
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD_PATTERN})"), 1)
-    unquoted = F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'),
-            F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
-    )
-    return F.when(line.rlike(LINE_PATTERN), unquoted)
+    return F.when(line.rlike(LINE_PATTERN), raw)
+
+
+def unquote(field: Column) -> Column:
+    """A raw field's text: outer quotes removed and doubled quotes collapsed."""
+    return F.when(
+        field.startswith('"'),
+        F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(field)
 
 
 def is_blank(line: Column) -> Column:

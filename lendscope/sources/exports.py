@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendscope.functions.csvline import csv_fields, is_blank, parses_as
+from lendscope.functions.csvline import csv_fields, is_blank, parses_as, unquote
 from lendscope.schemas import LOAN_SCHEMA, PARTNER_SCHEMA, POVERTY_SCHEMA
 
 _TYPE_NAMES = {T.LongType(): "bigint", T.IntegerType(): "int", T.DoubleType(): "double"}
@@ -63,8 +63,11 @@ def file_kind(file_name: Column) -> Column:
 
 def headers_of(lines: DataFrame) -> DataFrame:
     """One row per file: its header fields (line 1) and arrival time."""
+    fields = csv_fields(F.col("line"))
     return lines.where(F.col("line_no") == 1).select(
-        "file_name", F.col("arrived_at").alias("_header_arrived_at"), csv_fields(F.col("line")).alias("_header")
+        "file_name",
+        F.col("arrived_at").alias("_header_arrived_at"),
+        F.when(fields.isNotNull(), F.transform(fields, unquote)).alias("_header"),
     )
 
 
@@ -97,7 +100,7 @@ def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, streaming
     """Classify and type every line of ``kind`` files, given each file's header.
 
     Returns the metadata columns of ``PARSED_META`` followed by the typed
-    columns of ``kind.schema`` (null unless the line is valid). The work is
+    columns of ``kind.schema`` (meaningful on valid lines only). The work is
     staged so that each line is split once and each header read once.
 
     With ``streaming=True`` both inputs are streams with a watermark on
@@ -107,34 +110,44 @@ def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, streaming
     passes it.
     """
     layout = header_layout(headers, kind)
+    # Split each line before the join: a later filter on the outcome then
+    # refers to the split fields as a column instead of inlining the split.
+    prepared = lines.select(
+        "file_name",
+        "arrived_at",
+        "line_no",
+        (F.col("line_no") == 1).alias("_is_header"),
+        is_blank(F.col("line")).alias("_is_blank"),
+        csv_fields(F.col("line")).alias("_fields"),
+    )
     if streaming:
         layout = layout.withColumnRenamed("file_name", "_header_file")
-        matched = lines.join(
+        matched = prepared.join(
             layout,
             (F.col("file_name") == F.col("_header_file"))
             & (F.col("arrived_at") == F.col("_header_arrived_at")),
             "inner",
         )
     else:
-        matched = lines.join(layout, on="file_name", how="left")
+        matched = prepared.join(layout, on="file_name", how="left")
     joined = matched.select(
         "file_name",
         "arrived_at",
         "line_no",
-        (F.col("line_no") == 1).alias("_is_header"),
-        is_blank(F.col("line")).alias("_is_blank"),
+        "_is_header",
+        "_is_blank",
         F.coalesce(F.col("file_rejected"), F.lit(True)).alias("file_rejected"),
         F.coalesce(F.col("_reject_reason"), F.lit("rejected file: no header line")).alias("_reject_reason"),
         "_width",
         *[F.col(f"_pos_{f.name}") for f in kind.schema.fields],
-        csv_fields(F.col("line")).alias("_fields"),
+        "_fields",
     )
     fields = F.col("_fields")
     with_raw = joined.select(
         "*",
         *[
             F.nullif(
-                F.when(F.col(f"_pos_{f.name}") > 0, F.try_element_at(fields, F.col(f"_pos_{f.name}"))),
+                unquote(F.when(F.col(f"_pos_{f.name}") > 0, F.try_element_at(fields, F.col(f"_pos_{f.name}")))),
                 F.lit(""),
             ).alias(f"_raw_{f.name}")
             for f in kind.schema.fields
@@ -178,11 +191,9 @@ def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, streaming
         "file_rejected",
         *[F.col(f"_raw_{f.name}") for f in kind.schema.fields],
     )
-    valid = F.col("status") == VALID
-    typed = [
-        F.when(valid, F.col(f"_raw_{f.name}").cast(f.dataType)).alias(f.name)
-        for f in kind.schema.fields
-    ]
+    # Valid lines parse by construction, so a plain try_cast binds them; on
+    # other lines the typed columns are never read.
+    typed = [F.col(f"_raw_{f.name}").try_cast(f.dataType).alias(f.name) for f in kind.schema.fields]
     return staged.select(*PARSED_META, *typed)
 
 
