@@ -239,6 +239,10 @@ def partner_coverage_by_country(spark: SparkSession, base: str) -> DataFrame:
     return lenders.partner_coverage_by_country(_partners(spark, base))
 
 
+def lender_concentration_by_country(spark: SparkSession, base: str) -> DataFrame:
+    return lenders.lender_concentration_by_country(_partners(spark, base))
+
+
 # --- data quality ------------------------------------------------------------
 
 def loan_null_profile(spark: SparkSession, base: str) -> DataFrame:

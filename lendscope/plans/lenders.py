@@ -70,6 +70,43 @@ def partner_coverage_by_country(partners: DataFrame) -> DataFrame:
     )
 
 
+
+def lender_concentration_by_country(partners: DataFrame) -> DataFrame:
+    """How concentrated each country's lending is among its partners.
+
+    Per country: partners with reported loans, total reported loans, the
+    partner with the most loans there (ties: smallest id) and its share, and
+    the Herfindahl index (sum of squared partner shares; 1 means a single
+    lender). Partner totals are aggregated first, so the second step
+    handles one row per (country, partner).
+    """
+    per_partner = (
+        partners.where(F.col("country").isNotNull() & F.col("partner_id").isNotNull())
+        .groupBy("country", "partner_id")
+        .agg(F.sum(F.col("number_of_loans").cast("long")).alias("loans"))
+        .where(F.col("loans").isNotNull())
+    )
+    totals = per_partner.groupBy("country").agg(
+        F.count(F.lit(1)).alias("partners"),
+        F.sum("loans").alias("total_loans"),
+        F.sum(F.col("loans").cast("double") * F.col("loans").cast("double")).alias("_squares"),
+    )
+    top = top_per_group(per_partner, ["country"], [("loans", "desc"), "partner_id"], ["partner_id", "loans"])
+    joined = totals.join(top, on="country")
+    share = F.when(F.col("total_loans") > 0, F.col("loans") / F.col("total_loans"))
+    hhi = F.when(
+        F.col("total_loans") > 0,
+        F.col("_squares") / (F.col("total_loans").cast("double") * F.col("total_loans").cast("double")),
+    )
+    return joined.select(
+        "country",
+        "partners",
+        "total_loans",
+        F.col("partner_id").alias("top_partner_id"),
+        share.alias("top_partner_share"),
+        hhi.alias("hhi"),
+    )
+
 # Reference SQL (DuckDB dialect) stating what each question returns; the
 # tests compare the DataFrame plans above with these over the same tables.
 
@@ -96,3 +133,17 @@ SELECT country, count(DISTINCT partner_id)::BIGINT AS partners, count(*)::BIGINT
        sum(number_of_loans)::BIGINT AS total_loans
 FROM partner_themes WHERE country IS NOT NULL GROUP BY country
 """
+
+LENDER_CONCENTRATION_BY_COUNTRY_SQL = """
+WITH p AS (SELECT country, partner_id, sum(number_of_loans) AS loans FROM partner_themes
+           WHERE country IS NOT NULL AND partner_id IS NOT NULL GROUP BY country, partner_id
+           HAVING sum(number_of_loans) IS NOT NULL),
+t AS (SELECT country, count(*)::BIGINT AS partners, sum(loans)::BIGINT AS total_loans,
+             sum(loans::DOUBLE * loans::DOUBLE) AS squares FROM p GROUP BY country),
+b AS (SELECT country, partner_id, loans FROM p
+      QUALIFY row_number() OVER (PARTITION BY country ORDER BY loans DESC, partner_id ASC) = 1)
+SELECT t.country, partners, total_loans, b.partner_id AS top_partner_id,
+       CASE WHEN total_loans > 0 THEN b.loans / total_loans END AS top_partner_share,
+       CASE WHEN total_loans > 0 THEN squares / (total_loans::DOUBLE * total_loans::DOUBLE) END AS hhi
+FROM t JOIN b ON t.country = b.country
+"""

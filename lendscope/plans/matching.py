@@ -42,6 +42,18 @@ def default_country(mpi: DataFrame, country: Value | None) -> Value:
     return poorest_country(mpi) if country is None else country
 
 
+def recommend_for(partners: DataFrame, top: DataFrame) -> DataFrame:
+    """Local and global recommendation for a one-row (country, business_sector) frame."""
+    local_rows = restrict_pair(
+        _ranked_partner_rows(partners), ("country", "loan_theme_type"), top.select("country", "business_sector")
+    )
+    local = top_rows(local_rows, LENDER_ORDER, 1).select(*LENDER_COLUMNS)
+    global_ = top_global_lender(partners, top.select(F.col("business_sector").alias("loan_theme_type")))
+    return local.select(F.lit("local").alias("scope"), *LENDER_COLUMNS).unionByName(
+        global_.select(F.lit("global").alias("scope"), *LENDER_COLUMNS)
+    )
+
+
 def recommend_lenders(
     partners: DataFrame, loans: DataFrame, mpi: DataFrame, country: Value | None = None
 ) -> DataFrame:
@@ -51,18 +63,16 @@ def recommend_lenders(
     country's sector with the most loan rows. Either row may be missing, and
     both may name the same lender.
     """
-    top = country_top_sector(loans, default_country(mpi, country))
-    theme = top.select(F.col("business_sector").alias("loan_theme_type"))
-    local_rows = restrict_pair(
-        _ranked_partner_rows(partners),
-        ("country", "loan_theme_type"),
-        top.select("country", "business_sector"),
-    )
-    local = top_rows(local_rows, LENDER_ORDER, 1).select(*LENDER_COLUMNS)
-    global_ = top_global_lender(partners, theme)
-    return local.select(F.lit("local").alias("scope"), *LENDER_COLUMNS).unionByName(
-        global_.select(F.lit("global").alias("scope"), *LENDER_COLUMNS)
-    )
+    return recommend_for(partners, country_top_sector(loans, default_country(mpi, country)))
+
+
+def most_likely_for(partners: DataFrame, recs: DataFrame, theme: Value, include_global: bool = False) -> DataFrame:
+    """Among the recommended lenders' rows for ``theme``, anywhere, the one with the most loans."""
+    if not include_global:
+        recs = recs.where(F.col("scope") == "local")
+    names = recs.select("lender_name")
+    rows = restrict(restrict(_ranked_partner_rows(partners), "lender_name", names), "loan_theme_type", theme)
+    return top_rows(rows, LENDER_ORDER, 1).select(*LENDER_COLUMNS)
 
 
 def most_likely_lender(
@@ -79,23 +89,18 @@ def most_likely_lender(
     ``include_global=True`` also admits the global one. The theme defaults
     to the country's top sector.
     """
-    target = default_country(mpi, country)
-    recs = recommend_lenders(partners, loans, mpi, target)
-    if not include_global:
-        recs = recs.where(F.col("scope") == "local")
-    names = recs.select("lender_name")
+    top = country_top_sector(loans, default_country(mpi, country))
     if theme is None:
-        theme = country_top_sector(loans, target).select("business_sector")
-    rows = restrict(restrict(_ranked_partner_rows(partners), "lender_name", names), "loan_theme_type", theme)
-    return top_rows(rows, LENDER_ORDER, 1).select(*LENDER_COLUMNS)
+        theme = top.select("business_sector")
+    return most_likely_for(partners, recommend_for(partners, top), theme, include_global)
 
 
-def sector_specialist_count(partners: DataFrame, loans: DataFrame) -> DataFrame:
-    """Distinct partners whose theme contains the top sector's name; 0 if none.
+def specialist_count_for(partners: DataFrame, sector: DataFrame) -> DataFrame:
+    """Distinct partners whose theme contains the one-row ``sector`` frame's name; 0 if none.
 
-    One row always: with no top sector, the sector is null and the count 0.
+    One row always: with no sector, the sector is null and the count 0.
     """
-    sector = top_sector(loans).select("business_sector")
+    sector = sector.select("business_sector")
     matched = partners.where(F.col("partner_id").isNotNull()).join(
         F.broadcast(sector), F.col("loan_theme_type").contains(F.col("business_sector"))
     )
@@ -106,6 +111,11 @@ def sector_specialist_count(partners: DataFrame, loans: DataFrame) -> DataFrame:
     ).select("business_sector", "lender_count")
 
 
+def sector_specialist_count(partners: DataFrame, loans: DataFrame) -> DataFrame:
+    """Distinct partners whose theme contains the top sector's name; 0 if none."""
+    return specialist_count_for(partners, top_sector(loans))
+
+
 def specialist_matches(partners: DataFrame, loans: DataFrame) -> DataFrame:
     """Distinct (business_sector, partner_id) pairs whose theme contains the sector."""
     sectors = loans.select("business_sector").where(F.col("business_sector").isNotNull())

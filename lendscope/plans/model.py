@@ -5,14 +5,16 @@ known when a request is posted: rating, size, sector, country, activity,
 profile views, the lars ratio and the posting month. Funded amounts and
 gaps are never features. Training, scoring and evaluation all run on the
 executors: category indexing and one-hot encoding are Spark transformers,
-the classifier is trained by distributed gradient-boosted trees, and the
-area under the ROC curve is computed by Spark's evaluator.
+the classifier is a logistic regression trained by distributed L-BFGS
+(on these features it ranks loans better than boosted trees and trains
+several times faster), and the area under the ROC curve is computed by
+Spark's evaluator.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -60,7 +62,7 @@ def is_test_row() -> F.Column:
     return (F.col("loan_id") % 10) == 0
 
 
-def funding_pipeline(seed: int = 7) -> Pipeline:
+def funding_pipeline() -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORIES
     ]
@@ -72,7 +74,7 @@ def funding_pipeline(seed: int = 7) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORIES], outputCol="features"
     )
-    classifier = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)
+    classifier = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.001)
     return Pipeline(stages=[*indexers, encoder, assembler, classifier])
 
 

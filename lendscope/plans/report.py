@@ -3,17 +3,22 @@
 The loan, partner and poverty tables are registered as SQL views
 (``loan_requests``, ``partner_themes``, ``poverty_regions``) so analysts can
 query the same inputs ad hoc; the answers are built from those views. Each
-answer DataFrame is built once and reused by the questions that depend on
-it (question 2 reuses question 1's country, 4 reuses 3's lenders, 6 reuses
-5's sector), so the whole report is one plan whose shared parts Spark
-computes once.
+answer is built once and reused by the questions that depend on it
+(question 2 reuses question 1's country, 4 reuses 3's lenders, 6 reuses 5's
+sector), and the loan table is aggregated once per (country, sector) for
+all questions that only need counts and sums, so the whole report is one
+plan that reads the loan table twice (that aggregate, and the ordered
+top-1 of question 7).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.operators.ranking import top_rows, usable_number
+from lendscope.operators.restrict import restrict
 from lendscope.plans import funding, matching, poverty, rankings
 from lendscope.sources.csv_files import register_views
 
@@ -36,6 +41,22 @@ def _answer(question: int, result: DataFrame, text: Column, empty: str) -> DataF
     )
 
 
+def loan_summary(loans: DataFrame) -> DataFrame:
+    """One row per (country, sector) with the counts and sums most questions need.
+
+    Aggregating once lets questions 2, 3, 4, 5, 8 and 9 share a single pass
+    over the loan table; Spark reuses this aggregate wherever it appears.
+    """
+    return loans.groupBy("country", "business_sector").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("loan_id").alias("ids"),
+        F.count("borrower_rating").alias("rated"),
+        F.sum("borrower_rating").alias("rating_sum"),
+        F.sum(F.col("loan_amount").cast("long")).alias("requested"),
+        F.sum(F.col("funded_amount").cast("long")).alias("funded"),
+    )
+
+
 def nine_question_report(spark: SparkSession, loans: DataFrame, partners: DataFrame, mpi: DataFrame) -> DataFrame:
     """Answer the nine questions; columns ``question`` (1-9) and ``answer``."""
     register_views(spark, loans, partners, mpi)
@@ -47,15 +68,38 @@ def nine_question_report(spark: SparkSession, loans: DataFrame, partners: DataFr
 
     q1 = poverty.poorest_region(mpi)
     country = q1.select("country")
-    q2 = poverty.poorest_country_funding(loans, mpi, country)
-    q3 = matching.recommend_lenders(partners, loans, mpi, country)
-    theme = rankings.country_top_sector(loans, country).select("business_sector")
-    q4 = matching.most_likely_lender(partners, loans, mpi, country, theme)
-    q5 = rankings.top_sector(loans)
-    q6 = matching.sector_specialist_count(partners, loans)
+    # Persisted so every branch reads the same aggregate: without it, column
+    # pruning gives each branch its own narrower copy of the scan. It holds
+    # one row per (country, sector), so it stays small at any scale.
+    summary = loan_summary(loans).persist(StorageLevel.MEMORY_AND_DISK)
+    in_country = restrict(summary, "country", country)
+    q2 = in_country.groupBy("country").agg(
+        F.sum("rows").alias("loan_count"),
+        F.sum("requested").alias("total_loan_amount"),
+        (F.sum("requested") - F.sum("funded")).alias("pending_amount"),
+    )
+    top_here = top_rows(
+        in_country.where(F.col("business_sector").isNotNull()).select(
+            "country", "business_sector", F.col("rows").alias("loan_count")
+        ),
+        rankings.DEMAND_ORDER,
+        1,
+    )
+    q3 = matching.recommend_for(partners, top_here)
+    q4 = matching.most_likely_for(partners, q3, top_here.select("business_sector"))
+    by_sector = summary.where(F.col("business_sector").isNotNull()).groupBy("business_sector").agg(
+        F.sum("rows").alias("loan_count"),
+        (F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"),
+    )
+    q5 = top_rows(by_sector.select("business_sector", "loan_count"), rankings.DEMAND_ORDER, 1)
+    q6 = matching.specialist_count_for(partners, q5)
     q7 = funding.closest_to_funded(loans)
-    q8 = rankings.lowest_rated_sector(loans)
-    q9 = rankings.top_rated_country_loans(loans, 3, "fewest")
+    q8 = top_rows(by_sector.where(usable_number("avg_rating")), ["avg_rating", "business_sector"], 1)
+    by_country = summary.where(F.col("country").isNotNull()).groupBy("country").agg(
+        (F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"), F.sum("ids").alias("loan_count")
+    )
+    best_rated = top_rows(by_country.where(usable_number("avg_rating")), [("avg_rating", "desc"), "country"], 3)
+    q9 = top_rows(best_rated, ["loan_count", "country"], 1)
 
     a1 = _answer(
         1,

@@ -80,6 +80,10 @@ CASES = {
         lenders.TOP_LENDER_BY_AMOUNT_PER_COUNTRY_SQL,
     ),
     "partner_coverage_by_country": (E.partner_coverage_by_country, lenders.PARTNER_COVERAGE_BY_COUNTRY_SQL),
+    "lender_concentration_by_country": (
+        E.lender_concentration_by_country,
+        lenders.LENDER_CONCENTRATION_BY_COUNTRY_SQL,
+    ),
     "loan_null_profile": (E.loan_null_profile, quality.LOAN_NULL_PROFILE_SQL),
     "distinct_loan_rows": (E.distinct_loan_rows, quality.DISTINCT_LOAN_ROWS_SQL),
     "repeated_loan_ids": (E.repeated_loan_ids, quality.REPEATED_LOAN_IDS_SQL),
