@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 # Settings every job here relies on: UTC days for arrival dates, ANSI
 # arithmetic so an overflow raises instead of wrapping, and adaptive
 # execution so joins switch to broadcast only when a side proves small at
-# run time and skewed partitions are split.
+# run time and skewed partitions are split. The web UI stays off: batch
+# jobs report through their outputs and the event log.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",

@@ -61,6 +61,11 @@ def file_kind(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"^exports/([^/]+)/", 1)
 
 
+def of_kind(file_name: Column, kind: ExportKind) -> Column:
+    """Files of one kind, as a prefix test that Parquet scans can push down."""
+    return file_name.startswith(f"exports/{kind.folder}/")
+
+
 def headers_of(lines: DataFrame) -> DataFrame:
     """One row per file: its header fields (line 1) and arrival time."""
     fields = csv_fields(F.col("line"))
@@ -199,8 +204,8 @@ def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, streaming
 
 def parse_export_files(lines: DataFrame, kind: ExportKind) -> DataFrame:
     """Every line of the ``kind`` files, classified and typed (see ``bind_lines``)."""
-    of_kind = lines.where(file_kind(F.col("file_name")) == kind.folder)
-    return bind_lines(of_kind, headers_of(of_kind), kind)
+    files = lines.where(of_kind(F.col("file_name"), kind))
+    return bind_lines(files, headers_of(files), kind)
 
 
 def valid_rows(parsed: DataFrame, kind: ExportKind) -> DataFrame:
@@ -235,7 +240,7 @@ def parse_all_exports(lines: DataFrame) -> DataFrame:
     """
     headers = headers_of(lines)
     parts = [
-        bind_lines(lines.where(file_kind(F.col("file_name")) == k.folder), headers, k).select(
+        bind_lines(lines.where(of_kind(F.col("file_name"), k)), headers, k).select(
             *PARSED_META
         )
         for k in KINDS

@@ -65,7 +65,7 @@ def parse_loan_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> Dat
     ``lateness`` bounds how far out of arrival order a file may land and
     still be joined with its header.
     """
-    loan_lines = lines.where(exports.file_kind(F.col("file_name")) == exports.LOANS.folder).withWatermark(
+    loan_lines = lines.where(exports.of_kind(F.col("file_name"), exports.LOANS)).withWatermark(
         "arrived_at", lateness
     )
     return exports.bind_lines(loan_lines, exports.headers_of(loan_lines), exports.LOANS, streaming=True)
