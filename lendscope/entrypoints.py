@@ -294,7 +294,12 @@ def read_poverty_file(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_file_validation(spark: SparkSession, base: str) -> DataFrame:
-    return exports.export_file_validation(read_export_lines(spark, base))
+    """Run the validation job (report and quarantine) into the shared work area; read the report."""
+    folder = fresh_folder(spark, "export-validation")
+    ingest.export_validation_job(
+        spark, table_path(base, EXPORT_LINES_TABLE), f"{folder}/report", f"{folder}/quarantine"
+    )
+    return spark.read.parquet(f"{folder}/report")
 
 
 def funding_gap_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Command-line entry for the batch and streaming jobs.
 
     spark-submit -m lendscope.jobs funding-gap SOURCE TARGET [--quarantine PATH]
+    spark-submit -m lendscope.jobs validate SOURCE REPORT QUARANTINE
     spark-submit -m lendscope.jobs upsert TABLE EXPORTS [--initial LOANS]
     spark-submit -m lendscope.jobs stream-ingest LANDING TABLE QUARANTINE CHECKPOINT [--once]
     spark-submit -m lendscope.jobs stream-totals TABLE TARGET CHECKPOINT [--once]
@@ -28,6 +29,10 @@ def _parser() -> argparse.ArgumentParser:
     gap.add_argument("target")
     gap.add_argument("--quarantine")
 
+    validate = sub.add_parser("validate", help="per-file report and quarantine for every export file")
+    for name in ("source", "report", "quarantine"):
+        validate.add_argument(name)
+
     upsert = sub.add_parser("upsert", help="merge export snapshots into the versioned loan table")
     upsert.add_argument("table")
     upsert.add_argument("exports")
@@ -51,6 +56,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"lendscope-{args.job}")
     if args.job == "funding-gap":
         ingest.funding_gap_job(spark, args.source, args.target, args.quarantine)
+    elif args.job == "validate":
+        ingest.export_validation_job(spark, args.source, args.report, args.quarantine)
     elif args.job == "upsert":
         print(ingest.loan_snapshot_upsert_job(spark, args.table, args.exports, args.initial))
     elif args.job == "stream-ingest":

@@ -1,4 +1,4 @@
-"""Batch ingestion of raw loan exports: the funding-gap job and snapshot upserts."""
+"""Batch ingestion of raw exports: the funding-gap job, export validation and snapshot upserts."""
 
 from __future__ import annotations
 
@@ -38,6 +38,22 @@ def funding_gap_job(spark: SparkSession, source: str, target: str, quarantine_ta
         parsed.unpersist()
 
 
+def export_validation_job(spark: SparkSession, source: str, report_target: str, quarantine_target: str) -> None:
+    """Validate every export file under ``source``: a per-file report and a quarantine.
+
+    The report has one row per file (accepted or rejected, line counts,
+    delay); the quarantine lists every malformed line with its file name,
+    line number and reason. Both come from one classified pass, persisted
+    so the source is read once.
+    """
+    parsed = exports.parse_all_exports(spark.read.parquet(source)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        exports.file_report(parsed).write.mode("overwrite").parquet(report_target)
+        exports.quarantine(parsed).write.mode("overwrite").parquet(quarantine_target)
+    finally:
+        parsed.unpersist()
+
+
 def newest_export_rows(lines: DataFrame) -> DataFrame:
     """Valid loan lines with the order that decides which snapshot is newest."""
     parsed = exports.parse_export_files(lines, exports.LOANS)

@@ -233,37 +233,93 @@ def read_poverty_file(lines: DataFrame) -> DataFrame:
     return valid_rows(parse_export_files(lines, POVERTY), POVERTY)
 
 
+def _numeric_problem(kind: ExportKind, position) -> Column:
+    """First non-empty numeric field of ``kind`` that does not parse, as a reason."""
+    problems = []
+    for field in kind.schema.fields:
+        type_name = _TYPE_NAMES.get(field.dataType)
+        if type_name:
+            pos = position(field.name)
+            raw = F.nullif(unquote(F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))), F.lit(""))
+            problems.append(F.when(raw.isNotNull() & ~parses_as(raw, type_name), F.lit(f"not a valid {type_name} in {field.name}")))
+    return F.coalesce(*problems) if problems else F.lit(None).cast("string")
+
+
 def parse_all_exports(lines: DataFrame) -> DataFrame:
     """Every line of every export file, classified (metadata columns only).
 
-    Files of a folder with no known layout are rejected whole.
+    One pass over the lines: each file's header is read once and laid out
+    for its own kind, and each line is split once. Files in a folder with no
+    known layout are rejected whole.
     """
-    headers = headers_of(lines)
-    parts = [
-        bind_lines(lines.where(of_kind(F.col("file_name"), k)), headers, k).select(
-            *PARSED_META
+    headers = headers_of(lines).withColumn("_kind", file_kind(F.col("file_name")))
+    header = F.col("_header")
+    layout_cols = [F.size(header).alias("_width")]
+    rejected_by_kind = F.lit(True)
+    reason_by_kind = F.lit("rejected file: unknown kind")
+    for kind in KINDS:
+        def position(name: str, kind: ExportKind = kind) -> Column:
+            return F.coalesce(F.array_position(header, F.lit(name)).cast("int"), F.lit(0))
+
+        missing = F.array_compact(F.array(*[F.when(position(n) == 0, F.lit(n)) for n in kind.required]))
+        rejected = header.isNull() | (F.size(missing) > 0)
+        reason = F.when(header.isNull(), F.lit("rejected file: no readable header")).otherwise(
+            F.concat(F.lit("rejected file: missing column "), F.array_join(missing, ", "))
         )
-        for k in KINDS
-    ]
-    known = [k.folder for k in KINDS]
-    other = lines.where(~file_kind(F.col("file_name")).isin(known)).select(
+        is_kind = F.col("_kind") == kind.folder
+        rejected_by_kind = F.when(is_kind, rejected).otherwise(rejected_by_kind)
+        reason_by_kind = F.when(is_kind, reason).otherwise(reason_by_kind)
+        layout_cols += [
+            position(f.name).alias(f"_pos_{kind.folder}_{f.name}")
+            for f in kind.schema.fields
+            if f.dataType in _TYPE_NAMES
+        ]
+    layout = headers.select(
+        "file_name",
+        rejected_by_kind.alias("_file_rejected"),
+        F.when(rejected_by_kind, reason_by_kind).alias("_reject_reason"),
+        *layout_cols,
+    )
+    prepared = lines.select(
         "file_name",
         file_kind(F.col("file_name")).alias("kind"),
         "arrived_at",
         "line_no",
-        F.when(F.col("line_no") == 1, F.lit(HEADER))
-        .when(is_blank(F.col("line")), F.lit(BLANK))
-        .otherwise(F.lit(MALFORMED))
-        .alias("status"),
-        F.when((F.col("line_no") > 1) & ~is_blank(F.col("line")), F.lit("rejected file: unknown kind")).alias(
-            "reason"
-        ),
-        F.lit(True).alias("file_rejected"),
+        (F.col("line_no") == 1).alias("_is_header"),
+        is_blank(F.col("line")).alias("_is_blank"),
+        csv_fields(F.col("line")).alias("_fields"),
+    )
+    joined = prepared.join(layout, on="file_name", how="left").select(
+        "*",
+        F.coalesce(F.col("_file_rejected"), F.lit(True)).alias("file_rejected"),
+        F.coalesce(F.col("_reject_reason"), F.lit("rejected file: no header line")).alias("_reason_if_rejected"),
+    )
+    problem = F.lit(None).cast("string")
+    for kind in KINDS:
+        kind_problem = _numeric_problem(kind, lambda name, k=kind: F.col(f"_pos_{k.folder}_{name}"))
+        problem = F.when(F.col("kind") == kind.folder, kind_problem).otherwise(problem)
+    checked = joined.withColumn("_numeric_problem", problem)
+    fields = F.col("_fields")
+    width_ok = F.size(fields) == F.col("_width")
+    status = (
+        F.when(F.col("_is_header"), F.lit(HEADER))
+        .when(F.col("_is_blank"), F.lit(BLANK))
+        .when(F.col("file_rejected"), F.lit(MALFORMED))
+        .when(fields.isNull(), F.lit(MALFORMED))
+        .when(~width_ok, F.lit(MALFORMED))
+        .when(F.col("_numeric_problem").isNotNull(), F.lit(MALFORMED))
+        .otherwise(F.lit(VALID))
+    )
+    reason = (
+        F.when(F.col("_is_header") | F.col("_is_blank"), F.lit(None).cast("string"))
+        .when(F.col("file_rejected"), F.col("_reason_if_rejected"))
+        .when(fields.isNull(), F.lit("unbalanced quotes"))
+        .when(~width_ok, F.format_string("expected %d fields, found %d", F.col("_width"), F.size(fields)))
+        .otherwise(F.col("_numeric_problem"))
+    )
+    return checked.select(
+        "file_name", "kind", "arrived_at", "line_no", status.alias("status"), reason.alias("reason"), "file_rejected"
     )
-    out = parts[0]
-    for part in parts[1:] + [other]:
-        out = out.unionByName(part)
-    return out
 
 
 def export_file_validation(lines: DataFrame) -> DataFrame:
@@ -272,7 +328,11 @@ def export_file_validation(lines: DataFrame) -> DataFrame:
     ``delay_days`` is the days from the date in the file name to the UTC
     date the file arrived.
     """
-    parsed = parse_all_exports(lines)
+    return file_report(parse_all_exports(lines))
+
+
+def file_report(parsed: DataFrame) -> DataFrame:
+    """Per-file summary of classified lines (see ``export_file_validation``)."""
     status = F.col("status")
     per_file = parsed.groupBy("file_name").agg(
         F.first("kind").alias("kind"),

@@ -86,3 +86,22 @@ def test_write_parquet_replaces_output(spark):
     csv_files.write_parquet(spark.range(5), path)
     csv_files.write_parquet(spark.range(2), path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_validation_job_quarantines_every_malformed_line(spark, odd):
+    import duckdb
+
+    from reference_csv import read_kind
+
+    folder = tempfile.mkdtemp(prefix="validate-")
+    ingest.export_validation_job(spark, table_path(odd, "export_lines"), f"{folder}/report", f"{folder}/q")
+    con = duckdb.connect()
+    rows = con.sql(f"SELECT file_name, arrived_at, line_no, line FROM read_parquet('{odd}/export_lines.parquet')").fetchall()
+    con.close()
+    expected = set()
+    for kind in ("loans", "partners", "mpi"):
+        expected |= set(read_kind(rows, kind)[1])
+    got = {(r.file_name, r.line_no) for r in spark.read.parquet(f"{folder}/q").collect()}
+    assert got == expected
+    report = spark.read.parquet(f"{folder}/report")
+    assert report.count() == len({r[0] for r in rows})
