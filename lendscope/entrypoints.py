@@ -17,13 +17,15 @@ from lendscope.plans import (
     budget,
     calendar,
     funding,
+    ingest,
     lenders,
     matching,
+    model,
     poverty,
     quality,
     rankings,
+    report,
 )
-from lendscope.plans import ingest, model, report
 from lendscope.session import fresh_folder
 from lendscope.sources import exports
 from lendscope.sources.tables import (
