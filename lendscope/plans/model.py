@@ -96,15 +96,20 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def full_funding_model(loans: DataFrame, model_path: str) -> DataFrame:
     """Train on loans whose id does not end in 0, save the model, score the rest.
 
-    Returns one row: training rows, test rows and the test area under the
-    ROC curve of the predicted probabilities.
+    The model is saved under ``model_path/model`` and every test row's
+    probability under ``model_path/test_scores``. Returns one row: training
+    rows, test rows and the test area under the ROC curve of the saved
+    probabilities.
     """
     data = labelled_loans(loans)
     train = data.where(~is_test_row())
     test = data.where(is_test_row())
     model = train_full_funding_model(train)
-    model.write().overwrite().save(model_path)
-    scored = score(PipelineModel.load(model_path), test)
+    model.write().save(f"{model_path}/model")
+    score(PipelineModel.load(f"{model_path}/model"), test).select("loan_id", "label", "p_full").write.parquet(
+        f"{model_path}/test_scores"
+    )
+    scored = loans.sparkSession.read.parquet(f"{model_path}/test_scores")
     auc = BinaryClassificationEvaluator(
         labelCol="label", rawPredictionCol="p_full", metricName="areaUnderROC"
     ).evaluate(scored)

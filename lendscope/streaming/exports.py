@@ -48,7 +48,10 @@ INGEST_SCHEMA = T.StructType(
     ]
 )
 
-DEFAULT_LATENESS = "1 day"
+# Both sides of the header join stay in state until the watermark passes
+# them. Files land whole and in arrival order, so a short allowance keeps
+# that state to about an hour of lines.
+DEFAULT_LATENESS = "1 hour"
 
 
 def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:

@@ -16,5 +16,8 @@ def test_model_is_saved_and_beats_the_bar(spark, sf001):
     assert row.test_rows == usable.where("loan_id % 10 = 0").count()
     assert row.train_rows == usable.where("loan_id % 10 != 0").count()
     assert row.test_auc >= (0.75 if row.test_rows >= 10000 else 0.70)
-    scored = model.score(PipelineModel.load(path), model.labelled_loans(loans).where(model.is_test_row()))
+    scored = spark.read.parquet(f"{path}/test_scores")
+    assert scored.count() == row.test_rows
     assert scored.where("p_full is null or p_full < 0 or p_full > 1").count() == 0
+    rescored = model.score(PipelineModel.load(f"{path}/model"), model.labelled_loans(loans).where(model.is_test_row()))
+    assert rescored.count() == row.test_rows
