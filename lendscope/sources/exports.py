@@ -101,6 +101,10 @@ def header_layout(headers: DataFrame, kind: ExportKind) -> DataFrame:
     )
 
 
+# A streaming file's lines are spread over this many join partitions.
+STREAM_SALTS = 16
+
+
 def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, streaming: bool = False) -> DataFrame:
     """Classify and type every line of ``kind`` files, given each file's header.
 
@@ -112,7 +116,10 @@ def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, streaming
     ``arrived_at``: lines meet their header in a stream-stream join on file
     name and arrival time (a file arrives whole, so both carry the same
     time), which lets Spark drop a file's join state once the watermark
-    passes it.
+    passes it. Streams get no adaptive skew handling, so the join is salted:
+    each header row is copied ``STREAM_SALTS`` times and each line joins the
+    copy chosen by its line number, spreading one large file over that many
+    tasks.
     """
     layout = header_layout(headers, kind)
     # Split each line before the join: a later filter on the outcome then
@@ -126,11 +133,15 @@ def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, streaming
         csv_fields(F.col("line")).alias("_fields"),
     )
     if streaming:
-        layout = layout.withColumnRenamed("file_name", "_header_file")
-        matched = prepared.join(
+        layout = layout.withColumnRenamed("file_name", "_header_file").withColumn(
+            "_header_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))
+        )
+        salted = prepared.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(STREAM_SALTS)).cast("int"))
+        matched = salted.join(
             layout,
             (F.col("file_name") == F.col("_header_file"))
-            & (F.col("arrived_at") == F.col("_header_arrived_at")),
+            & (F.col("arrived_at") == F.col("_header_arrived_at"))
+            & (F.col("_salt") == F.col("_header_salt")),
             "inner",
         )
     else:
