@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendscope.sources import exports
 from lendscope.sources.tables import read_export_lines
 
-from reference_csv import read_kind
+from plain_csv import read_kind
 
 
 def _rows(base):

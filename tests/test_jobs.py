@@ -91,7 +91,7 @@ def test_write_parquet_replaces_output(spark):
 def test_validation_job_quarantines_every_malformed_line(spark, odd):
     import duckdb
 
-    from reference_csv import read_kind
+    from plain_csv import read_kind
 
     folder = tempfile.mkdtemp(prefix="validate-")
     ingest.export_validation_job(spark, table_path(odd, "export_lines"), f"{folder}/report", f"{folder}/q")
