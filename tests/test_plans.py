@@ -38,3 +38,27 @@ def test_answers_do_not_depend_on_partitioning(spark, sf001):
         assert sorted(rankings.top_sector_per_country(shuffled).collect()) == sorted(
             rankings.top_sector_per_country(loans).collect())
         assert rankings.top_rated_country_loans(shuffled).collect() == rankings.top_rated_country_loans(loans).collect()
+
+
+def test_best_row_per_group_reduces_before_the_shuffle(spark, sf001):
+    for name in ["closest_to_funded_per_country", "top_sector_per_country", "top_lender_per_country_theme",
+                 "loan_current_snapshot", "top_lender_by_amount_per_country"]:
+        text = plan_text(getattr(E, name)(spark, sf001))
+        assert "partial_min" in text or "partial_max" in text, name
+        assert "Window" not in text, name
+
+
+def test_hot_country_gives_the_same_best_rows(spark):
+    from rows import loan, loans_df
+
+    # A third of the rows share one country.
+    data = [loan(i, "Hot" if i % 3 == 0 else f"C{i % 7}", "Food", 500, 500 - (i * 37) % 400,
+                 rating=float((i * 13) % 10) / 2, popularity=(i * 7) % 50) for i in range(3000)]
+    loans = loans_df(spark, data).repartition(12)
+    got = {r.country: r.loan_id for r in funding.closest_to_funded_per_country(loans).collect()}
+    best = {}
+    for row in data:
+        key = (row[5], -(row[9] if row[9] is not None else -1e9), -(row[2] or 0), row[0])
+        if row[10] not in best or key < best[row[10]][0]:
+            best[row[10]] = (key, row[0])
+    assert got == {c: v[1] for c, v in best.items()}
