@@ -26,6 +26,31 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, executor_memory_gb: int = 16) -> dict[str, str]:
+    """Partition sizing for a cluster with ``total_cores`` task slots.
+
+    Scans split files into 256 MB pieces; shuffles start with four
+    partitions per core so no reducer holds more than a few hundred MB even
+    for a full-table shuffle (a loan merge or de-duplication), and adaptive
+    execution then coalesces the small ones toward 256 MB. Partitions more
+    than five times the median (and over 1 GB) count as skewed and are
+    split, so a key holding a third of the rows is spread over many tasks.
+    """
+    shuffle_partitions = max(200, 4 * total_cores)
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+        # Broadcast only sides proven small at run time; 64 MB fits every
+        # executor's memory many times over.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.executor.memory": f"{executor_memory_gb}g",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "lendscope", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)
