@@ -26,21 +26,24 @@ RECOMMENDED_CONF = {
 }
 
 
-def cluster_conf(total_cores: int, executor_memory_gb: int = 16) -> dict[str, str]:
+def cluster_conf(total_cores: int, input_bytes: int = 0, executor_memory_gb: int = 16) -> dict[str, str]:
     """Partition sizing for a cluster with ``total_cores`` task slots.
 
-    Scans split files into 256 MB pieces; shuffles start with four
-    partitions per core so no reducer holds more than a few hundred MB even
-    for a full-table shuffle (a loan merge or de-duplication), and adaptive
-    execution then coalesces the small ones toward 256 MB. Partitions more
-    than five times the median (and over 1 GB) count as skewed and are
-    split, so a key holding a third of the rows is spread over many tasks.
+    Scans split files into 256 MB pieces. Shuffles start with enough
+    partitions that a full-table shuffle of ``input_bytes`` (a loan merge or
+    de-duplication) puts about 256 MB in each, and never fewer than four per
+    core; adaptive execution then coalesces the small ones toward 256 MB, so
+    the many aggregations that shuffle only a few rows per group stay cheap.
+    Partitions more than five times the median (and over 1 GB) count as
+    skewed and are split, so a key holding a third of the rows is spread
+    over many tasks.
     """
-    shuffle_partitions = max(200, 4 * total_cores)
+    target = 256 * 1024 * 1024
+    shuffle_partitions = max(200, 4 * total_cores, -(-input_bytes // target))
     return {
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 * 1024 * 1024),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
