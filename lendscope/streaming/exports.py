@@ -1,7 +1,9 @@
 """Continuous ingestion of loan export files with Structured Streaming.
 
 Export lines land as Parquet files in a landing folder, in arrival order,
-each export file arriving whole. Three streaming jobs build on them:
+each export file arriving whole. ``start_export_ingest`` appends the valid
+rows of any kind of export file (loans, partners, poverty) to a Parquet
+table; for loans, three streaming jobs build on them:
 
 * ``start_loan_ingest`` parses loan lines exactly as the batch job does
   and appends valid loans (gap recomputed) to a Parquet table, and
@@ -62,22 +64,67 @@ def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int |
     return reader.load(landing)
 
 
-def parse_loan_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Classified and typed loan lines of a stream (see ``exports.bind_lines``).
+def parse_export_stream(
+    lines: DataFrame, kind: exports.ExportKind = exports.LOANS, lateness: str = DEFAULT_LATENESS
+) -> DataFrame:
+    """Classified and typed lines of one kind of export file, from a stream.
 
+    Same rules as the batch readers (see ``exports.bind_lines``).
     ``lateness`` bounds how far out of arrival order a file may land and
     still be joined with its header.
     """
-    loan_lines = lines.where(exports.of_kind(F.col("file_name"), exports.LOANS)).withWatermark(
-        "arrived_at", lateness
-    )
-    return exports.bind_lines(loan_lines, exports.headers_of(loan_lines), exports.LOANS, streaming=True)
+    of_kind = lines.where(exports.of_kind(F.col("file_name"), kind)).withWatermark("arrived_at", lateness)
+    return exports.bind_lines(of_kind, exports.headers_of(of_kind), kind, streaming=True)
+
+
+def parse_loan_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Classified and typed loan lines of a stream."""
+    return parse_export_stream(lines, exports.LOANS, lateness)
 
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
+def _start_appends(rows: DataFrame, bad: DataFrame, table: str, quarantine: str, checkpoint: str,
+                   available_now: bool) -> list[StreamingQuery]:
+    queries = []
+    for frame, path, name in ((rows, table, "rows"), (bad, quarantine, "quarantine")):
+        queries.append(
+            _trigger(
+                frame.writeStream.format("parquet")
+                .option("path", path)
+                .option("checkpointLocation", f"{checkpoint}/{name}")
+                .outputMode("append"),
+                available_now,
+            ).start()
+        )
+    return queries
+
+
+def start_export_ingest(
+    spark: SparkSession,
+    kind: exports.ExportKind,
+    landing: str,
+    table: str,
+    quarantine: str,
+    checkpoint: str,
+    available_now: bool = False,
+    files_per_batch: int | None = None,
+) -> list[StreamingQuery]:
+    """Append valid rows of ``kind`` files to ``table`` and bad lines to ``quarantine``.
+
+    Rows keep the kind's standard columns plus file_name, line_no and
+    arrived_at, so every row can be traced to its line.
+    """
+    parsed = parse_export_stream(export_line_stream(spark, landing, files_per_batch), kind)
+    rows = parsed.where(F.col("status") == exports.VALID).select(
+        *[f.name for f in kind.schema.fields], "file_name", "line_no", "arrived_at"
+    )
+    bad = parsed.where(F.col("status") == exports.MALFORMED).select("file_name", "line_no", "reason")
+    return _start_appends(rows, bad, table, quarantine, checkpoint, available_now)
+
+
 def start_loan_ingest(
     spark: SparkSession,
     landing: str,
@@ -87,7 +134,7 @@ def start_loan_ingest(
     available_now: bool = False,
     files_per_batch: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start appending parsed loans to ``table`` and bad lines to ``quarantine``."""
+    """Append parsed loans (gap recomputed) to ``table`` and bad lines to ``quarantine``."""
     parsed = parse_loan_stream(export_line_stream(spark, landing, files_per_batch))
     valid = parsed.where(F.col("status") == exports.VALID)
     loans = valid.select(
@@ -99,22 +146,8 @@ def start_loan_ingest(
         "line_no",
         "arrived_at",
     )
-    loan_query = _trigger(
-        loans.writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", f"{checkpoint}/loans")
-        .outputMode("append"),
-        available_now,
-    ).start()
     bad = parsed.where(F.col("status") == exports.MALFORMED).select("file_name", "line_no", "reason")
-    quarantine_query = _trigger(
-        bad.writeStream.format("parquet")
-        .option("path", quarantine)
-        .option("checkpointLocation", f"{checkpoint}/quarantine")
-        .outputMode("append"),
-        available_now,
-    ).start()
-    return [loan_query, quarantine_query]
+    return _start_appends(loans, bad, table, quarantine, checkpoint, available_now)
 
 
 def ingested_loan_stream(spark: SparkSession, table: str) -> DataFrame:

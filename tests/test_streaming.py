@@ -58,3 +58,21 @@ def test_ingest_restarts_without_loss_or_duplicates(spark):
     daily = {(r.arrival_day.isoformat(), r.business_sector): r.loan_count
              for r in read_latest(spark, f"{root}/daily").collect()}
     assert daily == {("2016-01-02", "Food"): 2, ("2016-02-20", "Retail"): 1}
+
+
+def test_partner_files_stream_like_the_batch_reader(spark):
+    root = tempfile.mkdtemp(prefix="stream-partners-")
+    header = "partner_id,lender_name,loan_theme_type,country,region,number_of_loans,loaned_amount_for_theme_region_combo"
+    rows = [(f"exports/partners/2016-0{m}-01/partners-{m}.csv", dt.datetime(2016, m, 2), i + 1, line)
+            for m, lines in ((1, [header, "1,Fund A,Food,Peru,North,3,100", "x,Fund B,Food,Peru,North,1,1"]),
+                             (2, [header.replace(",region", ""), "2,Fund C,Food,Peru,4,5"]))
+            for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, S.EXPORT_LINE_SCHEMA)
+    lines.coalesce(1).write.parquet(f"{root}/landing")
+    for query in S.start_export_ingest(spark, exports.PARTNERS, f"{root}/landing", f"{root}/partners",
+                                       f"{root}/q", f"{root}/ckpt", available_now=True):
+        query.awaitTermination()
+    got = sorted(tuple(r)[:8] for r in spark.read.parquet(f"{root}/partners").collect())
+    assert got == sorted(tuple(r) for r in exports.read_partner_files(lines).collect())
+    assert got == [(1, "Fund A", None, "Food", "Peru", "North", 3, 100)]
+    assert spark.read.parquet(f"{root}/q").count() == 2
