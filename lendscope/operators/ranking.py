@@ -61,7 +61,8 @@ def _ascending_key(df: DataFrame, spec: OrderSpec, i: int) -> list[Column]:
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         value = -col.cast("long")
     elif isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        value = -col.cast("double")
+        # NaN sorts above every number, so descending it comes first.
+        value = F.when(F.isnan(col), F.lit(float("-inf"))).otherwise(-col.cast("double"))
     else:
         raise TypeError(f"descending group order needs a numeric column, got {name}: {dtype}")
     return [null_flag, value.alias(f"_key{i}")]

@@ -206,3 +206,17 @@ def test_conform_binds_by_name(spark):
     assert rows(conform(df, POVERTY_SCHEMA)) == [("C", "R", "W", 0.5)]
     with pytest.raises(ValueError):
         conform(df.drop("region"), POVERTY_SCHEMA)
+
+
+def test_group_best_row_orders_nan_like_a_sort(spark):
+    from lendscope.operators.ranking import top_per_group, top_rows
+
+    df = spark.createDataFrame(
+        [("a", 1, 2.0), ("a", 2, float("nan")), ("a", 3, None), ("b", 4, 1.0), ("b", 5, 3.0)],
+        "g string, id int, v double",
+    )
+    order = [("v", "desc"), "id"]
+    per_group = {r.g: r.id for r in top_per_group(df, ["g"], order, ["id"]).collect()}
+    for group, best in per_group.items():
+        assert best == top_rows(df.where(df.g == group), order, 1).collect()[0].id
+    assert per_group == {"a": 2, "b": 5}
