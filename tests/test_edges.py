@@ -220,3 +220,20 @@ def test_group_best_row_orders_nan_like_a_sort(spark):
     for group, best in per_group.items():
         assert best == top_rows(df.where(df.g == group), order, 1).collect()[0].id
     assert per_group == {"a": 2, "b": 5}
+
+
+def test_specialist_count_is_zero_when_no_theme_matches(spark):
+    loans = loans_df(spark, [loan(1, "K", "Food"), loan(2, "K", "Food")])
+    partners = partners_df(spark, [(1, "L", "Retail", "K", 3), (2, "M", "food", "K", 1)])
+    assert rows(matching.sector_specialist_count(partners, loans)) == [("Food", 0)]
+    assert rows(matching.specialist_counts_by_sector(partners, loans)) == [("Food", 0)]
+    assert rows(matching.sector_specialist_count(partners_df(spark, []), loans)) == [("Food", 0)]
+
+
+def test_third_place_tie_goes_to_the_smaller_name(spark):
+    data = [loan(1, "Aa", "F", rating=5.0), loan(2, "Bb", "F", rating=4.0), loan(3, "Dd", "F", rating=3.0),
+            loan(4, "Cc", "F", rating=3.0), loan(5, "Cc", "F", rating=3.0), loan(6, "Ee", "F", rating=1.0)]
+    for parts in (1, 4):
+        loans = loans_df(spark, data).repartition(parts)
+        assert [r.country for r in rankings.top_rated_countries(loans).collect()] == ["Aa", "Bb", "Cc"]
+        assert rows(rankings.top_rated_country_loans(loans, pick="most")) == [("Cc", 2)]
