@@ -88,9 +88,10 @@ def rank_rows(
 ) -> DataFrame:
     """Add a 1-based position column over an already aggregated frame.
 
-    Meant for frames with one row per country or sector, never for raw loan
-    rows. Rows failing ``where`` get a null position and come after the
-    ranked ones.
+    The window has no partition key, so the frame is numbered in one task:
+    meant for frames with one row per country or sector (hundreds of rows),
+    never for raw loan rows. Rows failing ``where`` get a null position and
+    come after the ranked ones.
     """
     if where is None:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*sort_columns(order))))
