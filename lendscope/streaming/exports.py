@@ -111,13 +111,18 @@ def start_export_ingest(
     checkpoint: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
+    lateness: str = DEFAULT_LATENESS,
 ) -> list[StreamingQuery]:
     """Append valid rows of ``kind`` files to ``table`` and bad lines to ``quarantine``.
 
     Rows keep the kind's standard columns plus file_name, line_no and
-    arrived_at, so every row can be traced to its line.
+    arrived_at, so every row can be traced to its line. A file that lands
+    more than ``lateness`` behind files that arrived after it cannot meet its
+    header any more (Spark counts such rows as dropped by the watermark in
+    the query's progress); widen ``lateness`` when landing order is loose,
+    at the cost of that much more join state.
     """
-    parsed = parse_export_stream(export_line_stream(spark, landing, files_per_batch), kind)
+    parsed = parse_export_stream(export_line_stream(spark, landing, files_per_batch), kind, lateness)
     rows = parsed.where(F.col("status") == exports.VALID).select(
         *[f.name for f in kind.schema.fields], "file_name", "line_no", "arrived_at"
     )
@@ -133,9 +138,13 @@ def start_loan_ingest(
     checkpoint: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
+    lateness: str = DEFAULT_LATENESS,
 ) -> list[StreamingQuery]:
-    """Append parsed loans (gap recomputed) to ``table`` and bad lines to ``quarantine``."""
-    parsed = parse_loan_stream(export_line_stream(spark, landing, files_per_batch))
+    """Append parsed loans (gap recomputed) to ``table`` and bad lines to ``quarantine``.
+
+    ``lateness`` as in ``start_export_ingest``.
+    """
+    parsed = parse_loan_stream(export_line_stream(spark, landing, files_per_batch), lateness)
     valid = parsed.where(F.col("status") == exports.VALID)
     loans = valid.select(
         *[
