@@ -58,7 +58,11 @@ def loan_summary(loans: DataFrame) -> DataFrame:
 
 
 def nine_question_report(spark: SparkSession, loans: DataFrame, partners: DataFrame, mpi: DataFrame) -> DataFrame:
-    """Answer the nine questions; columns ``question`` (1-9) and ``answer``."""
+    """Answer the nine questions; columns ``question`` (1-9) and ``answer``.
+
+    The shared (country, sector) aggregate stays cached after the report
+    runs (one small row per pair); ``spark.catalog.clearCache()`` frees it.
+    """
     register_views(spark, loans, partners, mpi)
     loans, partners, mpi = (
         spark.table("loan_requests"),
