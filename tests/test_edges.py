@@ -237,3 +237,17 @@ def test_third_place_tie_goes_to_the_smaller_name(spark):
         loans = loans_df(spark, data).repartition(parts)
         assert [r.country for r in rankings.top_rated_countries(loans).collect()] == ["Aa", "Bb", "Cc"]
         assert rows(rankings.top_rated_country_loans(loans, pick="most")) == [("Cc", 2)]
+
+
+def test_lender_concentration_ties_and_zero_totals(spark):
+    from lendscope.plans import lenders
+
+    partners = partners_df(spark, [
+        (2, "B", "Food", "K", 30), (1, "A", "Food", "K", 10), (1, "A", "Retail", "K", 20),
+        (3, "C", "Food", "Z", 0), (4, "D", "Food", "Z", None), (None, "E", "Food", "K", 99),
+        (5, "F", "Food", None, 7),
+    ])
+    got = {r.country: tuple(r)[1:] for r in lenders.lender_concentration_by_country(partners).collect()}
+    assert got["K"] == (2, 60, 1, 0.5, 0.5)
+    assert got["Z"] == (1, 0, 3, None, None)
+    assert set(got) == {"K", "Z"}
