@@ -105,3 +105,16 @@ def test_validation_job_quarantines_every_malformed_line(spark, odd):
     assert got == expected
     report = spark.read.parquet(f"{folder}/report")
     assert report.count() == len({r[0] for r in rows})
+
+
+def test_command_line_jobs(spark, tiny):
+    from lendscope import jobs
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    source = table_path(tiny, "export_lines")
+    jobs.main(["funding-gap", source, f"{out}/loans", "--quarantine", f"{out}/bad"])
+    jobs.main(["validate", source, f"{out}/report", f"{out}/bad-all"])
+    loans = spark.read.parquet(f"{out}/loans")
+    assert loans.columns == LOAN_COLUMNS and loans.count() > 0
+    report = spark.read.parquet(f"{out}/report")
+    assert report.where("kind = 'loans'").groupBy().sum("valid_lines").collect()[0][0] == loans.count()
