@@ -62,3 +62,12 @@ def test_hot_country_gives_the_same_best_rows(spark):
         if row[10] not in best or key < best[row[10]][0]:
             best[row[10]] = (key, row[0])
     assert got == {c: v[1] for c, v in best.items()}
+
+
+def test_report_reads_the_loan_table_at_most_twice(spark, sf001):
+    df = E.nine_question_report(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    cached = df._jdf.queryExecution().withCachedData().toString()
+    assert final.count("loan_requests.parquet") <= 2
+    assert "InMemoryRelation" in cached
