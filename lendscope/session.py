@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,22 +64,14 @@ def build_session(master: str | None = None, app_name: str = "lendscope", **conf
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+    """The folder for intermediate tables, which all executors can read and write.
 
-    Jobs that need to cut lineage or stage output write only below this
-    folder, never to a machine-local temporary directory.
+    It is the session's checkpoint folder (``spark.checkpoint.dir`` or
+    ``setCheckpointDir``). Where neither is set it lies in the SQL warehouse,
+    which a cluster shares too.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("no shared folder configured: set spark.checkpoint.dir for this session")
-        # In local mode this machine is the whole cluster, so a private
-        # temporary folder is shared by every task.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-work-"))
-        path = spark.sparkContext.getCheckpointDir()
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
