@@ -107,9 +107,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document: counts of the three common kinds, and all spans."""
     common = ["assign", "access", "hex"]
-    counts = [
-        F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common
-    ]
+    kinds = F.col("secrets.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in common]
     base = F.filter("secrets", lambda s: s["kind"].isin(common))
     return secret_scan.secret_spans(_texts(spark, folder)).select(
         "doc_id",
