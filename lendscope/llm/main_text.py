@@ -138,8 +138,10 @@ def main_text(page: str | None, weights: Weights) -> str:
             total, start = 0.0, at + 1
         elif total > best[0]:
             best = (total, start, at + 1)
+    low = _extended(parts, foreign, weights, best[1] - 1, -1) + 1
+    high = _extended(parts, foreign, weights, best[2], 1) if best[2] else 0
     blocks: list[str] = []
-    for part, outside in zip(parts[best[1] : best[2]], foreign[best[1] : best[2]]):
+    for part, outside in zip(parts[low:high], foreign[low:high]):
         if part.text is not None and not outside:
             if part.joined and blocks:
                 blocks[-1] += part.text
@@ -148,6 +150,23 @@ def main_text(page: str | None, weights: Weights) -> str:
     return " ".join(" ".join(html.unescape(block) for block in blocks).split())
 
 
+def _extended(parts: list[Part], foreign: list[bool], weights: Weights, at: int, step: int) -> int:
+    """Where the article ends if a form or an advert cut its last lines off.
+
+    Text beyond the run still belongs to it if it stands in an element that
+    articles alone have.
+    """
+    end = at
+    while 0 <= at < len(parts):
+        part = parts[at]
+        if part.text is not None and not foreign[at] and part.text.strip():
+            if max((weights.inside.get(n, 0.0) for n in part.names), default=0.0) < 2.0:
+                break
+            end = at + step
+        at += step
+    return end
+
+
 def _foreign(names: tuple[str, ...], inside: dict[str, float]) -> bool:
     """Whether text in these elements isn't article text: some element around it speaks against it clearly."""
     return min((inside.get(n, 0.0) for n in names), default=0.0) < -1.0
