@@ -60,8 +60,8 @@ def loan_summary(loans: DataFrame) -> DataFrame:
 def nine_question_report(spark: SparkSession, loans: DataFrame, partners: DataFrame, mpi: DataFrame) -> DataFrame:
     """Answer the nine questions; columns ``question`` (1-9) and ``answer``.
 
-    The shared (country, sector) aggregate stays cached after the report
-    runs (one small row per pair); ``spark.catalog.clearCache()`` frees it.
+    The answers are computed at once, while the (country, sector) aggregate that
+    they share is cached, so a later report sees later data.
     """
     register_views(spark, loans, partners, mpi)
     loans, partners, mpi = (
@@ -134,7 +134,7 @@ def nine_question_report(spark: SparkSession, loans: DataFrame, partners: DataFr
         F.when(
             F.col("n") > 0,
             F.format_string(
-                "First match (local): %s; second match (global): %s",
+                "Best lender in the country: %s; best lender anywhere: %s",
                 F.coalesce(F.col("local"), F.lit("none")),
                 F.coalesce(F.col("global"), F.lit("none")),
             ),
@@ -199,4 +199,8 @@ def nine_question_report(spark: SparkSession, loans: DataFrame, partners: DataFr
     out = a1
     for part in (a2, a3, a4, a5, a6, a7, a8, a9):
         out = out.unionByName(part)
-    return out
+    try:
+        answers = out.collect()  # nine rows
+    finally:
+        summary.unpersist()
+    return spark.createDataFrame(answers, out.schema)

@@ -1,5 +1,7 @@
 """Plan shapes that matter at scale, and answers that must not depend on partitioning."""
 
+from pyspark.sql import functions as F
+
 from lendscope import entrypoints as E
 from lendscope.plans import funding, rankings
 from lendscope.sources.tables import read_loan_table
@@ -64,10 +66,13 @@ def test_hot_country_gives_the_same_best_rows(spark):
     assert got == {c: v[1] for c, v in best.items()}
 
 
-def test_report_reads_the_loan_table_at_most_twice(spark, sf001):
-    df = E.nine_question_report(spark, sf001)
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    cached = df._jdf.queryExecution().withCachedData().toString()
-    assert final.count("loan_requests.parquet") <= 2
-    assert "InMemoryRelation" in cached
+def test_report_follows_a_replaced_loan_table(spark, tiny, tmp_path):
+    for name in ("partner_themes", "poverty_regions"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    loans = spark.read.parquet(f"{tiny}/loan_requests.parquet")
+    for sector in ("Retail", "Housing"):
+        only = loans.where(F.col("business_sector") == sector).coalesce(1)
+        only.write.mode("overwrite").parquet(f"{tmp_path}/loan_requests.parquet")
+        answers = {r.question: r.answer for r in E.nine_question_report(spark, str(tmp_path)).collect()}
+        assert answers[5].endswith(sector)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
