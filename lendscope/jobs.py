@@ -42,7 +42,6 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("landing", "table", "quarantine", "checkpoint"):
         stream_ingest.add_argument(name)
     stream_ingest.add_argument("--once", action="store_true", help="process what has landed, then stop")
-    stream_ingest.add_argument("--lateness", default="1 hour", help="how far out of arrival order a file may land")
 
     for job in ("stream-totals", "stream-daily"):
         agg = sub.add_parser(job, help="running aggregates of the ingest table")
@@ -64,7 +63,6 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "stream-ingest":
         queries = streaming.start_loan_ingest(
             spark, args.landing, args.table, args.quarantine, args.checkpoint, available_now=args.once,
-            lateness=args.lateness,
         )
         for query in queries:
             query.awaitTermination()

@@ -50,11 +50,6 @@ INGEST_SCHEMA = T.StructType(
     ]
 )
 
-# Both sides of the header join stay in state until the watermark passes
-# them. Files land whole and in arrival order, so a short allowance keeps
-# that state to about an hour of lines.
-DEFAULT_LATENESS = "1 hour"
-
 
 def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Export lines as a stream from the Parquet files of a landing folder."""
@@ -65,21 +60,21 @@ def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int |
 
 
 def parse_export_stream(
-    lines: DataFrame, kind: exports.ExportKind = exports.LOANS, lateness: str = DEFAULT_LATENESS
+    lines: DataFrame, kind: exports.ExportKind = exports.LOANS
 ) -> DataFrame:
     """Classified and typed lines of one kind of export file, from a stream.
 
     Same rules as the batch readers (see ``exports.bind_lines``).
-    ``lateness`` bounds how far out of arrival order a file may land and
-    still be joined with its header.
+    A line waits for its file's header however late either lands, so the
+    join keeps its lines in state (on disk, see ``RECOMMENDED_CONF``).
     """
-    of_kind = lines.where(exports.of_kind(F.col("file_name"), kind)).withWatermark("arrived_at", lateness)
+    of_kind = lines.where(exports.of_kind(F.col("file_name"), kind))
     return exports.bind_lines(of_kind, exports.headers_of(of_kind), kind, streaming=True)
 
 
-def parse_loan_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def parse_loan_stream(lines: DataFrame) -> DataFrame:
     """Classified and typed loan lines of a stream."""
-    return parse_export_stream(lines, exports.LOANS, lateness)
+    return parse_export_stream(lines, exports.LOANS)
 
 
 def _trigger(writer, available_now: bool):
@@ -111,18 +106,14 @@ def start_export_ingest(
     checkpoint: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
 ) -> list[StreamingQuery]:
     """Append valid rows of ``kind`` files to ``table`` and bad lines to ``quarantine``.
 
     Rows keep the kind's standard columns plus file_name, line_no and
-    arrived_at, so every row can be traced to its line. A file that lands
-    more than ``lateness`` behind files that arrived after it cannot meet its
-    header any more (Spark counts such rows as dropped by the watermark in
-    the query's progress); widen ``lateness`` when landing order is loose,
-    at the cost of that much more join state.
+    arrived_at, so every row can be traced to its line. Files may
+    land in any order and however late.
     """
-    parsed = parse_export_stream(export_line_stream(spark, landing, files_per_batch), kind, lateness)
+    parsed = parse_export_stream(export_line_stream(spark, landing, files_per_batch), kind)
     rows = parsed.where(F.col("status") == exports.VALID).select(
         *[f.name for f in kind.schema.fields], "file_name", "line_no", "arrived_at"
     )
@@ -138,13 +129,11 @@ def start_loan_ingest(
     checkpoint: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
 ) -> list[StreamingQuery]:
     """Append parsed loans (gap recomputed) to ``table`` and bad lines to ``quarantine``.
 
-    ``lateness`` as in ``start_export_ingest``.
     """
-    parsed = parse_loan_stream(export_line_stream(spark, landing, files_per_batch), lateness)
+    parsed = parse_loan_stream(export_line_stream(spark, landing, files_per_batch))
     valid = parsed.where(F.col("status") == exports.VALID)
     loans = valid.select(
         *[

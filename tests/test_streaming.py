@@ -46,18 +46,24 @@ def test_ingest_restarts_without_loss_or_duplicates(spark):
     run()
     _land(late, landing)
     run()
+    # Lands last, though it arrived a year before the others.
+    oldest = _file(spark, "exports/loans/2015-01-03/loans-3.csv", dt.datetime(2015, 1, 4, 1, 0), [
+        "4,Di,0,200,50,150,0.1,2015-01-03,2015-02-03,2.5,Chile,Retail,Shop",
+    ])
+    _land(oldest, landing)
+    run()
     run()
 
     ingested = sorted((r.loan_id, r.amount_needed) for r in spark.read.parquet(table).collect())
-    assert ingested == [(1, 400), (1, 400), (3, 0)]
+    assert ingested == [(1, 400), (1, 400), (3, 0), (4, 150)]
     assert [(r.file_name[-11:], r.line_no) for r in spark.read.parquet(quarantine).collect()] == [("loans-1.csv", 4)]
-    batch = with_amount_needed(exports.read_loan_files(first.unionByName(late)))
+    batch = with_amount_needed(exports.read_loan_files(first.unionByName(late).unionByName(oldest)))
     assert ingested == sorted((r.loan_id, r.amount_needed) for r in batch.collect())
     totals = {r.country: tuple(r)[1:] for r in read_latest(spark, f"{root}/totals").collect()}
-    assert totals == {"Peru": (2, 1000, 200, 800), "Chile": (1, 300, 300, 0)}
+    assert totals == {"Peru": (2, 1000, 200, 800), "Chile": (2, 500, 350, 150)}
     daily = {(r.arrival_day.isoformat(), r.business_sector): r.loan_count
              for r in read_latest(spark, f"{root}/daily").collect()}
-    assert daily == {("2016-01-02", "Food"): 2, ("2016-02-20", "Retail"): 1}
+    assert daily == {("2016-01-02", "Food"): 2, ("2016-02-20", "Retail"): 1, ("2015-01-04", "Retail"): 1}
 
 
 def test_partner_files_stream_like_the_batch_reader(spark):
