@@ -8,7 +8,9 @@ candidates are confirmed on their full sets.
 
 Documents with equal sets are reduced to one before that, so a large group of
 copies costs no more than its size. Where many differing documents share a key,
-they are compared with the one that is most like the rest.
+they are compared with the one that is most like the rest. Those unlike it can
+only be similar to documents that differ from it in the same places, and are
+looked up by these.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ BLOCK = 3  # min-hashes in a block
 BLOCKS = 2 * COLLECTION
 HASHES = BLOCKS * BLOCK
 # Up to so many documents under one key are compared with each other directly.
-COMPARED_DIRECTLY = 64
+COMPARED_DIRECTLY = 16
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -100,10 +102,9 @@ def _ordered(pairs: DataFrame, left: str, right: str) -> DataFrame:
     return pairs.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
 
 
-def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of different ids that share a key."""
-    pairs = left.select("key", F.col("id").alias("left")).join(right.select("key", F.col("id").alias("right")), "key")
-    return _ordered(pairs.where("left <> right"), "left", "right")
+def _pairs(keys: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of ids that share a key."""
+    return keys.select("key", F.col("id").alias("a")).join(keys.select("key", F.col("id").alias("b")), "key").where("a < b").select("a", "b")
 
 
 def _table_keys(texts: DataFrame) -> DataFrame:
@@ -159,44 +160,83 @@ class Matching(NamedTuple):
         """Enough links to connect all similar texts that share a key.
 
         Under a key of few texts all are compared. Under a crowded one all are
-        compared with the text that has the least of its own, and those that it
-        doesn't link are compared with every text there. Texts with so many
-        shingles of their own that they can't be similar to any are left out first.
+        compared with a central text, and by what sets them apart from it.
         """
         keys = _table_keys(self.texts)
         crowds = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
         shared = saved(keys.join(crowds, "key"), "shared-keys")
         few = shared.where(F.col("n") <= COMPARED_DIRECTLY)
-        links = self.confirmed(_pairs(few, few))
+        links = self.confirmed(_pairs(few))
         crowded = shared.where(F.col("n") > COMPARED_DIRECTLY).select("key", "id")
         if crowded.isEmpty():
             return links
-        crowded = crowded.join(self.shared_parts(crowded.select("id")), "id")
-        crowded = crowded.where(100 * F.col("common") >= self.percent * F.col("size"))
-        own = (F.col("size") - F.col("common")) / F.col("size")
-        first = crowded.groupBy("key").agg(F.min(F.struct(own, "id")).alias("first")).select("key", "first.id")
-        crowded = saved(crowded.join(first.withColumnRenamed("id", "first"), "key"), "crowded-keys")
-        around = self.confirmed(_pairs(first, crowded))
-        linked = around.union(around.select("b", "a")).toDF("first", "id")
-        others = crowded.where("id <> first").join(linked, ["first", "id"], "left_anti")
-        left, right = others.alias("left"), crowded.alias("right")
-        most = F.least("left.common", "right.common")  # that the two can share
-        possible = 100 * most >= self.percent * (F.col("left.size") + F.col("right.size") - most)
-        pairs = left.join(right, (F.col("left.key") == F.col("right.key")) & (F.col("left.id") != F.col("right.id")) & possible)
-        return links.union(around).union(self.confirmed(_ordered(pairs, "left.id", "right.id")))
-
-    def shared_parts(self, ids: DataFrame) -> DataFrame:
-        """``id, size, common``: each text's shingles, and how many of them another text in ``ids`` has too."""
-        owners = (
-            self.sets(ids)
-            .select("id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.count("*").alias("texts"), F.min("id").alias("id"))
+        apart = self.apart_from_center(crowded)
+        near = 100 * (F.col("size") - F.col("missing")) >= self.percent * (F.col("size") + F.col("extra"))
+        around = apart.where(near & (F.col("id") != F.col("center")))
+        return links.union(_ordered(around, "center", "id")).union(self.confirmed(self.apart_alike(apart, near)))
+
+    def apart_from_center(self, crowded: DataFrame) -> DataFrame:
+        """How the texts of each key in ``crowded`` (key, id) differ from the one that has the least of its own.
+
+        ``center, id, size, missing, extra, apart``: the center's number of
+        shingles, how many of them the text lacks, how many others it has, and all
+        of both. Texts with so many shingles of their own that they can't be
+        similar to any are left out.
+        """
+        sets = saved(self.sets(crowded.select("id")), "crowded-sets")
+        owners = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        alone = owners.agg(F.count("*").alias("texts"), F.min("id").alias("id")).where("texts = 1").groupBy("id").count()
+        own = F.coalesce("count", F.lit(0)) / F.size("shingles")
+        shares = sets.join(alone, "id", "left").select("id", own.alias("own")).where(100 * (1 - F.col("own")) >= self.percent - 1e-6)
+        crowded = saved(crowded.join(shares, "id"), "crowded-keys")
+        centers = crowded.groupBy("key").agg(F.min(F.struct("own", "id")).alias("first")).select("key", F.col("first.id").alias("center"))
+        members = crowded.join(centers, "key").select("center", "id").distinct()
+        both = members.join(sets, "id").join(sets.toDF("center", "whole"), "center")
+        missing, extra = F.array_except("whole", "shingles"), F.array_except("shingles", "whole")
+        differing = both.select("center", "id", F.size("whole").alias("size"), missing.alias("lacks"), extra.alias("adds"))
+        return saved(
+            differing.select(
+                "center", "id", "size", F.size("lacks").alias("missing"), F.size("adds").alias("extra"), F.concat("lacks", "adds").alias("apart")
+            ),
+            "apart-from-center",
+        )
+
+    def apart_alike(self, apart: DataFrame, near: Column) -> DataFrame:
+        """Pairs ``a, b`` that may be similar though the center isn't similar to one of them.
+
+        Two such texts must differ from the center in the same way. With s shingles
+        in the center, m missing from the two texts and e extra, they are similar if
+        (100 + percent) * common >= 100 * m + percent * e - (100 - percent) * s,
+        where ``common`` counts the differences that they share. Each text's
+        differences are put in order, rarest first. At the first one shared, enough
+        must be left in both texts, so frequent ones are hardly ever looked up.
+        """
+        each = 100 + self.percent
+        single = apart.select("center", "id", F.explode("apart").alias("shingle"))
+        times = single.groupBy("center", "shingle").agg(F.count("*").alias("times"))
+        ordered = (
+            single.join(times, ["center", "shingle"])
+            .groupBy("center", "id")
+            .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ordered"))
+        )
+        cost = (100 * F.col("missing") + self.percent * F.col("extra")).alias("cost")
+        slack = ((100 - self.percent) * F.col("size")).alias("slack")
+        placed = (
+            apart.select("center", "id", cost, slack, near.alias("near"))
+            .join(ordered, ["center", "id"])
+            .select("center", "id", "cost", "slack", "near", F.size("ordered").alias("all"), F.posexplode("ordered").alias("place", "at"))
+            .where("at.times > 1")
+            .select("center", "id", "cost", "slack", "near", "at.shingle", (each * (F.col("all") - F.col("place"))).alias("left"))
+        )
+        placed = saved(placed.where(F.col("left") >= F.col("cost") - F.col("slack")), "differences")
+        x, y = placed.where("not near").alias("x"), placed.where("left >= cost").alias("y")
+        alike = (
+            (F.col("x.center") == F.col("y.center"))
+            & (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.id") != F.col("y.id"))
+            & (F.least("x.left", "y.left") >= F.col("x.cost") + F.col("y.cost") - F.col("x.slack"))
         )
-        alone = owners.where("texts = 1").groupBy("id").agg(F.count("*").alias("alone"))
-        size = F.col("n_shingles")
-        common = size - F.coalesce("alone", F.lit(0))
-        return self.texts.join(alone, "id", "left").select("id", size.alias("size"), common.alias("common"))
+        return _ordered(x.join(y, alike), "x.id", "y.id")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

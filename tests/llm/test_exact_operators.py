@@ -132,3 +132,26 @@ def test_word_counts_give_the_base_score(spark, odd_texts):
         assert row.train_tokens == total
         assert round(row.base_score, 3) in texts[row.doc_id]
         assert np.isfinite(row.score) and row.score <= 0
+
+
+def test_a_crowd_around_the_limit_is_linked_as_by_comparing_all_pairs(spark):
+    random.seed(3)
+    original = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(160):
+        # Made-up copies, with so many words changed that many are just too different.
+        changed = dict.fromkeys(random.sample(range(150), random.choice([2, 5, 6, 7, 9])), f"x{random.randrange(10**6)}")
+        texts.append([changed.get(i, word) for i, word in enumerate(original)])
+        if random.random() < 0.3:
+            texts.append([*texts[-1][:-1], "end"])
+    sets = [{tuple(words[i : i + 3]) for i in range(148)} for words in texts]
+    component = list(range(len(texts)))
+    for b, right in enumerate(sets):
+        for a, left in enumerate(sets[:b]):
+            if 100 * len(left & right) >= 85 * len(left | right):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert 10 < len(set(component)) < len(texts) - 10
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
