@@ -26,12 +26,12 @@ from lendscope.plans import (
     rankings,
     report,
 )
+from lendscope.schemas import LOAN_COLUMNS
 from lendscope.session import fresh_folder
 from lendscope.sources import exports
 from lendscope.sources.tables import (
     EXPORT_LINES_TABLE,
     LOANS_TABLE,
-    read_export_lines,
     read_loan_table,
     read_partner_table,
     read_poverty_table,
@@ -283,16 +283,23 @@ def approx_top_activities(spark: SparkSession, base: str) -> DataFrame:
 
 # --- raw export files --------------------------------------------------------
 
+def _read_exports(spark: SparkSession, base: str, kind: exports.ExportKind) -> DataFrame:
+    """Typed rows of one kind of export file; the lines that can't be read are stored beside them."""
+    folder = fresh_folder(spark, f"{kind.folder}-exports")
+    ingest.read_exports_job(spark, table_path(base, EXPORT_LINES_TABLE), kind, f"{folder}/rows", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/rows")
+
+
 def read_loan_files(spark: SparkSession, base: str) -> DataFrame:
-    return exports.read_loan_files(read_export_lines(spark, base))
+    return _read_exports(spark, base, exports.LOANS)
 
 
 def read_partner_files(spark: SparkSession, base: str) -> DataFrame:
-    return exports.read_partner_files(read_export_lines(spark, base))
+    return _read_exports(spark, base, exports.PARTNERS)
 
 
 def read_poverty_file(spark: SparkSession, base: str) -> DataFrame:
-    return exports.read_poverty_file(read_export_lines(spark, base))
+    return _read_exports(spark, base, exports.POVERTY)
 
 
 def export_file_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -317,7 +324,7 @@ def loan_snapshot_upsert(spark: SparkSession, base: str) -> DataFrame:
     ingest.loan_snapshot_upsert_job(
         spark, table, table_path(base, EXPORT_LINES_TABLE), initial=table_path(base, LOANS_TABLE)
     )
-    return read_latest(spark, table)
+    return read_latest(spark, table).select(*LOAN_COLUMNS)
 
 
 # --- report ------------------------------------------------------------------

@@ -1,14 +1,13 @@
 """Command-line entry for the batch and streaming jobs.
 
-    spark-submit -m lendscope.jobs funding-gap SOURCE TARGET [--quarantine PATH]
-    spark-submit -m lendscope.jobs validate SOURCE REPORT QUARANTINE
-    spark-submit -m lendscope.jobs upsert TABLE EXPORTS [--initial LOANS]
-    spark-submit -m lendscope.jobs stream-ingest LANDING TABLE QUARANTINE CHECKPOINT [--once]
-    spark-submit -m lendscope.jobs stream-totals TABLE TARGET CHECKPOINT [--once]
-    spark-submit -m lendscope.jobs stream-daily TABLE TARGET CHECKPOINT [--once]
-
-(or ``python -m lendscope.jobs ...``). Paths may be on any file system
-Spark can reach.
+    python -m lendscope.jobs funding-gap SOURCE TARGET [--quarantine PATH]
+    python -m lendscope.jobs validate SOURCE REPORT QUARANTINE
+    python -m lendscope.jobs upsert TABLE EXPORTS [--initial LOANS]
+    python -m lendscope.jobs stream-ingest LANDING TABLE QUARANTINE CHECKPOINT [--once]
+    python -m lendscope.jobs stream-totals TABLE TARGET CHECKPOINT [--once]
+    python -m lendscope.jobs stream-daily TABLE TARGET CHECKPOINT [--once]
+
+Paths may be on any file system Spark can reach.
 """
 
 from __future__ import annotations

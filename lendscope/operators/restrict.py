@@ -2,8 +2,8 @@
 
 Questions chain: the poorest region's country picks the loans, whose top
 sector picks the lenders. Passing the earlier answer as a one-row DataFrame
-keeps the whole chain one lazy plan: the answer is broadcast to the tasks
-that scan the big table, and nothing is collected to the driver on the way.
+keeps the whole chain one lazy plan: the answer joins the big table,
+and nothing is collected to the driver on the way.
 A literal string becomes a plain filter that Parquet can push down.
 """
 
@@ -19,12 +19,12 @@ def restrict(df: DataFrame, column: str, value: Value) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals ``value`` exactly.
 
     ``value`` is a string, or a DataFrame of at most one row (for example a
-    top-1 result) whose first column holds the value. Such a frame has a
-    proven size bound, so broadcasting it is safe at any scale.
+    top-1 result) whose first column holds the value. More rows work too:
+    Spark broadcasts them only if they prove small.
     """
     if isinstance(value, DataFrame):
         key = value.select(F.col(value.columns[0]).alias(column)).where(F.col(column).isNotNull())
-        return df.join(F.broadcast(key), on=column, how="left_semi")
+        return df.join(key, on=column, how="left_semi")
     return df.where(F.col(column) == F.lit(value))
 
 
@@ -34,9 +34,4 @@ def restrict_pair(df: DataFrame, columns: tuple[str, str], values: DataFrame) ->
     key = values.select(
         F.col(values.columns[0]).alias(a), F.col(values.columns[1]).alias(b)
     ).where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    return df.join(F.broadcast(key), on=[a, b], how="left_semi")
-
-
-def as_value_frame(df: DataFrame, column: str) -> DataFrame:
-    """One-column view of a one-row result, named for the column it restricts."""
-    return df.select(F.col(column))
+    return df.join(key, on=[a, b], how="left_semi")

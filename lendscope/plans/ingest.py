@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.plans.funding import with_amount_needed
 from lendscope.schemas import LOAN_COLUMNS
 from lendscope.sources import exports
-from lendscope.sources.versioned import read_latest, write_new_version
+from lendscope.sources.versioned import latest_version_path, next_version, write_new_version
+
+# Which export line a stored loan state came from; null for rows of the first table.
+ORIGIN = {"arrived_at": "timestamp", "file_name": "string", "line_no": "long"}
+
+
+def read_exports_job(spark: SparkSession, source: str, kind: exports.ExportKind, target: str, quarantine_target: str) -> None:
+    """Write the typed rows of ``kind`` files to ``target`` and their malformed lines to ``quarantine_target``."""
+    parsed = exports.parse_export_files(spark.read.parquet(source), kind)
+    exports.valid_rows(parsed, kind).write.parquet(target)
+    exports.quarantine(parsed).write.parquet(quarantine_target)
 
 
 def funding_gap_job(spark: SparkSession, source: str, target: str, quarantine_target: str | None = None) -> None:
@@ -22,20 +31,12 @@ def funding_gap_job(spark: SparkSession, source: str, target: str, quarantine_ta
     ``quarantine_target`` (default: ``target`` + ``_quarantine``) with their
     file name, line number and reason.
 
-    The classified lines feed both outputs, so they are persisted (memory,
-    spilling to disk) to read the source once; a lost executor's share is
-    recomputed from the durable source.
+    Each output is one pass over the source, so no lines are kept on executors.
     """
-    lines = spark.read.parquet(source)
-    parsed = exports.parse_export_files(lines, exports.LOANS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        loans = with_amount_needed(exports.valid_rows(parsed, exports.LOANS))
-        loans.write.mode("overwrite").parquet(target)
-        exports.quarantine(parsed).write.mode("overwrite").parquet(
-            quarantine_target or f"{target.rstrip('/')}_quarantine"
-        )
-    finally:
-        parsed.unpersist()
+    parsed = exports.parse_export_files(spark.read.parquet(source), exports.LOANS)
+    loans = with_amount_needed(exports.valid_rows(parsed, exports.LOANS))
+    loans.write.mode("overwrite").parquet(target)
+    exports.quarantine(parsed).write.mode("overwrite").parquet(quarantine_target or f"{target.rstrip('/')}_quarantine")
 
 
 def export_validation_job(spark: SparkSession, source: str, report_target: str, quarantine_target: str) -> None:
@@ -43,32 +44,34 @@ def export_validation_job(spark: SparkSession, source: str, report_target: str,
 
     The report has one row per file (accepted or rejected, line counts,
     delay); the quarantine lists every malformed line with its file name,
-    line number and reason. Both come from one classified pass, persisted
-    so the source is read once.
+    line number and reason. Each is one pass over the source.
     """
-    parsed = exports.parse_all_exports(spark.read.parquet(source)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        exports.file_report(parsed).write.mode("overwrite").parquet(report_target)
-        exports.quarantine(parsed).write.mode("overwrite").parquet(quarantine_target)
-    finally:
-        parsed.unpersist()
+    parsed = exports.parse_all_exports(spark.read.parquet(source))
+    exports.file_report(parsed).write.mode("overwrite").parquet(report_target)
+    exports.quarantine(parsed).write.mode("overwrite").parquet(quarantine_target)
 
 
 def newest_export_rows(lines: DataFrame) -> DataFrame:
     """Valid loan lines with the order that decides which snapshot is newest."""
     parsed = exports.parse_export_files(lines, exports.LOANS)
     return parsed.where(F.col("status") == exports.VALID).select(
-        *LOAN_COLUMNS, "arrived_at", "file_name", "line_no"
+        *LOAN_COLUMNS, *ORIGIN
     )
 
 
+def _with_origin(loans: DataFrame) -> DataFrame:
+    origin = [F.col(c) if c in loans.columns else F.lit(None).cast(kind).alias(c) for c, kind in ORIGIN.items()]
+    return loans.select(*LOAN_COLUMNS, *origin)
+
+
 def upsert_loan_snapshots(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge loan snapshots into the loan table so each loan_id keeps its latest state.
 
     ``updates`` are loan rows from export files with ``arrived_at``,
-    ``file_name`` and ``line_no``. Any export line is newer than any table
-    row; between lines, later arrival wins, then the greater file name, then
-    the greater line number. A loan with no export line keeps the table row
+    ``file_name`` and ``line_no``. The result has these too, so that a later
+    merge of older exports changes nothing. Any export line is newer than a row
+    without them; between lines, later arrival wins, then the greater file name,
+    then the greater line number. A loan with no export line keeps the table row
     with the most funding (nulls lowest). Values are taken unchanged,
     ``amount_needed`` included.
 
@@ -76,27 +79,25 @@ def upsert_loan_snapshots(current: DataFrame, updates: DataFrame) -> DataFrame:
     within each task, so a loan_id repeated many times never gathers in one
     place before the shuffle.
     """
-    table_side = current.select(
-        *LOAN_COLUMNS,
-        F.lit(0).alias("_from_export"),
-        F.lit(None).cast("timestamp").alias("arrived_at"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-    )
-    export_side = updates.select(*LOAN_COLUMNS, F.lit(1).alias("_from_export"), "arrived_at", "file_name", "line_no")
-    rows = table_side.unionByName(export_side)
+    rows = _with_origin(current).unionByName(_with_origin(updates))
     payload = [c for c in LOAN_COLUMNS if c != "loan_id"]
     newest = F.struct(
-        F.col("_from_export"),
-        F.col("arrived_at"),
-        F.col("file_name"),
-        F.col("line_no"),
+        F.col("file_name").isNotNull().alias("_from_export"),
+        *ORIGIN,
         F.col("funded_amount").isNotNull().alias("_has_funding"),
         F.col("funded_amount").alias("_funding"),
-        *[F.col(c) for c in payload],
+        *payload,
     )
     best = rows.groupBy("loan_id").agg(F.max(newest).alias("_row"))
-    return best.select("loan_id", *[F.col(f"_row.{c}").alias(c) for c in payload])
+    return best.select("loan_id", *[F.col(f"_row.{c}").alias(c) for c in [*payload, *ORIGIN]])
+
+
+def _newer(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The updates that would change the stored state of their loan."""
+    new, old = updates.alias("new"), stored.alias("old")
+    came = {side: F.struct(*(F.col(f"{side}.{c}") for c in ORIGIN)) for side in ("new", "old")}
+    same_or_later = F.col("new.loan_id").eqNullSafe(F.col("old.loan_id")) & F.col("old.file_name").isNotNull() & (came["old"] >= came["new"])
+    return new.join(old, same_or_later, "left_anti")
 
 
 def loan_snapshot_upsert_job(spark: SparkSession, table: str, export_source: str, initial: str | None = None) -> str:
@@ -104,15 +105,20 @@ def loan_snapshot_upsert_job(spark: SparkSession, table: str, export_source: str
 
     The current state is the table's latest committed version or, for the
     first run, the Parquet loan table at ``initial``. The merged result is
-    written as a new version that becomes current atomically. Merging is
-    idempotent: running again with the same exports yields the same rows.
-    Returns the folder of the written version.
+    written as a new version that becomes current atomically. If another run
+    commits one meanwhile, the merge starts again from that. Exports that hold
+    nothing newer than the table add no version. Returns the current version's folder.
     """
-    current = read_latest(spark, table)
-    if current is None:
-        if initial is None:
-            raise ValueError(f"{table} has no committed version and no initial table was given")
-        current = spark.read.parquet(initial)
     updates = newest_export_rows(spark.read.parquet(export_source))
-    merged = upsert_loan_snapshots(current.select(*LOAN_COLUMNS), updates)
-    return write_new_version(spark, merged, table)
+    while True:
+        version = next_version(spark, table)  # taken before reading, so a commit in between is noticed
+        latest = latest_version_path(spark, table)
+        if latest is None and initial is None:
+            raise ValueError(f"{table} has no committed version and no initial table was given")
+        current = spark.read.parquet(latest or initial)
+        if latest and _newer(updates, _with_origin(current)).isEmpty():
+            return latest
+        try:
+            return write_new_version(spark, upsert_loan_snapshots(current, updates), table, version)
+        except FileExistsError:
+            continue

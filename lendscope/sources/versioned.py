@@ -1,17 +1,19 @@
 """A Parquet table whose every rewrite becomes visible at once.
 
-Each write lands in a new ``version=NNNNNNNN`` folder below the table
-folder. Spark's output committer writes the ``_SUCCESS`` marker only after
-all data files are in place, and readers take the highest version that has
-one, so a reader sees either the old table or the new one, never a mix,
-and a failed write leaves the old version current. Earlier versions stay
+Each write becomes a new ``version=NNNNNNNN`` folder below the table folder,
+by renaming a finished folder. Readers take the highest version that has
+Spark's ``_SUCCESS`` marker, so a reader sees either the old table or the new
+one, never a mix, and a failed write leaves the old version current. Of two
+writers of the same version one fails, on file systems that rename atomically. Earlier versions stay
 as history; removing them is left to the table's owner.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^version=(\d{8})$")
@@ -53,14 +55,32 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_new_version(spark: SparkSession, df: DataFrame, table: str) -> str:
-    """Write ``df`` as the next version and return its folder.
+def next_version(spark: SparkSession, table: str) -> int:
+    """The number after every version, including one that a failed write left."""
+    versions = _versions(spark, table, committed_only=False)
+    return versions[-1] + 1 if versions else 1
+
 
-    ``errorifexists`` makes two concurrent writers of the same version
-    collide instead of mixing their files.
+def write_new_version(spark: SparkSession, df: DataFrame, table: str, version: int | None = None) -> str:
+    """Write ``df`` as ``version`` (default: the next one) and return its folder.
+
+    The files are written aside and the finished folder is renamed, which fails
+    if the version has come to exist meanwhile. ``FileExistsError`` then tells a
+    writer that took its number before reading the table that it read an old state.
     """
-    # Number past every folder, including one left by a failed write.
-    versions = _versions(spark, table, committed_only=False)
-    path = f"{table.rstrip('/')}/version={(versions[-1] + 1 if versions else 1):08d}"
-    df.write.mode("errorifexists").parquet(path)
+    version = next_version(spark, table) if version is None else version
+    path = f"{table.rstrip('/')}/version={version:08d}"
+    staged = f"{table.rstrip('/')}/_staged-{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    fs, source, jvm = _fs(spark, staged)
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(fs.makeQualified(source), fs.makeQualified(target), options)
+    except Py4JJavaError as error:
+        if not fs.exists(target):
+            raise
+        fs.delete(source, True)
+        raise FileExistsError(path) from error
     return path

@@ -11,7 +11,7 @@ from lendscope.plans.funding import with_amount_needed
 from lendscope.schemas import LOAN_COLUMNS
 from lendscope.sources import csv_files, exports
 from lendscope.sources.tables import read_export_lines, table_path
-from lendscope.sources.versioned import committed_versions, read_latest
+from lendscope.sources.versioned import committed_versions, next_version, read_latest, write_new_version
 
 
 def _bag(df):
@@ -37,7 +37,7 @@ def test_upsert_keeps_latest_snapshot_and_is_idempotent(spark, tiny):
     exports_path = table_path(tiny, "export_lines")
     first = ingest.loan_snapshot_upsert_job(spark, table, exports_path, initial=table_path(tiny, "loan_requests"))
     second = ingest.loan_snapshot_upsert_job(spark, table, exports_path)
-    assert committed_versions(spark, table) == [1, 2]
+    assert committed_versions(spark, table) == [1] and second == first
     one, two = spark.read.parquet(first), read_latest(spark, table)
     assert one.groupBy("loan_id").count().where("count > 1").count() == 0
     assert _bag(one) == _bag(two)
@@ -62,6 +62,44 @@ def test_upsert_rules_on_small_rows(spark):
     assert got == {1: 8, 2: 1, 3: 2}
 
 
+def test_merging_older_exports_keeps_the_newer_state(spark):
+    from rows import loan, loans_df
+    table = loans_df(spark, [loan(1, funded=0, loan_amount=10)])
+    arrived = lambda funded, day: loans_df(spark, [loan(1, funded=funded, loan_amount=10)]).selectExpr(
+        "*", f"timestamp '{day}' AS arrived_at", "'a' AS file_name", "2L AS line_no"
+    )
+    newer = ingest.upsert_loan_snapshots(table, arrived(7, "2016-03-01"))
+    assert ingest.upsert_loan_snapshots(newer, arrived(3, "2016-01-01")).first().funded_amount == 7
+
+
+def test_a_version_is_written_once(spark):
+    table = tempfile.mkdtemp(prefix="versions-") + "/t"
+    version = next_version(spark, table)
+    write_new_version(spark, spark.range(3), table)
+    with pytest.raises(FileExistsError):
+        write_new_version(spark, spark.range(5), table, version)
+    assert committed_versions(spark, table) == [1] and read_latest(spark, table).count() == 3
+
+
+def test_reading_exports_quarantines_bad_lines(spark):
+    # Made-up export lines for the test.
+    lines = ["MPI,country,region,world_region", "0.5,Peru,Lima,Andes", "high,Peru,Cusco,Andes", "0.1,Peru", ""]
+    rows = [("exports/mpi/2016-01-01/a.csv", i, line) for i, line in enumerate(lines, 1)]
+    rows.append(("exports/mpi/2016-01-01/b.csv", 2, "0.5,Chile,Arica,Andes"))
+    folder = tempfile.mkdtemp(prefix="mpi-")
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").withColumn(
+        "arrived_at", F.timestamp_seconds(F.lit(0))
+    ).write.parquet(f"{folder}/lines")
+    ingest.read_exports_job(spark, f"{folder}/lines", exports.POVERTY, f"{folder}/rows", f"{folder}/bad")
+    assert [r.region for r in spark.read.parquet(f"{folder}/rows").collect()] == ["Lima"]
+    bad = {(r.file_name[-5], r.line_no): r.reason for r in spark.read.parquet(f"{folder}/bad").collect()}
+    assert bad == {
+        ("a", 3): "not a valid double in MPI",
+        ("a", 4): "expected 4 fields, found 2",
+        ("b", 2): "rejected file: no header line",
+    }
+
+
 def test_csv_readers_bind_by_name(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     # Made-up regions for the test.
