@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.batches import per_slice, saved
@@ -212,21 +212,16 @@ class Matching(NamedTuple):
         must be left in both texts, so frequent ones are hardly ever looked up.
         """
         each = 100 + self.percent
-        single = apart.select("center", "id", F.explode("apart").alias("shingle"))
-        times = single.groupBy("center", "shingle").agg(F.count("*").alias("times"))
-        ordered = (
-            single.join(times, ["center", "shingle"])
-            .groupBy("center", "id")
-            .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("ordered"))
-        )
         cost = (100 * F.col("missing") + self.percent * F.col("extra")).alias("cost")
         slack = ((100 - self.percent) * F.col("size")).alias("slack")
+        single = apart.select("center", "id", cost, slack, near.alias("near"), F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
+        times = single.groupBy("center", "shingle").agg(F.count("*").alias("times"))
+        rarest_first = Window.partitionBy("center", "id").orderBy("times", "shingle")
         placed = (
-            apart.select("center", "id", cost, slack, near.alias("near"))
-            .join(ordered, ["center", "id"])
-            .select("center", "id", "cost", "slack", "near", F.size("ordered").alias("all"), F.posexplode("ordered").alias("place", "at"))
-            .where("at.times > 1")
-            .select("center", "id", "cost", "slack", "near", "at.shingle", (each * (F.col("all") - F.col("place"))).alias("left"))
+            single.join(times, ["center", "shingle"])
+            .withColumn("left", each * (F.col("all") + 1 - F.row_number().over(rarest_first)))
+            .where("times > 1")
+            .drop("all", "times")
         )
         placed = saved(placed.where(F.col("left") >= F.col("cost") - F.col("slack")), "differences")
         x, y = placed.where("not near").alias("x"), placed.where("left >= cost").alias("y")
