@@ -1,20 +1,20 @@
 """How likely texts are under an n-gram model of the corpus, by deleted interpolation.
 
-A word's probability mixes its share of the training words with its spelling, so
-that words never seen have one too. The spelling model runs over n-grams of up to
-five bytes. The maximum-likelihood estimates of each length are mixed with those
-of the next shorter one, with a weight for each bucket of context frequency.
-Expectation-maximisation finds the weights on counts of texts that were deleted
-from the estimates.
-
-Counts of frequent words and n-grams are bounded in number, as each makes up a
-fixed share of the corpus at least, and every task has them. All other words of a
-document look up their counts in a join, where none of them is frequent enough to
-crowd a partition.
+A word's maximum-likelihood estimate after the word before it is mixed with its
+smoothed share of all words. The weight depends on how often the word before
+occurs: each bucket of context frequency has its own. Expectation-maximisation
+finds the weights on counts of texts that were deleted from the estimates.
+
+Words and word pairs that make up less than a fixed share of the corpus count as
+rare. The others are bounded in number, and every task has them. A frequent pair
+has two frequent words, so only pairs of these are counted. What a context's rare
+followers make up is dealt out by the words' overall shares. Rare words look up
+their counts in a join, where none is frequent enough to crowd a partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,140 +25,136 @@ from pyspark.sql import functions as F
 from lendscope.llm.batches import map_slices, per_slice, saved
 from lendscope.llm.words import Words, hash_spans, split_words
 
-ORDER = 5
-# Words and n-grams below one part in this many count as rare.
-FREQUENT = 1 << 20
-# N-grams of deleted texts that the weights are learned from.
-WEIGHT_ROWS = 1 << 18
-WORD_END = 0x20
+# Words and word pairs below one part in this many count as rare.
+FREQUENT = 1 << 22
+SMOOTHING = 0.1
 TEXT_END = hash_spans(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
 BUCKETS = 64
 
 
-def _windows(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the chosen words and an end mark: it with the four bytes before it, as one number.
-
-    Also where each word's numbers start. Word ``len(words.start)`` is the text's end, spelled as an empty word.
-    """
-    start, end = np.append(words.start, 0)[chosen], np.append(words.end, 0)[chosen]
-    sizes = end - start + 1
-    first = np.cumsum(sizes) - sizes
-    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
-    at = np.repeat(start, sizes) + place
-    data = np.append(words.data, np.uint8(0))
-    keys = np.where(place == np.repeat(sizes, sizes) - 1, WORD_END, data[np.minimum(at, len(data) - 1)]).astype(np.int64)
-    for back in range(1, ORDER):
-        keys |= np.where(place >= back, data[np.maximum(np.minimum(at, len(data)) - back, 0)], 0).astype(np.int64) << 8 * back
-    return keys, first
-
-
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row of all words, then of one end for each text."""
     rows = len(words.first) - 1
     return np.append(words.hash, np.full(rows, TEXT_END)), np.append(words.row(), np.arange(rows))
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """``spelled, key, kept, deleted`` over ``docs`` (text, deleted): counts of words by hash and of spelled n-grams.
+def _before(words: Words, numbers: np.ndarray) -> np.ndarray:
+    """The number of the token before each of ``_tokens``; a text's end comes before its first word."""
+    count, filled = len(words.hash), words.counts() > 0
+    before = np.empty_like(numbers)
+    before[1:count] = numbers[: max(count - 1, 0)]
+    before[words.first[:-1][filled]] = numbers[count:][filled]
+    before[count:] = np.where(filled, numbers[words.first[1:] - 1], numbers[count:])
+    return before
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: int = 0) -> np.ndarray:
+    """The value of each wanted key, or ``otherwise``."""
+    if not len(keys):
+        return np.full(len(wanted), otherwise)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], otherwise)
 
-    ``deleted`` counts the texts that are left out of the first estimates.
-    """
+
+def _summed(keys: np.ndarray, deleted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, and how often each occurs outside and inside deleted texts."""
+    unique, inverse = np.unique(keys, return_inverse=True)
+    inside = np.bincount(inverse, deleted, len(unique)).astype(np.int64)
+    return unique, np.bincount(inverse, minlength=len(unique)) - inside, inside
+
+
+def _count(docs: DataFrame, keys_of) -> DataFrame:
+    """``key, kept, deleted``: how often each of ``keys_of(words)`` occurs in ``docs`` (text, deleted)."""
 
     def count(batch: pa.RecordBatch) -> dict:
-        words = split_words(batch["text"])
+        keys, row = keys_of(split_words(batch["text"]))
+        return dict(zip(("key", "kept", "deleted"), _summed(keys, batch["deleted"].to_numpy(zero_copy_only=False)[row])))
+
+    counted = per_slice(docs, "text", "key long, kept long, deleted long", count)
+    return counted.groupBy("key").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted"))
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``key, kept, deleted``: how often each word, by hash, occurs in ``docs`` (text, deleted)."""
+
+    def keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
         tokens, row = _tokens(words)
-        unique, seen, inverse = np.unique(tokens, return_index=True, return_inverse=True)
-        left_out = batch["deleted"].to_numpy(zero_copy_only=False)[row]
-        counts = [np.bincount(inverse, w, len(unique)) for w in (~left_out, left_out)]
-        keys, first = _windows(words, np.minimum(seen, len(words.start)))
-        grams, gram = np.unique(keys, return_inverse=True)
-        sizes = np.diff(np.append(first, len(keys)))
-        spelled = [np.bincount(gram, np.repeat(c, sizes), len(grams)) for c in counts]
-        return {
-            "spelled": np.arange(len(unique) + len(grams)) >= len(unique),
-            "key": np.append(unique.view(np.int64), grams),
-            "kept": np.append(counts[0], spelled[0]).astype(np.int64),
-            "deleted": np.append(counts[1], spelled[1]).astype(np.int64),
-        }
+        return tokens.view(np.int64), row
 
-    counted = per_slice(docs.select("text", "deleted"), "text", "spelled boolean, key long, kept long, deleted long", count)
-    return counted.groupBy("spelled", "key").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted"))
+    return _count(docs, keys)
 
 
-class Spelling(NamedTuple):
-    """For each n-gram length: n-grams and their estimates, contexts and their bucket; weights by length and bucket."""
+def count_pairs(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``key, kept, deleted`` of pairs whose first word is one of ``frequent`` (sorted hashes).
 
-    grams: list[np.ndarray]
-    estimates: list[np.ndarray]
-    contexts: list[np.ndarray]
-    buckets: list[np.ndarray]
-    weights: np.ndarray
+    The key is the first word's place there times one more than their number, plus
+    the second's. All rare second words have the place after the last.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def step(self, keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Estimate and context bucket of each window at one length; bucket 0 where the context is unknown."""
-        gram = keys & ((1 << 8 * length) - 1)
-        return _look_up(self.grams[length - 1], self.estimates[length - 1], gram), _look_up(
-            self.contexts[length - 1], self.buckets[length - 1], gram >> 8
-        )
+    def keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        known = shared.value
+        tokens, row = _tokens(words)
+        number = _look_up(known, np.arange(len(known)), tokens.view(np.int64), len(known))
+        before = _before(words, number)
+        chosen = before < len(known)
+        return (before * (len(known) + 1) + number)[chosen], row[chosen]
 
-    def probability(self, keys: np.ndarray, lengths: int = ORDER) -> np.ndarray:
-        """Of each window's last byte, given the ones before."""
-        result = np.full(len(keys), 1 / 256)
-        for length in range(1, lengths + 1):
-            estimate, bucket = self.step(keys, length)
-            weight = self.weights[length - 1, bucket]
-            result = weight * estimate + (1 - weight) * result
-        return result
+    return _count(docs, keys)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The value of each wanted key, or 0."""
-    if not len(keys):
-        return np.zeros(len(wanted), values.dtype)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], 0)
-
-
-def _spelling(length: np.ndarray, key: np.ndarray, count: np.ndarray, weights: np.ndarray) -> Spelling:
-    tables = []
-    for n in range(1, ORDER + 1):
-        mine = np.flatnonzero((length == n) & (count > 0))
-        mine = mine[np.argsort(key[mine])]
-        contexts, context = np.unique(key[mine] >> 8, return_inverse=True)
-        totals = np.bincount(context, count[mine], len(contexts))
-        buckets = 1 + np.log2(np.maximum(totals, 1)).astype(np.int64)
-        tables.append((key[mine], count[mine] / totals[context], contexts, buckets))
-    return Spelling(*map(list, zip(*tables)), weights)
-
-
-def learn_spelling(counts: DataFrame) -> Spelling:
-    """The spelling model of ``count_grams``' counts."""
-    whole = counts.where("spelled")
-    shorter = [F.struct(F.lit(n).alias("length"), F.col("key").bitwiseAND((1 << 8 * n) - 1).alias("gram")) for n in range(1, ORDER + 1)]
-    grams = (
-        whole.select("kept", "deleted", F.inline(F.array(*shorter)))
-        .groupBy("length", "gram")
-        .agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted"))
-    )
-    total = whole.agg(F.sum(F.col("kept") + F.col("deleted"))).first()[0] or 0
-    frequent = grams.where((F.col("kept") + F.col("deleted")) * FREQUENT >= total).toArrow()
-    length, gram, kept, deleted = (frequent[c].to_numpy() for c in ("length", "gram", "kept", "deleted"))
-    sample = whole.where("deleted > 0").orderBy(F.xxhash64("key")).limit(WEIGHT_ROWS).toArrow()
-    keys, times = sample["key"].to_numpy(), sample["deleted"].to_numpy()
-
-    weights = np.full((ORDER, BUCKETS), 0.5)
-    weights[:, 0] = 0
-    estimated = _spelling(length, gram, kept, weights)
-    for n in range(1, ORDER + 1):
-        shorter_probability = estimated.probability(keys, n - 1)
-        estimate, bucket = estimated.step(keys, n)
-        seen = np.bincount(bucket, times, BUCKETS)
-        for _ in range(30):
-            weight = weights[n - 1, bucket]
-            share = weight * estimate / (weight * estimate + (1 - weight) * shorter_probability)
-            update = np.bincount(bucket, times * share, BUCKETS) / np.maximum(seen, 1)
-            weights[n - 1] = np.where(seen > 0, np.minimum(update, 0.999), weights[n - 1])
-    return _spelling(length, gram, kept + deleted, weights)
+class Estimates(NamedTuple):
+    """Shares of frequent words, and of frequent pairs among all that start alike. The last word stands for all rare ones."""
+
+    share: np.ndarray
+    bucket: np.ndarray
+    pairs: np.ndarray
+    follows: np.ndarray
+    covered: np.ndarray  # by frequent pairs, of all that start with the word
+
+    def parts(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the estimate ``a + b * share`` for a word after another: a and b."""
+        return _look_up(self.pairs, self.follows, before * len(self.share) + after), 1 - self.covered[before]
+
+
+def estimates(words: np.ndarray, norm: float, pairs: np.ndarray, times: np.ndarray) -> Estimates:
+    """From the counts of frequent words and pairs; ``norm`` is what smoothed counts add up to."""
+    seen = np.append(words, 0)
+    first = pairs // len(seen)
+    follows = times / np.maximum(seen[first], 1)
+    bucket = np.where(seen > 0, 1 + np.log2(np.maximum(seen, 1)).astype(np.int64), 0)
+    covered = np.minimum(np.bincount(first, follows, len(seen)), 1)
+    return Estimates((seen + SMOOTHING) / norm, bucket, pairs, follows, covered)
+
+
+def learn_weights(pairs: DataFrame, kept: Estimates) -> np.ndarray:
+    """The weight of the pair estimates for each bucket of context frequency.
+
+    All pairs of deleted texts take part. What matters of them is how much likelier
+    the pair estimate makes the word than its share does, which is summed up in
+    steps of a tenth of a power of two.
+    """
+    shared = pairs.sparkSession.sparkContext.broadcast(kept)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            model = shared.value
+            before, after = np.divmod(batch["key"].to_numpy(), len(model.share))
+            follows, rest = model.parts(before, after)
+            gain = np.log2(np.maximum(follows / model.share[after] + rest, 2.0**-30))
+            columns = [pa.array(model.bucket[before]), pa.array(np.rint(10 * gain).astype(np.int64)), batch["deleted"]]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "gain", "times"])
+
+    compared = pairs.where("deleted > 0").select("key", "deleted").mapInArrow(compare, "bucket long, gain long, times long")
+    summed = compared.groupBy("bucket", "gain").agg(F.sum("times").alias("times")).toArrow()
+    bucket, gain, times = (summed[c].to_numpy() for c in ("bucket", "gain", "times"))
+    ratio, seen = 2.0 ** (gain / 10), np.bincount(bucket, times, BUCKETS)
+    weights = np.where(seen > 0, 0.5, 0)
+    for _ in range(50):
+        share = weights[bucket] * ratio / (weights[bucket] * ratio + 1 - weights[bucket])
+        weights = np.minimum(np.bincount(bucket, times * share, BUCKETS) / np.maximum(seen, 1), 0.999)
+    weights[0] = 0  # contexts that the estimates don't know
+    return weights
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -167,75 +163,73 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Tokens are a text's words and one end, with A-Z in lower case. The model
     learns from rows where ``learn`` is true. ``n_known`` tokens occur there, and
     ``train_tokens`` is the number of tokens there. ``base_score`` is the log10
-    probability of the text by word counts with 0.1 added to each, and ``score``
-    that by the interpolated model. A null text has only an end. Repeated rows
-    count as often as they occur. Other columns are ignored.
+    probability of the text by word counts with 0.1 added to each, all unknown
+    words being one, and ``score`` that by the interpolated model. A null text has
+    only an end. Repeated rows count as often as they occur. Other columns are
+    ignored.
     """
     deleted = F.pmod(F.xxhash64("text"), F.lit(10)) == 0  # copies go together
-    counts = saved(count_grams(docs.where("learn").select("text", deleted.alias("deleted"))), "gram-counts")
-    words = counts.where("not spelled").select("key", "kept", "deleted", (F.col("kept") + F.col("deleted")).alias("n"))
+    learned = docs.where("learn").select("text", deleted.alias("deleted"))
+    n = F.col("kept") + F.col("deleted")
+    words = saved(count_words(learned), "word-counts")
     totals = words.agg(
-        F.sum("n").alias("tokens"),
-        F.count("*").alias("types"),
-        F.sum("deleted").alias("deleted"),
-        F.sum(F.when(F.col("kept") > 0, F.col("deleted"))).alias("seen"),
+        F.sum(n).alias("tokens"), F.count("*").alias("types"), F.sum("kept").alias("kept"), F.count_if(F.col("kept") > 0).alias("kept_types")
     ).first()
     tokens = totals["tokens"] or 0
-    # The share of a deleted text's words that other texts have.
-    known = min((totals["seen"] or 0) / totals["deleted"], 0.9999) if totals["deleted"] else 0.5 * (tokens > 0)
-    frequent = words.where(F.col("n") * FREQUENT >= tokens).select("key", "n").toArrow().sort_by("key")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (learn_spelling(counts), frequent["key"].to_numpy(), frequent["n"].to_numpy())
-    )
+    norm = tokens + SMOOTHING * (totals["types"] + 1)
+    frequent = words.where(n * FREQUENT >= tokens).toArrow().sort_by("key")
+    keys, kept, left_out = (frequent[c].to_numpy() for c in ("key", "kept", "deleted"))
+
+    pairs = saved(count_pairs(learned, keys), "pair-counts")
+    both_frequent = F.col("key") % (len(keys) + 1) != len(keys)
+    common = pairs.where(both_frequent & (n * FREQUENT >= tokens)).toArrow().sort_by("key")
+    pair, pair_kept, pair_left_out = (common[c].to_numpy() for c in ("key", "kept", "deleted"))
+    kept_norm = (totals["kept"] or 0) + SMOOTHING * (totals["kept_types"] + 1)
+    weights = learn_weights(pairs, estimates(kept, kept_norm, pair, pair_kept))
+    model = estimates(kept + left_out, norm, pair, pair_kept + pair_left_out)
+    shared = docs.sparkSession.sparkContext.broadcast((keys, model, weights))
 
     def score(batch: pa.RecordBatch) -> dict:
-        spelling, keys, numbers = shared.value
+        known, model, weights = shared.value
         words = split_words(batch["text"])
-        token, row = _tokens(words)
-        unique, seen, inverse = np.unique(token, return_index=True, return_inverse=True)
-        windows, first = _windows(words, np.minimum(seen, len(words.start)))
-        window, which = np.unique(windows, return_inverse=True)
-        spelled = np.add.reduceat(np.log10(spelling.probability(window))[which], first) if len(first) else np.zeros(0)
-        spelled += np.log10(1 - known)
-        n = _look_up(keys, numbers, unique.view(np.int64))
-        mixed = np.log10(known * n / max(tokens, 1) + 10**spelled, where=n > 0, out=np.zeros(len(n)))
-        plain = np.log10(n + 0.1, where=n > 0, out=np.zeros(len(n)))
+        tokens, row = _tokens(words)
+        unique, inverse = np.unique(tokens.view(np.int64), return_inverse=True)
+        after = _look_up(known, np.arange(len(known)), unique, len(known))[inverse]
+        before = _before(words, after)
+        follows, rest = model.parts(before, after)
+        weight = weights[model.bucket[before]]
+        # Relative to the word's share, which rare words look up later.
+        gain = np.log10(weight * (follows / model.share[after] + rest) + 1 - weight)
+        common = after < len(known)
+        plain = np.where(common, np.log10(model.share)[after], 0)
         rows = len(batch)
-        rare = np.flatnonzero(n[inverse] == 0)
-        pairs, times = np.unique(row[rare] * len(unique) + inverse[rare], return_counts=True)
-        owner, word = np.divmod(pairs, max(len(unique), 1))
+        rare = np.flatnonzero(~common)
+        looked_up, times = np.unique(row[rare] * len(unique) + inverse[rare], return_counts=True)
+        owner, word = np.divmod(looked_up, max(len(unique), 1))
         offsets = pa.array(np.searchsorted(owner, np.arange(rows + 1)), pa.int32())
-        listed = lambda values, kind: pa.ListArray.from_arrays(offsets, pa.array(values, kind))
         return {
             "n_tokens": words.counts() + 1,
-            "n_frequent": np.bincount(row, n[inverse] > 0, rows).astype(np.int64),
-            "plain": np.bincount(row, plain[inverse], rows),
-            "mixed": np.bincount(row, mixed[inverse], rows),
-            "key": listed(unique.view(np.int64)[word], pa.int64()),
-            "times": listed(times, pa.int32()),
-            "spelled": listed(spelled[word], pa.float32()),
+            "n_frequent": np.bincount(row, common, rows).astype(np.int64),
+            "plain": np.bincount(row, plain, rows),
+            "gain": np.bincount(row, gain, rows),
+            "key": pa.ListArray.from_arrays(offsets, pa.array(unique[word], pa.int64())),
+            "times": pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32())),
         }
 
-    schema = "n_tokens long, n_frequent long, plain double, mixed double, key array<long>, times array<int>, spelled array<float>"
+    schema = "n_tokens long, n_frequent long, plain double, gain double, key array<long>, times array<int>"
     texts = map_slices(docs.select("doc_id", "text"), "text", schema, score, keep=["doc_id"])
     texts = saved(texts.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rare = texts.select("row", F.inline(F.arrays_zip("key", "times", "spelled"))).join(words.select("key", "n"), "key", "left")
-    n = F.coalesce("n", F.lit(0))
+    rare = texts.select("row", F.inline(F.arrays_zip("key", "times"))).join(words.select("key", n.alias("n")), "key", "left")
     rest = rare.groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times"))).alias("known"),
-        F.sum(F.col("times") * F.log10(n + 0.1)).alias("more_plain"),
-        F.sum(
-            F.col("times")
-            * F.when(n > 0, F.log10(known * n / max(tokens, 1) + F.pow(F.lit(10.0), "spelled"))).otherwise(F.col("spelled"))
-        ).alias("more_mixed"),
+        F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("known"),
+        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / norm)).alias("more"),
     )
-    or_none = lambda c: F.coalesce(c, F.lit(0))
-    norm = float(np.log10(tokens + 0.1 * (totals["types"] + 1)))
-    return texts.drop("key", "times", "spelled").join(rest, "row", "left").select(
+    base = F.col("plain") + F.coalesce("more", F.lit(0))
+    return texts.drop("key", "times").join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_frequent") + or_none("known")).alias("n_known"),
+        (F.col("n_frequent") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("plain") + or_none("more_plain") - F.col("n_tokens") * norm).alias("base_score"),
-        (F.col("mixed") + or_none("more_mixed")).alias("score"),
+        base.alias("base_score"),
+        (base + F.col("gain")).alias("score"),
     )

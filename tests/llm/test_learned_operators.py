@@ -2,7 +2,10 @@
 
 import random
 
+import numpy as np
+
 from lendscope.llm import quality, toxicity
+from lendscope.llm.language_model import estimates, score_texts
 from lendscope.llm.main_text import extract_main_text
 from lendscope.llm.url_filter import judge_urls
 
@@ -59,3 +62,27 @@ def test_url_rules_come_before_the_classifier(spark):
     assert [found[i].rule for i in (0, 1, 2, 4, 5, 6)] == [None, None, None, "net/", "org/fr/", None]
     assert [found[i].verdict for i in (4, 5, 6, 7)] == ["block", "allow", "block", "allow"]
     assert found[0].host == found[2].path == ""
+
+
+def test_word_order_makes_unseen_texts_likelier(spark, odd_texts):
+    random.seed(6)
+    rows = []
+    for i in range(400):
+        at = [random.randrange(50) for _ in range(40)]
+        rows.append((i, " ".join(f"big{k} dog{k}" for k in at), i % 10 != 0))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    unseen = score_texts(texts).where("doc_id % 10 = 0").toPandas()
+    # Half of the words follow from the one before, so they cost next to nothing.
+    assert (unseen.score > 0.6 * unseen.base_score).all() and (unseen.score < 0.4 * unseen.base_score).all()
+    nothing = score_texts(odd_texts.selectExpr("doc_id", "text", "false AS learn")).toPandas()
+    assert len(nothing) == odd_texts.count() and (nothing.score == nothing.base_score).all()
+
+
+def test_pair_estimates_add_up_to_one():
+    words, rare_words = np.array([6, 3, 1]), 2
+    norm = words.sum() + 0.1 * 4 + rare_words * 0.1
+    model = estimates(words, norm, np.array([0, 1, 6]), np.array([2, 3, 2]))
+    shares = np.append(model.share[:3], 1 - model.share[:3].sum())
+    for before in range(4):
+        follows, rest = model.parts(np.full(4, before), np.arange(4))
+        assert abs((follows + rest * shares).sum() - 1) < 1e-9
