@@ -34,6 +34,8 @@ BLOCKS = 2 * COLLECTION
 HASHES = BLOCKS * BLOCK
 # Up to so many documents under one key are compared with each other directly.
 COMPARED_DIRECTLY = 16
+# Bits, 16 MB at most, that tell which texts a step may need before any text is moved.
+NEEDED_BITS = 1 << 27
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -115,6 +117,16 @@ def _table_keys(texts: DataFrame) -> DataFrame:
     return texts.select("id", F.explode(F.array(*keys)).alias("key"))
 
 
+def _maybe_named(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, and few others unless ``ids`` fills most of the bits."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(NEEDED_BITS))
+    bucket, position = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bits = ids.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.col("_at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = rows.withColumns({"_bucket": bucket, "_at": position}).join(F.broadcast(bits), "_bucket")
+    return placed.where(F.getbit(byte, (F.col("_at") % 8).cast("int")) == 1).select(rows.columns)
+
+
 class Matching(NamedTuple):
     """Links between ``texts`` (id, n_shingles, min_hashes), confirmed on the texts of ``docs``."""
 
@@ -126,7 +138,8 @@ class Matching(NamedTuple):
     def sets(self, ids: DataFrame) -> DataFrame:
         """``id, shingles`` of the texts named in ``ids``."""
         words = self.words
-        named = self.docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids.distinct(), "id", "left_semi")
+        texts = self.docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+        named = _maybe_named(texts, ids).join(ids.distinct(), "id", "left_semi")
         return per_slice(
             named,
             "text",

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from lendscope.llm.decontamination import benchmark_overlap
 from lendscope.llm.language_model import score_texts
-from lendscope.llm.near_duplicates import near_duplicates
+from lendscope.llm.near_duplicates import _maybe_named, near_duplicates
 from lendscope.llm.packing import pack, packing_runs, token_pieces
 from lendscope.llm.repetition import repetition_statistics
 from lendscope.llm.secret_scan import listed, masked, secret_spans, trigram_query
@@ -155,3 +155,10 @@ def test_a_crowd_around_the_limit_is_linked_as_by_comparing_all_pairs(spark):
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
     assert 10 < len(set(component)) < len(texts) - 10
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
+
+
+def test_texts_that_a_step_needs_are_told_from_others(spark):
+    needed = spark.range(0, 60_000, 3)
+    found = {r.id for r in _maybe_named(spark.range(-5, 60_000), needed).collect()}
+    assert found >= set(range(0, 60_000, 3))
+    assert len(found) < 20_100
