@@ -43,6 +43,7 @@ ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
 NAME = re.compile(r"[a-z]+")
 # Elements whose content is never shown as text, up to their end tag.
 HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "select"}
+END_TAG = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?", re.I | re.A) for name in HIDDEN}
 VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "samp", "small", "span", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -61,25 +62,24 @@ def _parts(page: str) -> list[Part]:
     """The page's visible text and tags in order. A missing end tag ends with its parent's."""
     parts: list[Part] = []
     open_elements: list[tuple[str, tuple[str, ...], bool]] = []
-    at, hidden, joined = 0, "", False
+    at, joined = 0, False
 
     def text(until: int) -> None:
         nonlocal joined
-        if until > at and not hidden:
+        if until > at:
             around = tuple(n for _, names, _ in open_elements for n in names)
             parts.append(Part(around, page[at:until], joined, any(m for _, _, m in open_elements)))
             joined = True
 
-    for tag in TOKEN.finditer(page):
+    while tag := TOKEN.search(page, at):
         text(tag.start())
         at = tag.end()
         closing, element, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
-        if not element or (hidden and not (closing and element == hidden)):
-            continue
-        if element in HIDDEN:
-            hidden = "" if closing else element
-            continue
-        if element in INLINE:
+        if element in HIDDEN and not closing:
+            # What looks like a tag in there, such as "i<n" in a script, isn't one.
+            end = END_TAG[element].search(page, at)
+            at = end.end() if end else len(page)
+        if not element or element in HIDDEN or element in INLINE:
             continue
         joined = joined and element == "br"
         if element == "br":

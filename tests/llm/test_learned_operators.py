@@ -54,6 +54,13 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert texts[2] == texts[3] == ""
 
 
+def test_an_article_after_a_script_with_a_less_than_sign_is_found(spark):
+    article = "<article><h1>Old maps</h1><p>Maps were drawn by hand.</p></article>"
+    scripts = ["<script>for(i=0;i<n;i++)f(i)</script>", "<SCRIPT>if(a<b)s='it\"s</p>'</Script >", "<style>/* a<b */</style><script>x<y</scripts></script>"]
+    pages = spark.createDataFrame([(i, f"<body>{s}{article}<script>i<n</script></body>") for i, s in enumerate(scripts)], "page_id long, html string")
+    assert [r.text for r in extract_main_text(pages).collect()] == ["Old maps Maps were drawn by hand."] * len(scripts)
+
+
 def test_url_rules_come_before_the_classifier(spark):
     urls = [None, "", "no scheme", "HTTP://A.Example.NET/en/x?y", "http://b.net/q", "http://org/fr/1", "http://free-casino-ads.example/en/1", "http://www.gardening.example/en/roses"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
