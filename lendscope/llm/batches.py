@@ -17,10 +17,10 @@ from lendscope.session import fresh_folder
 SLICE_BYTES = 4 << 20
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch's rows in order, cut where ``column`` reaches SLICE_BYTES."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in order, cut where ``column`` reaches ``size`` bytes."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    slot = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    slot = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1), batch.num_rows]
     for low, high in zip(cuts, cuts[1:]):
         if high > low:
@@ -28,7 +28,12 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 def map_slices(
-    rows: DataFrame, text: str, schema: str, function: Callable[[pa.RecordBatch], dict], keep: list[str] | None = None
+    rows: DataFrame,
+    text: str,
+    schema: str,
+    function: Callable[[pa.RecordBatch], dict],
+    keep: list[str] | None = None,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Rows of ``function(slice)``, after the columns in ``keep`` (all by default).
 
@@ -43,7 +48,7 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, size):
                 made = function(part)
                 new = [a if isinstance(a := made[f.name], pa.Array) else pa.array(a, f.type) for f in types]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *new], names=result.names)
@@ -51,13 +56,18 @@ def map_slices(
     return rows.mapInArrow(run, result)
 
 
-def per_slice(rows: DataFrame, text: str, schema: str, function: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+def per_slice(
+    rows: DataFrame, text: str, schema: str, function: Callable[[pa.RecordBatch], dict], size: int = SLICE_BYTES
+) -> DataFrame:
     """Rows of any number that ``function`` makes of each slice, without the input's own columns."""
-    return map_slices(rows, text, schema, function, keep=[])
+    return map_slices(rows, text, schema, function, keep=[], size=size)
+
 
+def saved(rows: DataFrame, label: str, **options: int | str) -> DataFrame:
+    """The rows written to the shared work folder and read back, so that later steps start from there.
 
-def saved(rows: DataFrame, label: str) -> DataFrame:
-    """The rows written to the shared work folder and read back, so that later steps start from there."""
+    ``options`` are those of the Parquet writer.
+    """
     folder = fresh_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,21 +1,21 @@
-"""How likely texts are under an n-gram model of the corpus, by deleted interpolation.
+"""How likely texts are under a bigram model of the corpus, by deleted interpolation.
 
 A word's maximum-likelihood estimate after the word before it is mixed with its
 smoothed share of all words. The weight depends on how often the word before
 occurs: each bucket of context frequency has its own. Expectation-maximisation
 finds the weights on counts of texts that were deleted from the estimates.
 
-Words and word pairs that make up less than a fixed share of the corpus count as
-rare. The others are bounded in number, and every task has them. A frequent pair
-has two frequent words, so only pairs of these are counted. What a context's rare
-followers make up is dealt out by the words' overall shares. Rare words look up
-their counts in a join, where none is frequent enough to crowd a partition.
+All words and word pairs are counted, however rare. Texts are taken in slices.
+Each slice sends the keys of its distinct words and pairs, with their numbers
+there, to the parts of the key range that they fall into. A part adds up what it
+gets from all slices and sends every slice the totals of the keys it asked for.
+So no task holds the whole model, and a frequent pair costs no more than one entry
+for each slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,129 +23,196 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.batches import map_slices, per_slice, saved
-from lendscope.llm.words import Words, hash_spans, split_words
+from lendscope.llm.words import hash_spans, mix, split_words
 
-# Words and word pairs below one part in this many count as rare.
-FREQUENT = 1 << 22
 SMOOTHING = 0.1
 TEXT_END = hash_spans(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
 BUCKETS = 64
+# What a text is used for: only scored, counted, or counted but deleted from the estimates that the weights are learned on.
+UNSEEN, KEPT, DELETED = 0, 1, 2
+# The last byte of hashes isn't used: it would make up a seventh of what is moved.
+USED = ~np.uint64(0xFF)
+WORD = np.uint64(0x100)  # set in the keys of words, not in those of pairs
+# Text per slice. The larger it is, the fewer keys are sent more than once.
+COUNTED_BYTES = 8 << 20
+# Counts of tokens per slice when texts are scored, in two or three bytes each.
+COUNT_BYTES = 1 << 20
+# The key range has 2^10 parts, or more so that none gets much over 2^20 tokens.
+PART_BITS, PART_TOKENS = 10, 1 << 20
+# Slices are rows of some megabytes, so few of them may be held at once.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
 
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of all words, then of one end for each text."""
-    rows = len(words.first) - 1
-    return np.append(words.hash, np.full(rows, TEXT_END)), np.append(words.row(), np.arange(rows))
+def _packed(values: np.ndarray) -> bytes:
+    """The lowest byte of all values, then the next of all, and so on, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
-def _before(words: Words, numbers: np.ndarray) -> np.ndarray:
-    """The number of the token before each of ``_tokens``; a text's end comes before its first word."""
-    count, filled = len(words.hash), words.counts() > 0
-    before = np.empty_like(numbers)
-    before[1:count] = numbers[: max(count - 1, 0)]
-    before[words.first[:-1][filled]] = numbers[count:][filled]
-    before[count:] = np.where(filled, numbers[words.first[1:] - 1], numbers[count:])
-    return before
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind).ravel()
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: int = 0) -> np.ndarray:
-    """The value of each wanted key, or ``otherwise``."""
-    if not len(keys):
-        return np.full(len(wanted), otherwise)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], otherwise)
+def _narrow(values: np.ndarray) -> bytes:
+    """Packed without the upper bytes that are zero in all values."""
+    width = (int(values.max()).bit_length() + 7) // 8
+    return _packed(values)[: width * len(values)]
 
 
-def _summed(keys: np.ndarray, deleted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, and how often each occurs outside and inside deleted texts."""
-    unique, inverse = np.unique(keys, return_inverse=True)
-    inside = np.bincount(inverse, deleted, len(unique)).astype(np.int64)
-    return unique, np.bincount(inverse, minlength=len(unique)) - inside, inside
+def _dense(values: np.ndarray) -> bytes:
+    """Packed and compressed, after the size that this had; nothing for no values."""
+    packed = _packed(values)
+    return len(packed).to_bytes(8, "little") + pa.compress(packed, "zstd", asbytes=True) if packed else b""
 
 
-def _count(docs: DataFrame, keys_of) -> DataFrame:
-    """``key, kept, deleted``: how often each of ``keys_of(words)`` occurs in ``docs`` (text, deleted)."""
+def _read(dense: bytes, kind: type) -> np.ndarray:
+    return _unpacked(pa.decompress(dense[8:], int.from_bytes(dense[:8], "little"), "zstd", asbytes=True), kind)
 
-    def count(batch: pa.RecordBatch) -> dict:
-        keys, row = keys_of(split_words(batch["text"]))
-        return dict(zip(("key", "kept", "deleted"), _summed(keys, batch["deleted"].to_numpy(zero_copy_only=False)[row])))
 
-    counted = per_slice(docs, "text", "key long, kept long, deleted long", count)
-    return counted.groupBy("key").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted"))
+def _split(values: np.ndarray, cuts: np.ndarray, form: Callable[[np.ndarray], bytes]) -> pa.Array:
+    """The pieces between ``cuts`` in the given form."""
+    at = [0, *cuts.tolist(), len(values)]
+    return pa.array([form(values[low:high]) for low, high in zip(at, at[1:])], pa.binary())
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``key, kept, deleted``: how often each word, by hash, occurs in ``docs`` (text, deleted)."""
+def text_slices(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, role) as one row for each slice of texts.
 
-    def keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        tokens, row = _tokens(words)
-        return tokens.view(np.int64), row
+    ``tokens`` are places in ``words``, the slice's distinct hashes. An end follows
+    each text's words, so the token before a text's first word is always an end.
+    """
+
+    def read(batch: pa.RecordBatch) -> dict:
+        words = split_words(batch["text"])
+        hashes, tokens = np.unique(np.insert(words.hash, words.first[1:], TEXT_END) & USED, return_inverse=True)
+        return {
+            "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch["doc_id"]),
+            "roles": [batch["role"].to_numpy().astype(np.uint8).tobytes()],
+            "size": [len(tokens)],
+            "lengths": [_dense(words.counts() + 1)],
+            "words": [_dense(hashes)],
+            "tokens": [_dense(tokens.astype(np.uint32))],
+        }
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_ids array<{id_type}>, roles binary, size long, lengths binary, words binary, tokens binary"
+    return per_slice(docs, "text", schema, read, COUNTED_BYTES).withColumn("slice", F.monotonically_increasing_id())
 
-    return _count(docs, keys)
 
+def _keys(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slice's distinct keys in order, and the places there of each token and of the pair that it ends."""
+    pairs, pair = np.unique(np.roll(tokens, 1).astype(np.int64) * len(words) + tokens, return_inverse=True)
+    first, second = np.divmod(pairs, len(words))
+    keys = np.append(words | WORD, mix(mix(words[first], WORD), words[second]) & ~WORD) & USED
+    order = np.argsort(keys, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return keys[order], place[tokens], place[len(words) + pair]
+
+
+def count_in_slices(slices: DataFrame, bits: int) -> DataFrame:
+    """``slice, part, keys, times, deleted``: each slice's keys in each part of the key range, and how often they occur there."""
+    cuts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, roles, lengths, words, tokens in zip(*batch.columns):
+                keys, word, pair = _keys(_read(words.as_py(), np.uint64), _read(tokens.as_py(), np.uint32))
+                role = np.repeat(np.frombuffer(roles.as_py(), np.uint8), _read(lengths.as_py(), np.int64))
+                at = np.searchsorted(keys, cuts)
+                columns = [pa.array([number.as_py()] * (1 << bits), pa.int64()), pa.array(np.arange(1 << bits)), _split(keys, at, _dense)]
+                for chosen in (role != UNSEEN, role == DELETED):
+                    times = np.bincount(word[chosen], minlength=len(keys)) + np.bincount(pair[chosen], minlength=len(keys))
+                    columns.append(_split(times, at, _dense))
+                yield pa.RecordBatch.from_arrays(columns, names=["slice", "part", "keys", "times", "deleted"])
+
+    counted = slices.select("slice", "roles", "lengths", "words", "tokens")
+    return counted.mapInArrow(count, "slice long, part long, keys binary, times binary, deleted binary").where("length(keys) > 0")
 
-def count_pairs(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``key, kept, deleted`` of pairs whose first word is one of ``frequent`` (sorted hashes).
 
-    The key is the first word's place there times one more than their number, plus
-    the second's. All rare second words have the place after the last.
+def total_counts(counted: DataFrame) -> DataFrame:
+    """``slice, part, times, deleted, types, kept_types``: the same keys' counts over all slices.
+
+    ``types`` is the number of distinct words in the part, given once, and
+    ``kept_types`` that of words in kept texts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        known = shared.value
-        tokens, row = _tokens(words)
-        number = _look_up(known, np.arange(len(known)), tokens.view(np.int64), len(known))
-        before = _before(words, number)
-        chosen = before < len(known)
-        return (before * (len(known) + 1) + number)[chosen], row[chosen]
+    def add(part: pa.Table) -> pa.Table:
+        read = lambda name, kind: [_read(data, kind) for data in part[name].to_pylist()]
+        keys = read("keys", np.uint64)
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        times, deleted = (np.bincount(at, np.concatenate(read(c, np.int64)), len(distinct)).astype(np.int64) for c in ("times", "deleted"))
+        once = lambda chosen: pa.array([int((chosen & (distinct & WORD > 0)).sum()), *[0] * (len(keys) - 1)], pa.int64())
+        columns = [part["slice"], part["part"], _split(times[at], cuts, _dense), _split(deleted[at], cuts, _dense), once(times > 0), once(times > deleted)]
+        return pa.table(columns, names=["slice", "part", "times", "deleted", "types", "kept_types"])
 
-    return _count(docs, keys)
+    return counted.groupBy("part").applyInArrow(add, "slice long, part long, times binary, deleted binary, types long, kept_types long")
 
 
-class Estimates(NamedTuple):
-    """Shares of frequent words, and of frequent pairs among all that start alike. The last word stands for all rare ones."""
+def counts_by_text(slices: DataFrame, totals: DataFrame) -> DataFrame:
+    """A row for each text: how often each of its tokens, and the pair that it ends, occurs in the corpus.
 
-    share: np.ndarray
-    bucket: np.ndarray
-    pairs: np.ndarray
-    follows: np.ndarray
-    covered: np.ndarray  # by frequent pairs, of all that start with the word
+    Deleted texts also get these counts over kept texts, others zeros. ``types`` add up to those
+    of the whole corpus.
+    """
 
-    def parts(self, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the estimate ``a + b * share`` for a word after another: a and b."""
-        return _look_up(self.pairs, self.follows, before * len(self.share) + after), 1 - self.covered[before]
+    def meet(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        roles, lengths, words, tokens = (texts[c][0].as_py() for c in ("roles", "lengths", "words", "tokens"))
+        roles, lengths = np.frombuffer(roles, np.uint8), _read(lengths, np.int64)
+        _, word, pair = _keys(_read(words, np.uint64), _read(tokens, np.uint32))
+        cuts, answers = np.cumsum(lengths)[:-1], answers.sort_by("part")
+        columns = {"doc_id": texts["doc_ids"].combine_chunks().flatten(), "role": pa.array(roles, pa.int32()), "n_tokens": lengths}
+        times, deleted = (np.concatenate([_read(data, np.int64) for data in answers[c].to_pylist()]) for c in ("times", "deleted"))
+        left_out = np.repeat(roles == DELETED, lengths)
+        for column, places in (("times", word), ("times_pairs", pair)):
+            columns[column] = _split(times[places], cuts, _narrow)
+        times -= deleted
+        for column, places in (("kept", word), ("kept_pairs", pair)):
+            counts = np.where(left_out, times[places], 0)
+            columns[column] = _split(counts, cuts, _narrow)
+        for name in ("types", "kept_types"):
+            columns[name] = pa.array([sum(answers[name].to_pylist()), *[0] * (len(roles) - 1)], pa.int64())
+        return pa.table(columns)
+
+    schema = f"doc_id {slices.schema['doc_ids'].dataType.elementType.simpleString()}, role int, n_tokens long, times binary, "
+    schema += "times_pairs binary, kept binary, kept_pairs binary, types long, kept_types long"
+    return slices.groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(meet, schema)
+
+
+def estimates(times: np.ndarray, before: np.ndarray, pairs: np.ndarray, norm: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words' shares, how many times likelier the word before makes them, and that word's bucket.
+
+    From the counts of the words, of those before them and of both together;
+    ``norm`` is what smoothed counts add up to.
+    """
+    share = (times + SMOOTHING) / norm
+    bucket = np.where(before > 0, 1 + np.log2(np.maximum(before, 1)).astype(np.int64), 0)
+    return share, pairs / np.maximum(before, 1) / share, bucket
 
 
-def estimates(words: np.ndarray, norm: float, pairs: np.ndarray, times: np.ndarray) -> Estimates:
-    """From the counts of frequent words and pairs; ``norm`` is what smoothed counts add up to."""
-    seen = np.append(words, 0)
-    first = pairs // len(seen)
-    follows = times / np.maximum(seen[first], 1)
-    bucket = np.where(seen > 0, 1 + np.log2(np.maximum(seen, 1)).astype(np.int64), 0)
-    covered = np.minimum(np.bincount(first, follows, len(seen)), 1)
-    return Estimates((seen + SMOOTHING) / norm, bucket, pairs, follows, covered)
+def _estimates(batch: pa.RecordBatch, name: str, norm: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    sizes = (8 * batch["n_tokens"].to_numpy()).tolist()
+    read = lambda column: np.concatenate([_unpacked(t.ljust(n, b"\0"), np.int64) for t, n in zip(batch[column].to_pylist(), sizes)])
+    times, pairs = read(name), read(f"{name}_pairs")
+    return estimates(times, np.roll(times, 1), pairs, norm)
 
 
-def learn_weights(pairs: DataFrame, kept: Estimates) -> np.ndarray:
+def learn_weights(deleted: DataFrame, norm: float) -> np.ndarray:
     """The weight of the pair estimates for each bucket of context frequency.
 
-    All pairs of deleted texts take part. What matters of them is how much likelier
-    the pair estimate makes the word than its share does, which is summed up in
-    steps of a tenth of a power of two.
+    What matters of the deleted texts is how much likelier the pair estimate makes
+    a word than its share does, which is summed up in steps of a tenth of a power
+    of two.
     """
-    shared = pairs.sparkSession.sparkContext.broadcast(kept)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            model = shared.value
-            before, after = np.divmod(batch["key"].to_numpy(), len(model.share))
-            follows, rest = model.parts(before, after)
-            gain = np.log2(np.maximum(follows / model.share[after] + rest, 2.0**-30))
-            columns = [pa.array(model.bucket[before]), pa.array(np.rint(10 * gain).astype(np.int64)), batch["deleted"]]
-            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "gain", "times"])
-
-    compared = pairs.where("deleted > 0").select("key", "deleted").mapInArrow(compare, "bucket long, gain long, times long")
+    def compare(batch: pa.RecordBatch) -> dict:
+        _, ratio, bucket = _estimates(batch, "kept", norm)
+        gain = np.rint(10 * np.log2(np.maximum(ratio, 2.0**-30))).astype(np.int64)
+        found, times = np.unique(np.stack([bucket, gain]), axis=1, return_counts=True)
+        return {"bucket": found[0], "gain": found[1], "times": times}
+
+    compared = per_slice(deleted.select("n_tokens", "kept", "kept_pairs"), "kept", "bucket long, gain long, times long", compare, COUNT_BYTES)
     summed = compared.groupBy("bucket", "gain").agg(F.sum("times").alias("times")).toArrow()
     bucket, gain, times = (summed[c].to_numpy() for c in ("bucket", "gain", "times"))
     ratio, seen = 2.0 ** (gain / 10), np.bincount(bucket, times, BUCKETS)
@@ -168,68 +235,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
     only an end. Repeated rows count as often as they occur. Other columns are
     ignored.
     """
-    deleted = F.pmod(F.xxhash64("text"), F.lit(10)) == 0  # copies go together
-    learned = docs.where("learn").select("text", deleted.alias("deleted"))
-    n = F.col("kept") + F.col("deleted")
-    words = saved(count_words(learned), "word-counts")
-    totals = words.agg(
-        F.sum(n).alias("tokens"), F.count("*").alias("types"), F.sum("kept").alias("kept"), F.count_if(F.col("kept") > 0).alias("kept_types")
-    ).first()
-    tokens = totals["tokens"] or 0
-    norm = tokens + SMOOTHING * (totals["types"] + 1)
-    frequent = words.where(n * FREQUENT >= tokens).toArrow().sort_by("key")
-    keys, kept, left_out = (frequent[c].to_numpy() for c in ("key", "kept", "deleted"))
-
-    pairs = saved(count_pairs(learned, keys), "pair-counts")
-    both_frequent = F.col("key") % (len(keys) + 1) != len(keys)
-    common = pairs.where(both_frequent & (n * FREQUENT >= tokens)).toArrow().sort_by("key")
-    pair, pair_kept, pair_left_out = (common[c].to_numpy() for c in ("key", "kept", "deleted"))
-    kept_norm = (totals["kept"] or 0) + SMOOTHING * (totals["kept_types"] + 1)
-    weights = learn_weights(pairs, estimates(kept, kept_norm, pair, pair_kept))
-    model = estimates(kept + left_out, norm, pair, pair_kept + pair_left_out)
-    shared = docs.sparkSession.sparkContext.broadcast((keys, model, weights))
+    left_out = F.pmod(F.xxhash64("text"), F.lit(10)) == 0  # copies go together
+    role = F.when(F.col("learn"), F.when(left_out, DELETED).otherwise(KEPT)).otherwise(UNSEEN)
+    slices = saved(text_slices(docs.select("doc_id", "text", role.alias("role"))), "text-slices", **LARGE_ROWS)
+    size = slices.agg(F.sum("size")).first()[0] or 0
+    bits = max(PART_BITS, int(np.ceil(np.log2(max(size / PART_TOKENS, 1)))))
+    texts = saved(counts_by_text(slices, total_counts(count_in_slices(slices, bits))), "text-counts", compression="zstd")
+
+    counted, kept = (F.sum(F.when(chosen, F.col("n_tokens"))) for chosen in (F.col("role") != UNSEEN, F.col("role") == KEPT))
+    tokens, types, kept_tokens, kept_types = (n or 0 for n in texts.agg(counted, F.sum("types"), kept, F.sum("kept_types")).first())
+    norm = tokens + SMOOTHING * (types + 1)
+    weights = learn_weights(texts.where(F.col("role") == DELETED), kept_tokens + SMOOTHING * (kept_types + 1))
 
     def score(batch: pa.RecordBatch) -> dict:
-        known, model, weights = shared.value
-        words = split_words(batch["text"])
-        tokens, row = _tokens(words)
-        unique, inverse = np.unique(tokens.view(np.int64), return_inverse=True)
-        after = _look_up(known, np.arange(len(known)), unique, len(known))[inverse]
-        before = _before(words, after)
-        follows, rest = model.parts(before, after)
-        weight = weights[model.bucket[before]]
-        # Relative to the word's share, which rare words look up later.
-        gain = np.log10(weight * (follows / model.share[after] + rest) + 1 - weight)
-        common = after < len(known)
-        plain = np.where(common, np.log10(model.share)[after], 0)
-        rows = len(batch)
-        rare = np.flatnonzero(~common)
-        looked_up, times = np.unique(row[rare] * len(unique) + inverse[rare], return_counts=True)
-        owner, word = np.divmod(looked_up, max(len(unique), 1))
-        offsets = pa.array(np.searchsorted(owner, np.arange(rows + 1)), pa.int32())
-        return {
-            "n_tokens": words.counts() + 1,
-            "n_frequent": np.bincount(row, common, rows).astype(np.int64),
-            "plain": np.bincount(row, plain, rows),
-            "gain": np.bincount(row, gain, rows),
-            "key": pa.ListArray.from_arrays(offsets, pa.array(unique[word], pa.int64())),
-            "times": pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32())),
-        }
-
-    schema = "n_tokens long, n_frequent long, plain double, gain double, key array<long>, times array<int>"
-    texts = map_slices(docs.select("doc_id", "text"), "text", schema, score, keep=["doc_id"])
-    texts = saved(texts.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rare = texts.select("row", F.inline(F.arrays_zip("key", "times"))).join(words.select("key", n.alias("n")), "key", "left")
-    rest = rare.groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("known"),
-        F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / norm)).alias("more"),
-    )
-    base = F.col("plain") + F.coalesce("more", F.lit(0))
-    return texts.drop("key", "times").join(rest, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        share, ratio, bucket = _estimates(batch, "times", norm)
+        row = np.repeat(np.arange(len(batch)), batch["n_tokens"].to_numpy())
+        weight = weights[bucket]
+        base = np.bincount(row, np.log10(share), len(batch))
+        known = np.bincount(row, share * norm > 0.5, len(batch)).astype(np.int64)
+        return {"n_known": known, "base_score": base, "score": base + np.bincount(row, np.log10(weight * ratio + 1 - weight), len(batch))}
+
+    scored = map_slices(
+        texts.select("doc_id", "n_tokens", "times", "times_pairs"), "times", "n_known long, base_score double, score double", score, ["doc_id", "n_tokens"], COUNT_BYTES
     )
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -1,11 +1,12 @@
 """Classifiers and page text, by accuracy on rows they haven't seen."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
 from lendscope.llm import quality, toxicity
-from lendscope.llm.language_model import estimates, score_texts
+from lendscope.llm.language_model import count_in_slices, counts_by_text, estimates, score_texts, text_slices, total_counts
 from lendscope.llm.main_text import extract_main_text
 from lendscope.llm.url_filter import judge_urls
 
@@ -86,10 +87,42 @@ def test_word_order_makes_unseen_texts_likelier(spark, odd_texts):
 
 
 def test_pair_estimates_add_up_to_one():
-    words, rare_words = np.array([6, 3, 1]), 2
-    norm = words.sum() + 0.1 * 4 + rare_words * 0.1
-    model = estimates(words, norm, np.array([0, 1, 6]), np.array([2, 3, 2]))
-    shares = np.append(model.share[:3], 1 - model.share[:3].sum())
+    texts = [[0, 1, 0, 2, 3], [1, 0, 3], [3]]  # 3 is the end
+    times, pairs = np.zeros(4, int), np.zeros((4, 4), int)
+    for text in texts:
+        for before, after in zip([3, *text], text):
+            times[after] += 1
+            pairs[before, after] += 1
+    norm = times.sum() + 0.1 * 5
     for before in range(4):
-        follows, rest = model.parts(np.full(4, before), np.arange(4))
-        assert abs((follows + rest * shares).sum() - 1) < 1e-9
+        share, ratio, _ = estimates(times, np.full(4, times[before]), pairs[before], norm)
+        assert abs((share * ratio).sum() - 1) < 1e-9
+        assert abs(share.sum() + 0.1 / norm - 1) < 1e-9
+
+
+def test_rare_pairs_count_however_large_the_corpus(spark):
+    # Made-up texts: each pair "x1 y1", "x2 y2" and so on occurs three times among 13 million words.
+    filler = spark.range(1300).selectExpr("id AS doc_id", "repeat('a b c d ', 2500) AS text", "true AS learn")
+    pairs = [(j, " ".join(f"x{i} y{i}" for i in range(j % 200, 1000, 200)) + f" u{j}", True) for j in range(600)]
+    asked = [(-1, "x1 y1 x2 y2 x3 y3", False), (-2, "x1 y2 x2 y3 x3 y1", False)]
+    texts = filler.union(spark.createDataFrame(pairs + asked, filler.schema))
+    scores = {r.doc_id: r for r in score_texts(texts).where("doc_id < 0").collect()}
+    assert abs(scores[-1].base_score - scores[-2].base_score) < 1e-6
+    assert scores[-1].score > scores[-2].score + 3
+
+
+def test_pair_counts_are_those_of_a_plain_count(spark, odd_texts):
+    docs = odd_texts.selectExpr("doc_id", "text", "CASE doc_id % 3 WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS role").repartition(4).localCheckpoint()
+    slices = text_slices(docs).localCheckpoint()
+    assert slices.count() > 1
+    found = counts_by_text(slices, total_counts(count_in_slices(slices, 3))).collect()
+    lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    tokens = lambda text: [None, *(text or "").translate(lower).split(), None]
+    rows = docs.collect()
+    for name, roles in (("times", (1, 2)), ("kept", (1,))):
+        counted = [tokens(r.text) for r in rows if r.role in roles]
+        words, pairs = Counter(w for t in counted for w in t[1:]), Counter(p for t in counted for p in zip(t, t[1:]))
+        want = Counter((r.doc_id, *(words[w] for w in t[1:]), *(pairs[p] for p in zip(t, t[1:]))) for r in rows for t in [tokens(r.text)] if name == "times" or r.role == 2)
+        unpack = lambda data, n: np.frombuffer(data.ljust(8 * n, b"\0"), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel().tolist()
+        assert Counter((r.doc_id, *unpack(r[name], r.n_tokens), *unpack(r[f"{name}_pairs"], r.n_tokens)) for r in found if name == "times" or r.role == 2) == want
+        assert sum(r["types" if name == "times" else "kept_types"] for r in found) == len(words)
