@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.batches import map_slices, per_slice, saved
+from lendscope.llm.packed import dense, packed, read_dense, split_dense, unpacked
 from lendscope.llm.words import hash_spans, mix, split_words
 
 SMOOTHING = 0.1
@@ -43,36 +44,10 @@ PART_BITS, PART_TOKENS = 10, 1 << 20
 LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """The lowest byte of all values, then the next of all, and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind).ravel()
-
-
 def _narrow(values: np.ndarray) -> bytes:
     """Packed without the upper bytes that are zero in all values."""
     width = (int(values.max()).bit_length() + 7) // 8
-    return _packed(values)[: width * len(values)]
-
-
-def _dense(values: np.ndarray) -> bytes:
-    """Packed and compressed, after the size that this had; nothing for no values."""
-    packed = _packed(values)
-    return len(packed).to_bytes(8, "little") + pa.compress(packed, "zstd", asbytes=True) if packed else b""
-
-
-def _read(dense: bytes, kind: type) -> np.ndarray:
-    return _unpacked(pa.decompress(dense[8:], int.from_bytes(dense[:8], "little"), "zstd", asbytes=True), kind)
-
-
-def _split(values: np.ndarray, cuts: np.ndarray, form: Callable[[np.ndarray], bytes]) -> pa.Array:
-    """The pieces between ``cuts`` in the given form."""
-    at = [0, *cuts.tolist(), len(values)]
-    return pa.array([form(values[low:high]) for low, high in zip(at, at[1:])], pa.binary())
+    return packed(values)[: width * len(values)]
 
 
 def text_slices(docs: DataFrame) -> DataFrame:
@@ -89,9 +64,9 @@ def text_slices(docs: DataFrame) -> DataFrame:
             "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch["doc_id"]),
             "roles": [batch["role"].to_numpy().astype(np.uint8).tobytes()],
             "size": [len(tokens)],
-            "lengths": [_dense(words.counts() + 1)],
-            "words": [_dense(hashes)],
-            "tokens": [_dense(tokens.astype(np.uint32))],
+            "lengths": [dense(words.counts() + 1)],
+            "words": [dense(hashes)],
+            "tokens": [dense(tokens.astype(np.uint32))],
         }
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -117,13 +92,13 @@ def count_in_slices(slices: DataFrame, bits: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, roles, lengths, words, tokens in zip(*batch.columns):
-                keys, word, pair = _keys(_read(words.as_py(), np.uint64), _read(tokens.as_py(), np.uint32))
-                role = np.repeat(np.frombuffer(roles.as_py(), np.uint8), _read(lengths.as_py(), np.int64))
+                keys, word, pair = _keys(read_dense(words.as_py(), np.uint64), read_dense(tokens.as_py(), np.uint32))
+                role = np.repeat(np.frombuffer(roles.as_py(), np.uint8), read_dense(lengths.as_py(), np.int64))
                 at = np.searchsorted(keys, cuts)
-                columns = [pa.array([number.as_py()] * (1 << bits), pa.int64()), pa.array(np.arange(1 << bits)), _split(keys, at, _dense)]
+                columns = [pa.array([number.as_py()] * (1 << bits), pa.int64()), pa.array(np.arange(1 << bits)), split_dense(keys, at, dense)]
                 for chosen in (role != UNSEEN, role == DELETED):
                     times = np.bincount(word[chosen], minlength=len(keys)) + np.bincount(pair[chosen], minlength=len(keys))
-                    columns.append(_split(times, at, _dense))
+                    columns.append(split_dense(times, at, dense))
                 yield pa.RecordBatch.from_arrays(columns, names=["slice", "part", "keys", "times", "deleted"])
 
     counted = slices.select("slice", "roles", "lengths", "words", "tokens")
@@ -138,13 +113,13 @@ def total_counts(counted: DataFrame) -> DataFrame:
     """
 
     def add(part: pa.Table) -> pa.Table:
-        read = lambda name, kind: [_read(data, kind) for data in part[name].to_pylist()]
+        read = lambda name, kind: [read_dense(data, kind) for data in part[name].to_pylist()]
         keys = read("keys", np.uint64)
         cuts = np.cumsum([len(k) for k in keys])[:-1]
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         times, deleted = (np.bincount(at, np.concatenate(read(c, np.int64)), len(distinct)).astype(np.int64) for c in ("times", "deleted"))
         once = lambda chosen: pa.array([int((chosen & (distinct & WORD > 0)).sum()), *[0] * (len(keys) - 1)], pa.int64())
-        columns = [part["slice"], part["part"], _split(times[at], cuts, _dense), _split(deleted[at], cuts, _dense), once(times > 0), once(times > deleted)]
+        columns = [part["slice"], part["part"], split_dense(times[at], cuts, dense), split_dense(deleted[at], cuts, dense), once(times > 0), once(times > deleted)]
         return pa.table(columns, names=["slice", "part", "times", "deleted", "types", "kept_types"])
 
     return counted.groupBy("part").applyInArrow(add, "slice long, part long, times binary, deleted binary, types long, kept_types long")
@@ -159,18 +134,18 @@ def counts_by_text(slices: DataFrame, totals: DataFrame) -> DataFrame:
 
     def meet(texts: pa.Table, answers: pa.Table) -> pa.Table:
         roles, lengths, words, tokens = (texts[c][0].as_py() for c in ("roles", "lengths", "words", "tokens"))
-        roles, lengths = np.frombuffer(roles, np.uint8), _read(lengths, np.int64)
-        _, word, pair = _keys(_read(words, np.uint64), _read(tokens, np.uint32))
+        roles, lengths = np.frombuffer(roles, np.uint8), read_dense(lengths, np.int64)
+        _, word, pair = _keys(read_dense(words, np.uint64), read_dense(tokens, np.uint32))
         cuts, answers = np.cumsum(lengths)[:-1], answers.sort_by("part")
         columns = {"doc_id": texts["doc_ids"].combine_chunks().flatten(), "role": pa.array(roles, pa.int32()), "n_tokens": lengths}
-        times, deleted = (np.concatenate([_read(data, np.int64) for data in answers[c].to_pylist()]) for c in ("times", "deleted"))
+        times, deleted = (np.concatenate([read_dense(data, np.int64) for data in answers[c].to_pylist()]) for c in ("times", "deleted"))
         left_out = np.repeat(roles == DELETED, lengths)
         for column, places in (("times", word), ("times_pairs", pair)):
-            columns[column] = _split(times[places], cuts, _narrow)
+            columns[column] = split_dense(times[places], cuts, _narrow)
         times -= deleted
         for column, places in (("kept", word), ("kept_pairs", pair)):
             counts = np.where(left_out, times[places], 0)
-            columns[column] = _split(counts, cuts, _narrow)
+            columns[column] = split_dense(counts, cuts, _narrow)
         for name in ("types", "kept_types"):
             columns[name] = pa.array([sum(answers[name].to_pylist()), *[0] * (len(roles) - 1)], pa.int64())
         return pa.table(columns)
@@ -193,7 +168,7 @@ def estimates(times: np.ndarray, before: np.ndarray, pairs: np.ndarray, norm: fl
 
 def _estimates(batch: pa.RecordBatch, name: str, norm: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sizes = (8 * batch["n_tokens"].to_numpy()).tolist()
-    read = lambda column: np.concatenate([_unpacked(t.ljust(n, b"\0"), np.int64) for t, n in zip(batch[column].to_pylist(), sizes)])
+    read = lambda column: np.concatenate([unpacked(t.ljust(n, b"\0"), np.int64) for t, n in zip(batch[column].to_pylist(), sizes)])
     times, pairs = read(name), read(f"{name}_pairs")
     return estimates(times, np.roll(times, 1), pairs, norm)
 

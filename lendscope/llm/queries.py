@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from lendscope.llm import (
     decontamination,
+    filter_audit,
     language_model,
     main_text,
     near_duplicates,
     packing,
     quality,
+    repeated_passages,
     repetition,
     secret_scan,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from lendscope.llm.batches import saved
 from lendscope.llm.labels import held_out, training_sample
@@ -123,3 +126,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     out = held_out(LANGUAGE_MODEL_FOLDS)
     scored = language_model.score_texts(_texts(spark, folder).withColumn("learn", ~out))
     return scored.withColumn("held_out", out)
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language in every order that they could run in."""
+    docs = _table(spark, folder, "documents").select("doc_id", F.col("lang").alias("part"), "text")
+    return filter_audit.audit_orders(docs, _table(spark, folder, "labels"))
+
+
+def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of 20 words that occurred earlier, and a digest of the others."""
+    kept = repeated_passages.remove_repeated_passages(_texts(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """An 8-byte code for each embedding, with what it gets wrong for the vector and for all of the same label."""
+    made = vector_codes.compress(_table(spark, folder, "embeddings"))
+    by_label = made.codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return made.codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(made.digest()).alias("codebooks_sha256")
+    )

@@ -88,3 +88,17 @@ def row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of ``values[first[r]:first[r + 1]]`` for each row r."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
     return total[first[1:]] - total[first[:-1]]
+
+
+def joined(words: Words, kept: np.ndarray) -> pa.Array:
+    """Each text's kept words with one space between them."""
+    row = words.row()[kept]
+    start, end = words.start[kept], words.end[kept]
+    last = np.append(row[1:] != row[:-1], True) if len(row) else kept[:0]
+    length = end - start + ~last  # a space after all but the last
+    stop = np.cumsum(length)
+    from_byte = np.repeat(start - stop + length, length) + np.arange(length.sum())
+    data = np.append(words.data, np.uint8(0x20))[from_byte]
+    data[stop[~last] - 1] = 0x20
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(row, length, len(words.first) - 1))]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(words.first) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
