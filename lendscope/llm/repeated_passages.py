@@ -30,9 +30,12 @@ from lendscope.llm.words import Words, joined, mix, row_sums, split_words
 SLICE_TEXT = 8 << 20
 # The hash range has 2^10 parts, or more so that none gets much over 8 MB of text.
 PART_BITS, PART_TEXT = 10, 8 << 20
-# Odd factors of the two hashes: one is the key, the other chooses the part. Windows
-# are taken for equal if both agree, which is 74 bits at least, and more with more parts.
+# Odd factors of the two hashes: one is the key, the other chooses the part. Windows are
+# taken for equal if both agree. The key's last byte isn't used, as it would make up a
+# tenth of what is moved: that leaves 66 bits, and more where there are more parts, so
+# about one window in 10^11 is taken for another at any size.
 KEY, PART = 0x9E6C63D0876A9A6B, 0xD1342543DE82EF95
+USED = ~np.uint64(0xFF)
 
 
 def window_hashes(words: np.ndarray, size: int, factor: int) -> np.ndarray:
@@ -43,11 +46,11 @@ def window_hashes(words: np.ndarray, size: int, factor: int) -> np.ndarray:
     return mix((sums[size:] - sums[:count]) * powers(pow(factor, -1, 1 << 64))[:count], np.uint64(size))
 
 
-def _windows(words: Words, size: int) -> np.ndarray:
-    """Where the windows that lie within one text start."""
-    starts = np.arange(max(len(words.hash) - size + 1, 0))
+def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows that lie within one text start, and the row of that text."""
     row = words.row()
-    return starts[row[starts] == row[starts + size - 1]]
+    at = np.flatnonzero(row[: max(len(row) - size + 1, 0)] == row[size - 1 :])
+    return at, row[at]
 
 
 def first_places(docs: DataFrame, size: int, bits: int) -> DataFrame:
@@ -63,12 +66,11 @@ def first_places(docs: DataFrame, size: int, bits: int) -> DataFrame:
                 number += 1
                 part = part.take(pc.sort_indices(part["doc_id"]))
                 words = split_words(part["text"], lower=False)
-                at = _windows(words, size)
+                at, row = _windows(words, size)
                 if not len(at):
                     continue
-                row = words.row()[at]
                 doc, start = part["doc_id"].to_numpy()[row], (at - words.first[row]).astype(np.int32)
-                keys, first, which = np.unique(window_hashes(words.hash, size, KEY)[at], return_index=True, return_inverse=True)
+                keys, first, which = np.unique(window_hashes(words.hash, size, KEY)[at] & USED, return_index=True, return_inverse=True)
                 later = (doc != doc[first][which]) | (start != start[first][which])
                 place = (window_hashes(words.hash, size, PART)[at[first]] >> np.uint64(64 - bits)).astype(np.int64)
                 order = np.argsort(place, kind="stable")
