@@ -15,6 +15,8 @@ from lendscope.session import fresh_folder
 
 # Text per slice. A single longer text makes a slice of its own.
 SLICE_BYTES = 4 << 20
+# How to store slices that are rows of some megabytes, so that few of them are held at once.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -15,11 +15,12 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.batches import map_slices, per_slice, saved
-from lendscope.llm.packed import dense, read_dense
+from lendscope.llm.batches import LARGE_ROWS, map_slices, per_slice, saved
+from lendscope.llm.packed import dense, read_dense, split_dense
 from lendscope.llm.words import row_sums, split_words, text_bytes
 
 FILTERS = "ABCDE"
@@ -28,22 +29,31 @@ LEAST_DISTINCT = 80  # percent of the words
 MOST_CAPITALS = 10  # percent of the characters
 SYMBOLS = np.isin(np.arange(256), list(b"#$%&*|"))
 CAPITALS = np.isin(np.arange(256), np.arange(0x41, 0x5B))
-SHARD_TEXT = 8 << 20
+SHARD_TEXT = 4 << 20
+# The dictionary has 2^8 parts, or more so that none gets the words of much over 256 MB of text.
+PART_BITS, PART_TEXT = 8, 256 << 20
 
 
-def _shards(docs: DataFrame) -> DataFrame:
-    """A row for each slice of texts, whose columns refer to the slice's own ``words``."""
+def _shards(docs: DataFrame, bits: int) -> DataFrame:
+    """A row for each slice of texts, whose columns refer to the slice's own words.
+
+    These are in the order of their hashes. ``words`` has one text of them for each
+    part of the dictionary, with a space between two.
+    """
+    cuts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def read(batch: pa.RecordBatch) -> dict:
         data, offsets = text_bytes(batch["text"])
         words = split_words(batch["text"], lower=False)
-        _, first, column = np.unique(words.hash, return_index=True, return_inverse=True)
+        hashes, first, column = np.unique(words.hash, return_index=True, return_inverse=True)
         cells, times = np.unique(words.row() * max(len(first), 1) + column, return_counts=True)
         row, column = np.divmod(cells, max(len(first), 1))
         length = row_sums((data & 0xC0) != 0x80, offsets)
         failed = np.where(100 * row_sums(CAPITALS[data], offsets) > MOST_CAPITALS * length, 4, 0)
         failed += np.where(row_sums(SYMBOLS[data], offsets) > 0, 8, 0)
         texts = (data[low:high].tobytes() for low, high in zip(offsets, offsets[1:]))
+        spelled = [data[low:high].tobytes() for low, high in zip(words.start[first], words.end[first])]
+        at = [0, *np.searchsorted(hashes, cuts), len(hashes)]
         whole = pa.array([0, len(batch)], pa.int32())
         as_list = lambda values: pa.ListArray.from_arrays(whole, values)
         return {
@@ -54,13 +64,25 @@ def _shards(docs: DataFrame) -> DataFrame:
             "entries": [dense(np.bincount(row, minlength=len(batch)))],
             "columns": [dense(column.astype(np.uint32))],
             "times": [dense(times.astype(np.uint32))],
-            "words": [[data[low:high].tobytes().decode() for low, high in zip(words.start[first], words.end[first])]],
+            "words": [[b" ".join(spelled[low:high]) for low, high in zip(at, at[1:])]],
         }
 
-    schema = "doc_ids array<long>, parts array<string>, contents array<binary>, failed array<int>, entries binary, columns binary, times binary, words array<string>"
+    schema = "doc_ids array<long>, parts array<string>, contents array<binary>, failed array<int>, entries binary, columns binary, times binary, words array<binary>"
     return per_slice(docs, "text", schema, read, SHARD_TEXT).withColumn("shard", F.monotonically_increasing_id())
 
 
+def word_codes(words: DataFrame, bits: int) -> DataFrame:
+    """``shard, part, codes`` for the ``words`` of each shard in each part of the dictionary: a number for each, the same in all shards."""
+
+    def number(part: pa.Table) -> pa.Table:
+        words = pc.split_pattern(part["words"].combine_chunks().cast(pa.large_string()), " ")
+        codes = words.flatten().dictionary_encode().indices.to_numpy().astype(np.int64) << bits
+        cuts = np.cumsum(pc.list_value_length(words).to_numpy())[:-1]
+        return pa.table([part["shard"], part["part"], split_dense(codes + part["part"][0].as_py(), cuts)], names=["shard", "part", "codes"])
+
+    return words.groupBy("part").applyInArrow(number, "shard long, part int, codes binary")
+
+
 def document_term_matrix(docs: DataFrame) -> DataFrame:
     """Shards of the matrix for ``docs`` (doc_id, part, text), with word codes that hold for all of them.
 
@@ -69,15 +91,17 @@ def document_term_matrix(docs: DataFrame) -> DataFrame:
     ``contents`` (a digest of the text) and ``failed`` (the flags of filters C and D)
     have one element for each row.
     """
-    shards = saved(_shards(docs), "term-shards", compression="zstd")
-    used = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    codes = saved(used.select("word").distinct().select("word", F.monotonically_increasing_id().alias("code")), "dictionary", compression="zstd")
-    by_shard = used.join(codes, "word").groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("place", "code"))).alias("codes"))
-    coded = shards.drop("words").join(by_shard, "shard", "left").withColumn("codes", F.coalesce("codes.code", F.array().cast("array<long>")))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(PART_BITS, (total // PART_TEXT).bit_length())
+    shards = saved(_shards(docs, bits), "term-shards", compression="zstd", **LARGE_ROWS)
+    codes = word_codes(shards.select("shard", F.posexplode("words").alias("part", "words")).where("length(words) > 0"), bits)
+    by_shard = codes.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("part", "codes"))).alias("codes"))
+    coded = shards.drop("words").join(by_shard, "shard", "left").withColumn("codes", F.coalesce("codes.codes", F.array().cast("array<binary>")))
 
     def encode(batch: pa.RecordBatch) -> dict:
-        columns = zip(batch["columns"].to_pylist(), batch["codes"])
-        return {"columns": [dense(codes.values.to_numpy()[read_dense(places, np.uint32)]) for places, codes in columns]}
+        columns = zip(batch["columns"].to_pylist(), batch["codes"].to_pylist())
+        read = lambda codes: np.concatenate([np.zeros(0, np.int64), *(read_dense(c, np.int64) for c in codes)])
+        return {"columns": [dense(read(codes)[read_dense(places, np.uint32)]) for places, codes in columns]}
 
     kept = ["shard", "doc_ids", "parts", "contents", "failed", "entries", "times"]
     return map_slices(coded, "columns", "columns binary", encode, kept)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.batches import map_slices, per_slice, saved
+from lendscope.llm.batches import LARGE_ROWS, map_slices, per_slice, saved
 from lendscope.llm.packed import dense, packed, read_dense, split_dense, unpacked
 from lendscope.llm.words import hash_spans, mix, split_words
 
@@ -40,8 +40,6 @@ COUNTED_BYTES = 8 << 20
 COUNT_BYTES = 1 << 20
 # The key range has 2^10 parts, or more so that none gets much over 2^20 tokens.
 PART_BITS, PART_TOKENS = 10, 1 << 20
-# Slices are rows of some megabytes, so few of them may be held at once.
-LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
 
 def _narrow(values: np.ndarray) -> bytes:
