@@ -16,8 +16,11 @@ from lendscope.plans import (
     approx,
     budget,
     calendar,
+    deliveries,
     funding,
+    history,
     ingest,
+    labels,
     lenders,
     matching,
     model,
@@ -32,9 +35,12 @@ from lendscope.sources import exports
 from lendscope.sources.tables import (
     EXPORT_LINES_TABLE,
     LOANS_TABLE,
+    read_export_lines,
     read_loan_table,
+    read_manifest,
     read_partner_table,
     read_poverty_table,
+    read_snapshots,
     table_path,
 )
 from lendscope.sources.versioned import read_latest
@@ -245,6 +251,10 @@ def lender_concentration_by_country(spark: SparkSession, base: str) -> DataFrame
     return lenders.lender_concentration_by_country(_partners(spark, base))
 
 
+def partner_poverty_reach(spark: SparkSession, base: str) -> DataFrame:
+    return lenders.partner_poverty_reach(_partners(spark, base), _mpi(spark, base))
+
+
 # --- data quality ------------------------------------------------------------
 
 def loan_null_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -263,6 +273,36 @@ def loan_current_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return quality.loan_current_snapshot(_loans(spark, base))
 
 
+def label_cleanup_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the three tables with one spelling per name into the shared work area; read the list of spellings."""
+    tables = {"loan_requests": _loans(spark, base), "partner_themes": _partners(spark, base), "poverty_regions": _mpi(spark, base)}
+    target = fresh_folder(spark, "clean-labels")
+    labels.label_cleanup_job(tables, target)
+    return spark.read.parquet(f"{target}/spellings.parquet")
+
+
+# --- loans over time ---------------------------------------------------------
+
+def funding_backlog_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return history.funding_backlog_by_day(_loans(spark, base), read_snapshots(spark, base))
+
+
+def loan_snapshot_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.loan_snapshot_history(read_snapshots(spark, base), ingest.newest_export_rows(read_export_lines(spark, base)))
+
+
+def time_to_full_funding(spark: SparkSession, base: str) -> DataFrame:
+    return history.time_to_full_funding(_loans(spark, base), read_snapshots(spark, base))
+
+
+def sector_funding_speed(spark: SparkSession, base: str) -> DataFrame:
+    return calendar.sector_funding_speed(_loans(spark, base))
+
+
+def unusual_posting_days(spark: SparkSession, base: str) -> DataFrame:
+    return calendar.unusual_posting_days(_loans(spark, base))
+
+
 # --- estimates ---------------------------------------------------------------
 
 def approx_distinct_borrowers_by_country(spark: SparkSession, base: str) -> DataFrame:
@@ -311,6 +351,10 @@ def export_file_validation(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/report")
 
 
+def export_delivery_audit(spark: SparkSession, base: str) -> DataFrame:
+    return deliveries.export_delivery_audit(read_export_lines(spark, base), read_manifest(spark, base))
+
+
 def funding_gap_job(spark: SparkSession, base: str) -> DataFrame:
     """Run the batch job into a new folder of the shared work area and read its output."""
     target = fresh_folder(spark, "funding-gap")

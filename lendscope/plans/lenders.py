@@ -35,6 +35,28 @@ def lender_lending_totals(partners: DataFrame) -> DataFrame:
     )
 
 
+def partner_poverty_reach(partners: DataFrame, mpi: DataFrame) -> DataFrame:
+    """Per partner, the mean poverty of the regions that it lends in, weighted by its loans there.
+
+    A region's poverty is the highest index known for it. Loans in regions without
+    one count in ``total_loans`` only. Rows are summed up by partner and region
+    first, so what meets the poverty table is no larger than the number of regions
+    that each partner serves.
+    """
+    poverty = mpi.where("MPI is not null and not isnan(MPI)").dropna(subset=["country", "region"]).groupBy("country", "region").agg(F.max("MPI").alias("MPI"))
+    served = partners.where("partner_id is not null").groupBy("partner_id", "country", "region").agg(
+        F.min(clean_lender_name()).alias("lender_name"), F.sum(F.col("number_of_loans").cast("long")).alias("loans")
+    )
+    loans = F.col("loans")
+    rated = F.coalesce(F.sum(F.when(F.col("MPI").isNotNull(), loans)), F.lit(0))
+    return served.join(poverty, ["country", "region"], "left").groupBy("partner_id").agg(
+        F.min("lender_name").alias("lender_name"),
+        F.coalesce(F.sum("loans"), F.lit(0)).alias("total_loans"),
+        rated.alias("rated_loans"),
+        F.when(rated != 0, F.sum(F.col("MPI") * loans) / F.nullif(rated, F.lit(0))).alias("mean_mpi"),
+    )
+
+
 def top_lender_by_amount_per_country(partners: DataFrame) -> DataFrame:
     """For every country, the partner that lent the most money there (summed over its rows)."""
     per_partner = (
@@ -147,3 +169,13 @@ SELECT t.country, partners, total_loans, b.partner_id AS top_partner_id,
        CASE WHEN total_loans > 0 THEN squares / (total_loans::DOUBLE * total_loans::DOUBLE) END AS hhi
 FROM t JOIN b ON t.country = b.country
 """
+
+PARTNER_POVERTY_REACH_SQL = """
+WITH m AS (
+  SELECT country, region, max(MPI) AS mpi FROM poverty_regions
+  WHERE MPI IS NOT NULL AND NOT isnan(MPI) AND region IS NOT NULL GROUP BY ALL)
+SELECT partner_id, min(rtrim(lender_name, ' ')) AS lender_name, coalesce(sum(number_of_loans), 0)::BIGINT AS total_loans,
+       coalesce(sum(number_of_loans) FILTER (mpi IS NOT NULL), 0)::BIGINT AS rated_loans,
+       CASE WHEN rated_loans <> 0 THEN sum(mpi * number_of_loans) / rated_loans END AS mean_mpi
+FROM partner_themes LEFT JOIN m USING (country, region) GROUP BY partner_id
+"""

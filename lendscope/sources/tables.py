@@ -14,6 +14,8 @@ LOANS_TABLE = "loan_requests"
 PARTNERS_TABLE = "partner_themes"
 POVERTY_TABLE = "poverty_regions"
 EXPORT_LINES_TABLE = "export_lines"
+SNAPSHOTS_TABLE = "loan_snapshots"
+MANIFEST_TABLE = "export_manifest"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -39,3 +41,13 @@ def read_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, EXPORT_LINES_TABLE)).select(
         "file_name", "arrived_at", "line_no", "line"
     )
+
+
+def read_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The states loaded into the loan table: loan_id, snapshot_at, funded_amount."""
+    return spark.read.parquet(table_path(base_dir, SNAPSHOTS_TABLE)).select("loan_id", "snapshot_at", "funded_amount")
+
+
+def read_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sender's list of export files: file_name, line_count."""
+    return spark.read.parquet(table_path(base_dir, MANIFEST_TABLE)).select("file_name", "line_count")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("loan_requests", "partner_themes", "poverty_regions", "export_lines")
+TABLES = ("loan_requests", "partner_themes", "poverty_regions", "export_lines", "loan_snapshots", "export_manifest")
 
 
 def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:

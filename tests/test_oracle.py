@@ -3,7 +3,7 @@
 import pytest
 
 from lendscope import entrypoints as E
-from lendscope.plans import budget, calendar, funding, lenders, matching, poverty, quality, rankings
+from lendscope.plans import budget, calendar, deliveries, funding, history, labels, lenders, matching, poverty, quality, rankings
 
 from oracle import assert_same_rows
 
@@ -86,6 +86,13 @@ CASES = {
     ),
     "loan_null_profile": (E.loan_null_profile, quality.LOAN_NULL_PROFILE_SQL),
     "distinct_loan_rows": (E.distinct_loan_rows, quality.DISTINCT_LOAN_ROWS_SQL),
+    "funding_backlog_by_day": (E.funding_backlog_by_day, history.FUNDING_BACKLOG_BY_DAY_SQL),
+    "time_to_full_funding": (E.time_to_full_funding, history.TIME_TO_FULL_FUNDING_SQL),
+    "sector_funding_speed": (E.sector_funding_speed, calendar.SECTOR_FUNDING_SPEED_SQL),
+    "unusual_posting_days": (E.unusual_posting_days, calendar.UNUSUAL_POSTING_DAYS_SQL),
+    "export_delivery_audit": (E.export_delivery_audit, deliveries.EXPORT_DELIVERY_AUDIT_SQL),
+    "label_cleanup_job": (E.label_cleanup_job, labels.PREFERRED_SPELLINGS_SQL),
+    "partner_poverty_reach": (E.partner_poverty_reach, lenders.PARTNER_POVERTY_REACH_SQL),
     "repeated_loan_ids": (E.repeated_loan_ids, quality.REPEATED_LOAN_IDS_SQL),
 }
 
