@@ -60,11 +60,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "upsert":
         print(ingest.loan_snapshot_upsert_job(spark, args.table, args.exports, args.initial))
     elif args.job == "stream-ingest":
-        queries = streaming.start_loan_ingest(
+        streaming.start_loan_ingest(
             spark, args.landing, args.table, args.quarantine, args.checkpoint, available_now=args.once,
-        )
-        for query in queries:
-            query.awaitTermination()
+        ).awaitTermination()
     else:
         start = streaming.start_country_totals if args.job == "stream-totals" else streaming.start_daily_sector_arrivals
         start(spark, args.table, args.target, args.checkpoint, available_now=args.once).awaitTermination()

@@ -67,11 +67,11 @@ def of_kind(file_name: Column, kind: ExportKind) -> Column:
 
 
 def headers_of(lines: DataFrame) -> DataFrame:
-    """One row per file: its header fields (line 1) and arrival time."""
+    """One row per file: its header fields (line 1) and, in a stream, when it was read."""
     fields = csv_fields(F.col("line"))
     return lines.where(F.col("line_no") == 1).select(
         "file_name",
-        F.col("arrived_at").alias("_header_arrived_at"),
+        *([F.col("seen_at").alias("_header_seen_at")] if "seen_at" in lines.columns else []),
         F.when(fields.isNotNull(), F.transform(fields, unquote)).alias("_header"),
     )
 
@@ -93,7 +93,7 @@ def header_layout(headers: DataFrame, kind: ExportKind) -> DataFrame:
     )
     return headers.select(
         "file_name",
-        "_header_arrived_at",
+        *(["_header_seen_at"] if "_header_seen_at" in headers.columns else []),
         F.size(header).alias("_width"),
         rejected.alias("file_rejected"),
         F.when(rejected, reject_reason).alias("_reject_reason"),
@@ -101,22 +101,35 @@ def header_layout(headers: DataFrame, kind: ExportKind) -> DataFrame:
     )
 
 
+def _outcome() -> tuple[Column, Column]:
+    """Status and reason of a line whose fields, width, file's fate and numbers have been looked at."""
+    fields = F.col("_fields")
+    reason = (
+        F.when(F.col("file_rejected"), F.col("_reject_reason"))
+        .when(fields.isNull(), F.lit("unbalanced quotes"))
+        .when(F.size(fields) != F.col("_width"), F.format_string("expected %d fields, found %d", F.col("_width"), F.size(fields)))
+        .otherwise(F.col("_numeric_problem"))
+    )
+    status = F.when(F.col("_is_header"), HEADER).when(F.col("_is_blank"), BLANK).when(reason.isNotNull(), MALFORMED).otherwise(VALID)
+    return status, F.when(~F.col("_is_header") & ~F.col("_is_blank"), reason)
+
+
 # A streaming file's lines are spread over this many join partitions.
 STREAM_SALTS = 16
 
 
-def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, streaming: bool = False) -> DataFrame:
+def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, wait: str | None = None) -> DataFrame:
     """Classify and type every line of ``kind`` files, given each file's header.
 
     Returns the metadata columns of ``PARSED_META`` followed by the typed
     columns of ``kind.schema`` (meaningful on valid lines only). The work is
     staged so that each line is split once and each header read once.
 
-    With ``streaming=True`` both inputs are streams with a watermark on
-    ``arrived_at``: lines meet their header in a stream-stream join on file
-    name and arrival time (a file arrives whole, so both carry the same
-    time), which lets Spark drop a file's join state once the watermark
-    passes it. Streams get no adaptive skew handling, so the join is salted:
+    With ``wait``, such as ``1 hour``, both inputs are streams with a watermark on
+    ``seen_at``, the time at which the stream read a line. A line and its header
+    find each other if they were read within that time, however old the file is.
+    After it the line leaves the join's state; if no header came, it counts as one
+    of a rejected file. Streams get no adaptive skew handling, so the join is salted:
     each header row is copied ``STREAM_SALTS`` times and each line joins the
     copy chosen by its line number, spreading one large file over that many
     tasks.
@@ -131,18 +144,20 @@ def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, streaming
         (F.col("line_no") == 1).alias("_is_header"),
         is_blank(F.col("line")).alias("_is_blank"),
         csv_fields(F.col("line")).alias("_fields"),
+        *(["seen_at"] if wait else []),
     )
-    if streaming:
+    if wait:
         layout = layout.withColumnRenamed("file_name", "_header_file").withColumn(
             "_header_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))
         )
+        longest = F.expr(f"INTERVAL {wait}")
         salted = prepared.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(STREAM_SALTS)).cast("int"))
         matched = salted.join(
             layout,
             (F.col("file_name") == F.col("_header_file"))
-            & (F.col("arrived_at") == F.col("_header_arrived_at"))
-            & (F.col("_salt") == F.col("_header_salt")),
-            "inner",
+            & (F.col("_salt") == F.col("_header_salt"))
+            & F.col("_header_seen_at").between(F.col("seen_at") - longest, F.col("seen_at") + longest),
+            "left",
         )
     else:
         matched = prepared.join(layout, on="file_name", how="left")
@@ -180,23 +195,7 @@ def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, streaming
     numeric_problem = F.coalesce(*problems) if problems else F.lit(None).cast("string")
     checked = with_raw.withColumn("_numeric_problem", numeric_problem)
 
-    width_ok = F.size(fields) == F.col("_width")
-    status = (
-        F.when(F.col("_is_header"), F.lit(HEADER))
-        .when(F.col("_is_blank"), F.lit(BLANK))
-        .when(F.col("file_rejected"), F.lit(MALFORMED))
-        .when(fields.isNull(), F.lit(MALFORMED))
-        .when(~width_ok, F.lit(MALFORMED))
-        .when(F.col("_numeric_problem").isNotNull(), F.lit(MALFORMED))
-        .otherwise(F.lit(VALID))
-    )
-    reason = (
-        F.when(F.col("_is_header") | F.col("_is_blank"), F.lit(None).cast("string"))
-        .when(F.col("file_rejected"), F.col("_reject_reason"))
-        .when(fields.isNull(), F.lit("unbalanced quotes"))
-        .when(~width_ok, F.format_string("expected %d fields, found %d", F.col("_width"), F.size(fields)))
-        .otherwise(F.col("_numeric_problem"))
-    )
+    status, reason = _outcome()
     staged = checked.select(
         "file_name",
         F.lit(kind.folder).alias("kind"),
@@ -300,34 +299,17 @@ def parse_all_exports(lines: DataFrame) -> DataFrame:
         is_blank(F.col("line")).alias("_is_blank"),
         csv_fields(F.col("line")).alias("_fields"),
     )
-    joined = prepared.join(layout, on="file_name", how="left").select(
+    joined = prepared.join(layout.withColumnRenamed("_reject_reason", "_known_reason"), on="file_name", how="left").select(
         "*",
         F.coalesce(F.col("_file_rejected"), F.lit(True)).alias("file_rejected"),
-        F.coalesce(F.col("_reject_reason"), F.lit("rejected file: no header line")).alias("_reason_if_rejected"),
+        F.coalesce(F.col("_known_reason"), F.lit("rejected file: no header line")).alias("_reject_reason"),
     )
     problem = F.lit(None).cast("string")
     for kind in KINDS:
         kind_problem = _numeric_problem(kind, lambda name, k=kind: F.col(f"_pos_{k.folder}_{name}"))
         problem = F.when(F.col("kind") == kind.folder, kind_problem).otherwise(problem)
     checked = joined.withColumn("_numeric_problem", problem)
-    fields = F.col("_fields")
-    width_ok = F.size(fields) == F.col("_width")
-    status = (
-        F.when(F.col("_is_header"), F.lit(HEADER))
-        .when(F.col("_is_blank"), F.lit(BLANK))
-        .when(F.col("file_rejected"), F.lit(MALFORMED))
-        .when(fields.isNull(), F.lit(MALFORMED))
-        .when(~width_ok, F.lit(MALFORMED))
-        .when(F.col("_numeric_problem").isNotNull(), F.lit(MALFORMED))
-        .otherwise(F.lit(VALID))
-    )
-    reason = (
-        F.when(F.col("_is_header") | F.col("_is_blank"), F.lit(None).cast("string"))
-        .when(F.col("file_rejected"), F.col("_reason_if_rejected"))
-        .when(fields.isNull(), F.lit("unbalanced quotes"))
-        .when(~width_ok, F.format_string("expected %d fields, found %d", F.col("_width"), F.size(fields)))
-        .otherwise(F.col("_numeric_problem"))
-    )
+    status, reason = _outcome()
     return checked.select(
         "file_name", "kind", "arrived_at", "line_no", status.alias("status"), reason.alias("reason"), "file_rejected"
     )

@@ -7,12 +7,11 @@ table; for loans, three streaming jobs build on them:
 
 * ``start_loan_ingest`` parses loan lines exactly as the batch job does
   and appends valid loans (gap recomputed) to a Parquet table, and
-  malformed lines to a quarantine table. Parquet file sinks commit each
-  micro-batch through a metadata log, so a restart after a failure never
-  duplicates or loses rows.
+  malformed lines to a quarantine table. Each micro-batch becomes a folder of
+  its own in both, which appears at once and only once, so a restart after a
+  failure never duplicates or loses rows.
 * ``start_country_totals`` and ``start_daily_sector_arrivals`` read that
-  loan table as a stream (through the same log, so they see each committed
-  row exactly once) and keep running aggregates in checkpointed state.
+  loan table as a stream and keep running aggregates in checkpointed state.
   Every update is written as a new version of a results table.
 
 Every job takes an explicit checkpoint folder on shared storage; running it
@@ -21,7 +20,9 @@ again with the same folder resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import suppress
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +41,9 @@ EXPORT_LINE_SCHEMA = T.StructType(
     ]
 )
 
+# How long a line waits for the header of its file.
+HEADER_WAIT = "1 hour"
+
 # Loan rows in the ingest table carry where they came from.
 INGEST_SCHEMA = T.StructType(
     list(LOAN_SCHEMA.fields)
@@ -59,42 +63,39 @@ def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int |
     return reader.load(landing)
 
 
-def parse_export_stream(
-    lines: DataFrame, kind: exports.ExportKind = exports.LOANS
-) -> DataFrame:
+def parse_export_stream(lines: DataFrame, kind: exports.ExportKind = exports.LOANS, header_wait: str = HEADER_WAIT) -> DataFrame:
     """Classified and typed lines of one kind of export file, from a stream.
 
-    Same rules as the batch readers (see ``exports.bind_lines``).
-    A line waits for its file's header however late either lands, so the
-    join keeps its lines in state (on disk, see ``RECOMMENDED_CONF``).
+    Same rules as the batch readers (see ``exports.bind_lines``). Files may be as
+    old as they like: what counts is when the stream reads their lines. A line is
+    kept in state (on disk, see ``RECOMMENDED_CONF``) for ``header_wait``. If its
+    file's header isn't read within that time, it comes out as malformed.
     """
-    of_kind = lines.where(exports.of_kind(F.col("file_name"), kind))
-    return exports.bind_lines(of_kind, exports.headers_of(of_kind), kind, streaming=True)
-
-
-def parse_loan_stream(lines: DataFrame) -> DataFrame:
-    """Classified and typed loan lines of a stream."""
-    return parse_export_stream(lines, exports.LOANS)
+    seen = lines.where(exports.of_kind(F.col("file_name"), kind)).withColumn("seen_at", F.current_timestamp())
+    seen = seen.withWatermark("seen_at", "0 seconds")
+    return exports.bind_lines(seen, exports.headers_of(seen), kind, header_wait)
 
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
-def _start_appends(rows: DataFrame, bad: DataFrame, table: str, quarantine: str, checkpoint: str,
-                   available_now: bool) -> list[StreamingQuery]:
-    queries = []
-    for frame, path, name in ((rows, table, "rows"), (bad, quarantine, "quarantine")):
-        queries.append(
-            _trigger(
-                frame.writeStream.format("parquet")
-                .option("path", path)
-                .option("checkpointLocation", f"{checkpoint}/{name}")
-                .outputMode("append"),
-                available_now,
-            ).start()
-        )
-    return queries
+def _start_appends(parsed: DataFrame, rows: list[Column | str], table: str, quarantine: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append ``rows`` of valid lines to ``table`` and malformed lines to ``quarantine``, a folder of each for every batch.
+
+    Lines are parsed once for both. A batch that is repeated after a failure finds
+    the folders that it has already written and leaves them.
+    """
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch = batch.persist()
+        valid = batch.where(F.col("status") == exports.VALID).select(*rows, "file_name", "line_no", "arrived_at")
+        for part, target in ((valid, table), (exports.quarantine(batch), quarantine)):
+            with suppress(FileExistsError):
+                write_new_version(batch.sparkSession, part, target, number)
+        batch.unpersist()
+
+    return _trigger(parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now).start()
 
 
 def start_export_ingest(
@@ -106,19 +107,17 @@ def start_export_ingest(
     checkpoint: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
-) -> list[StreamingQuery]:
+    header_wait: str = HEADER_WAIT,
+) -> StreamingQuery:
     """Append valid rows of ``kind`` files to ``table`` and bad lines to ``quarantine``.
 
     Rows keep the kind's standard columns plus file_name, line_no and
-    arrived_at, so every row can be traced to its line. Files may
-    land in any order and however late.
+    arrived_at, so every row can be traced to its line. Files may land in any
+    order and however late. Lines without a header go to the quarantine once
+    ``header_wait`` has passed.
     """
-    parsed = parse_export_stream(export_line_stream(spark, landing, files_per_batch), kind)
-    rows = parsed.where(F.col("status") == exports.VALID).select(
-        *[f.name for f in kind.schema.fields], "file_name", "line_no", "arrived_at"
-    )
-    bad = parsed.where(F.col("status") == exports.MALFORMED).select("file_name", "line_no", "reason")
-    return _start_appends(rows, bad, table, quarantine, checkpoint, available_now)
+    parsed = parse_export_stream(export_line_stream(spark, landing, files_per_batch), kind, header_wait)
+    return _start_appends(parsed, kind.schema.names, table, quarantine, checkpoint, available_now)
 
 
 def start_loan_ingest(
@@ -129,27 +128,17 @@ def start_loan_ingest(
     checkpoint: str,
     available_now: bool = False,
     files_per_batch: int | None = None,
-) -> list[StreamingQuery]:
-    """Append parsed loans (gap recomputed) to ``table`` and bad lines to ``quarantine``.
-
-    """
-    parsed = parse_loan_stream(export_line_stream(spark, landing, files_per_batch))
-    valid = parsed.where(F.col("status") == exports.VALID)
-    loans = valid.select(
-        *[
-            checked_gap(F.col("loan_amount"), F.col("funded_amount")).alias(c) if c == "amount_needed" else F.col(c)
-            for c in LOAN_COLUMNS
-        ],
-        "file_name",
-        "line_no",
-        "arrived_at",
-    )
-    bad = parsed.where(F.col("status") == exports.MALFORMED).select("file_name", "line_no", "reason")
-    return _start_appends(loans, bad, table, quarantine, checkpoint, available_now)
+    header_wait: str = HEADER_WAIT,
+) -> StreamingQuery:
+    """Append parsed loans (gap recomputed) to ``table`` and bad lines to ``quarantine``."""
+    parsed = parse_export_stream(export_line_stream(spark, landing, files_per_batch), exports.LOANS, header_wait)
+    gap = checked_gap(F.col("loan_amount"), F.col("funded_amount")).alias("amount_needed")
+    rows = [gap if c == "amount_needed" else c for c in LOAN_COLUMNS]
+    return _start_appends(parsed, rows, table, quarantine, checkpoint, available_now)
 
 
 def ingested_loan_stream(spark: SparkSession, table: str) -> DataFrame:
-    """The ingest table's committed rows as a stream."""
+    """The ingest table's rows as a stream."""
     return spark.readStream.schema(INGEST_SCHEMA).format("parquet").load(table)
 
 

@@ -132,8 +132,6 @@ def test_partner_sector_is_optional_and_nan_is_kept(spark):
 def test_stream_binding_equals_batch_binding(spark, tiny):
     lines = read_export_lines(spark, tiny)
     batch = exports.parse_export_files(lines, exports.LOANS)
-    headers = exports.headers_of(lines.where(exports.file_kind(F.col("file_name")) == "loans"))
-    joined = exports.bind_lines(
-        lines.where(exports.file_kind(F.col("file_name")) == "loans"), headers, exports.LOANS, streaming=True
-    )
+    loans = lines.where(exports.of_kind(F.col("file_name"), exports.LOANS)).withColumn("seen_at", F.current_timestamp())
+    joined = exports.bind_lines(loans, exports.headers_of(loans), exports.LOANS, wait="1 hour")
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, joined.collect()))

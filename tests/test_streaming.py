@@ -37,8 +37,7 @@ def test_ingest_restarts_without_loss_or_duplicates(spark):
     ])
 
     def run():
-        for query in S.start_loan_ingest(spark, landing, table, quarantine, ckpt, available_now=True):
-            query.awaitTermination()
+        S.start_loan_ingest(spark, landing, table, quarantine, ckpt, available_now=True).awaitTermination()
         S.start_country_totals(spark, table, f"{root}/totals", f"{root}/ckpt-totals", available_now=True).awaitTermination()
         S.start_daily_sector_arrivals(spark, table, f"{root}/daily", f"{root}/ckpt-daily", available_now=True).awaitTermination()
 
@@ -66,6 +65,19 @@ def test_ingest_restarts_without_loss_or_duplicates(spark):
     assert daily == {("2016-01-02", "Food"): 2, ("2016-02-20", "Retail"): 1, ("2015-01-04", "Retail"): 1}
 
 
+def test_lines_without_a_header_reach_the_quarantine(spark, tmp_path):
+    named = lambda n, lines, first: spark.createDataFrame(
+        [(f"exports/loans/2016-01-0{n}/loans-{n}.csv", dt.datetime(2016, 1, n), first + i, line) for i, line in enumerate(lines)], S.EXPORT_LINE_SCHEMA)
+    row = "1,Ann,3,500,100,999,0.5,2016-01-01,2016-02-01,4.0,Peru,Food,Bakery"
+    paths = [f"{tmp_path}/{name}" for name in ("landing", "table", "quarantine", "checkpoint")]
+    for files in (named(1, [row, "", row], 2), named(2, [HEADER, row], 1), named(3, [HEADER, row], 1)):
+        _land(files, paths[0])
+        S.start_loan_ingest(spark, *paths, available_now=True, header_wait="1 second").awaitTermination()
+    assert sorted(r.file_name[-5] for r in spark.read.parquet(paths[1]).collect()) == ["2", "3"]
+    late = sorted((r.file_name[-5], r.line_no, r.reason) for r in spark.read.parquet(paths[2]).collect())
+    assert late == [("1", 2, "rejected file: no header line"), ("1", 4, "rejected file: no header line")]
+
+
 def test_partner_files_stream_like_the_batch_reader(spark):
     root = tempfile.mkdtemp(prefix="stream-partners-")
     header = "partner_id,lender_name,loan_theme_type,country,region,number_of_loans,loaned_amount_for_theme_region_combo"
@@ -75,9 +87,8 @@ def test_partner_files_stream_like_the_batch_reader(spark):
             for i, line in enumerate(lines)]
     lines = spark.createDataFrame(rows, S.EXPORT_LINE_SCHEMA)
     lines.coalesce(1).write.parquet(f"{root}/landing")
-    for query in S.start_export_ingest(spark, exports.PARTNERS, f"{root}/landing", f"{root}/partners",
-                                       f"{root}/q", f"{root}/ckpt", available_now=True):
-        query.awaitTermination()
+    S.start_export_ingest(spark, exports.PARTNERS, f"{root}/landing", f"{root}/partners",
+                                       f"{root}/q", f"{root}/ckpt", available_now=True).awaitTermination()
     got = sorted(tuple(r)[:8] for r in spark.read.parquet(f"{root}/partners").collect())
     assert got == sorted(tuple(r) for r in exports.read_partner_files(lines).collect())
     assert got == [(1, "Fund A", None, "Food", "Peru", "North", 3, 100)]
