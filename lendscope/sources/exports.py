@@ -67,11 +67,10 @@ def of_kind(file_name: Column, kind: ExportKind) -> Column:
 
 
 def headers_of(lines: DataFrame) -> DataFrame:
-    """One row per file: its header fields (line 1) and, in a stream, when it was read."""
+    """One row per file: its header fields (line 1)."""
     fields = csv_fields(F.col("line"))
     return lines.where(F.col("line_no") == 1).select(
         "file_name",
-        *([F.col("seen_at").alias("_header_seen_at")] if "seen_at" in lines.columns else []),
         F.when(fields.isNotNull(), F.transform(fields, unquote)).alias("_header"),
     )
 
@@ -93,7 +92,6 @@ def header_layout(headers: DataFrame, kind: ExportKind) -> DataFrame:
     )
     return headers.select(
         "file_name",
-        *(["_header_seen_at"] if "_header_seen_at" in headers.columns else []),
         F.size(header).alias("_width"),
         rejected.alias("file_rejected"),
         F.when(rejected, reject_reason).alias("_reject_reason"),
@@ -114,25 +112,12 @@ def _outcome() -> tuple[Column, Column]:
     return status, F.when(~F.col("_is_header") & ~F.col("_is_blank"), reason)
 
 
-# A streaming file's lines are spread over this many join partitions.
-STREAM_SALTS = 16
-
-
-def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, wait: str | None = None) -> DataFrame:
+def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind) -> DataFrame:
     """Classify and type every line of ``kind`` files, given each file's header.
 
     Returns the metadata columns of ``PARSED_META`` followed by the typed
     columns of ``kind.schema`` (meaningful on valid lines only). The work is
     staged so that each line is split once and each header read once.
-
-    With ``wait``, such as ``1 hour``, both inputs are streams with a watermark on
-    ``seen_at``, the time at which the stream read a line. A line and its header
-    find each other if they were read within that time, however old the file is.
-    After it the line leaves the join's state; if no header came, it counts as one
-    of a rejected file. Streams get no adaptive skew handling, so the join is salted:
-    each header row is copied ``STREAM_SALTS`` times and each line joins the
-    copy chosen by its line number, spreading one large file over that many
-    tasks.
     """
     layout = header_layout(headers, kind)
     # Split each line before the join: a later filter on the outcome then
@@ -144,23 +129,8 @@ def bind_lines(lines: DataFrame, headers: DataFrame, kind: ExportKind, wait: str
         (F.col("line_no") == 1).alias("_is_header"),
         is_blank(F.col("line")).alias("_is_blank"),
         csv_fields(F.col("line")).alias("_fields"),
-        *(["seen_at"] if wait else []),
     )
-    if wait:
-        layout = layout.withColumnRenamed("file_name", "_header_file").withColumn(
-            "_header_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))
-        )
-        longest = F.expr(f"INTERVAL {wait}")
-        salted = prepared.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(STREAM_SALTS)).cast("int"))
-        matched = salted.join(
-            layout,
-            (F.col("file_name") == F.col("_header_file"))
-            & (F.col("_salt") == F.col("_header_salt"))
-            & F.col("_header_seen_at").between(F.col("seen_at") - longest, F.col("seen_at") + longest),
-            "left",
-        )
-    else:
-        matched = prepared.join(layout, on="file_name", how="left")
+    matched = prepared.join(layout, on="file_name", how="left")
     joined = matched.select(
         "file_name",
         "arrived_at",

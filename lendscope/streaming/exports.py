@@ -43,6 +43,8 @@ EXPORT_LINE_SCHEMA = T.StructType(
 
 # How long a line waits for the header of its file.
 HEADER_WAIT = "1 hour"
+# A file's lines are spread over this many join partitions.
+SALTS = 16
 
 # Loan rows in the ingest table carry where they came from.
 INGEST_SCHEMA = T.StructType(
@@ -63,24 +65,41 @@ def export_line_stream(spark: SparkSession, landing: str, files_per_batch: int |
     return reader.load(landing)
 
 
-def parse_export_stream(lines: DataFrame, kind: exports.ExportKind = exports.LOANS, header_wait: str = HEADER_WAIT) -> DataFrame:
-    """Classified and typed lines of one kind of export file, from a stream.
+def with_headers(lines: DataFrame, wait: str = HEADER_WAIT) -> DataFrame:
+    """The lines of a stream, each with the first line of its file as ``header``.
 
-    Same rules as the batch readers (see ``exports.bind_lines``). Files may be as
-    old as they like: what counts is when the stream reads their lines. A line is
-    kept in state (on disk, see ``RECOMMENDED_CONF``) for ``header_wait``. If its
-    file's header isn't read within that time, it comes out as malformed.
+    Files may be as old as they like: what counts is when the stream reads their
+    lines. A line is kept in state (on disk, see ``RECOMMENDED_CONF``) for ``wait``.
+    If its header isn't read within that time, it comes out without one. Streams get
+    no adaptive skew handling, so each header is copied ``SALTS`` times and each
+    line joins one of the copies, which spreads a large file over that many tasks.
     """
-    seen = lines.where(exports.of_kind(F.col("file_name"), kind)).withColumn("seen_at", F.current_timestamp())
-    seen = seen.withWatermark("seen_at", "0 seconds")
-    return exports.bind_lines(seen, exports.headers_of(seen), kind, header_wait)
+    seen = lines.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", "0 seconds")
+    headers = seen.where("line_no = 1").select(
+        F.col("file_name").alias("_file"),
+        F.col("line").alias("header"),
+        F.col("seen_at").alias("_seen_at"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
+    )
+    longest = F.expr(f"INTERVAL {wait}")
+    same_file = (F.col("file_name") == F.col("_file")) & (F.pmod(F.col("line_no"), F.lit(SALTS)).cast("int") == F.col("_salt"))
+    in_time = F.col("_seen_at").between(F.col("seen_at") - longest, F.col("seen_at") + longest)
+    return seen.join(headers, same_file & in_time, "left").select(*lines.columns, "header")
+
+
+def parse_with_headers(lines: DataFrame, kind: exports.ExportKind) -> DataFrame:
+    """Lines that carry their ``header``, classified and typed by the rules of the batch readers (see ``exports.bind_lines``)."""
+    headers = lines.where("header is not null").select("file_name", F.lit(1).alias("line_no"), F.col("header").alias("line")).distinct()
+    return exports.bind_lines(lines, exports.headers_of(headers), kind)
 
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
-def _start_appends(parsed: DataFrame, rows: list[Column | str], table: str, quarantine: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start_appends(
+    lines: DataFrame, kind: exports.ExportKind, rows: list[Column | str], table: str, quarantine: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
     """Append ``rows`` of valid lines to ``table`` and malformed lines to ``quarantine``, a folder of each for every batch.
 
     Lines are parsed once for both. A batch that is repeated after a failure finds
@@ -89,13 +108,16 @@ def _start_appends(parsed: DataFrame, rows: list[Column | str], table: str, quar
 
     def write(batch: DataFrame, number: int) -> None:
         batch = batch.persist()
-        valid = batch.where(F.col("status") == exports.VALID).select(*rows, "file_name", "line_no", "arrived_at")
-        for part, target in ((valid, table), (exports.quarantine(batch), quarantine)):
-            with suppress(FileExistsError):
-                write_new_version(batch.sparkSession, part, target, number)
+        if not batch.isEmpty():
+            parsed = parse_with_headers(batch, kind).persist()
+            valid = parsed.where(F.col("status") == exports.VALID).select(*rows, "file_name", "line_no", "arrived_at")
+            for part, target in ((valid, table), (exports.quarantine(parsed), quarantine)):
+                with suppress(FileExistsError):
+                    write_new_version(batch.sparkSession, part, target, number)
+            parsed.unpersist()
         batch.unpersist()
 
-    return _trigger(parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now).start()
+    return _trigger(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now).start()
 
 
 def start_export_ingest(
@@ -116,8 +138,8 @@ def start_export_ingest(
     order and however late. Lines without a header go to the quarantine once
     ``header_wait`` has passed.
     """
-    parsed = parse_export_stream(export_line_stream(spark, landing, files_per_batch), kind, header_wait)
-    return _start_appends(parsed, kind.schema.names, table, quarantine, checkpoint, available_now)
+    lines = export_line_stream(spark, landing, files_per_batch).where(exports.of_kind(F.col("file_name"), kind))
+    return _start_appends(with_headers(lines, header_wait), kind, kind.schema.names, table, quarantine, checkpoint, available_now)
 
 
 def start_loan_ingest(
@@ -131,10 +153,10 @@ def start_loan_ingest(
     header_wait: str = HEADER_WAIT,
 ) -> StreamingQuery:
     """Append parsed loans (gap recomputed) to ``table`` and bad lines to ``quarantine``."""
-    parsed = parse_export_stream(export_line_stream(spark, landing, files_per_batch), exports.LOANS, header_wait)
+    lines = export_line_stream(spark, landing, files_per_batch).where(exports.of_kind(F.col("file_name"), exports.LOANS))
     gap = checked_gap(F.col("loan_amount"), F.col("funded_amount")).alias("amount_needed")
     rows = [gap if c == "amount_needed" else c for c in LOAN_COLUMNS]
-    return _start_appends(parsed, rows, table, quarantine, checkpoint, available_now)
+    return _start_appends(with_headers(lines, header_wait), exports.LOANS, rows, table, quarantine, checkpoint, available_now)
 
 
 def ingested_loan_stream(spark: SparkSession, table: str) -> DataFrame:

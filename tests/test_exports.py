@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.sources import exports
 from lendscope.sources.tables import read_export_lines
+from lendscope.streaming.exports import parse_with_headers, with_headers
 
 from plain_csv import read_kind
 
@@ -132,6 +133,6 @@ def test_partner_sector_is_optional_and_nan_is_kept(spark):
 def test_stream_binding_equals_batch_binding(spark, tiny):
     lines = read_export_lines(spark, tiny)
     batch = exports.parse_export_files(lines, exports.LOANS)
-    loans = lines.where(exports.of_kind(F.col("file_name"), exports.LOANS)).withColumn("seen_at", F.current_timestamp())
-    joined = exports.bind_lines(loans, exports.headers_of(loans), exports.LOANS, wait="1 hour")
+    loans = lines.where(exports.of_kind(F.col("file_name"), exports.LOANS))
+    joined = parse_with_headers(with_headers(loans), exports.LOANS)
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, joined.collect()))
