@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.batches import LARGE_ROWS, map_slices, per_slice, saved
+from lendscope.llm.batches import map_slices, per_slice, saved
 from lendscope.llm.packed import dense, packed, read_dense, split_dense, unpacked
 from lendscope.llm.words import hash_spans, mix, split_words
 
@@ -38,8 +38,8 @@ WORD = np.uint64(0x100)  # set in the keys of words, not in those of pairs
 COUNTED_BYTES = 8 << 20
 # Counts of tokens per slice when texts are scored, in two or three bytes each.
 COUNT_BYTES = 1 << 20
-# The key range has 2^10 parts, or more so that none gets much over 2^20 tokens.
-PART_BITS, PART_TOKENS = 10, 1 << 20
+# The key range has 2^10 parts, or more so that none gets the keys of much over 8 MB of text.
+PART_BITS, PART_TEXT = 10, 8 << 20
 
 
 def _narrow(values: np.ndarray) -> bytes:
@@ -85,22 +85,21 @@ def _keys(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def count_in_slices(slices: DataFrame, bits: int) -> DataFrame:
     """``slice, part, keys, times, deleted``: each slice's keys in each part of the key range, and how often they occur there."""
-    cuts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, roles, lengths, words, tokens in zip(*batch.columns):
                 keys, word, pair = _keys(read_dense(words.as_py(), np.uint64), read_dense(tokens.as_py(), np.uint32))
                 role = np.repeat(np.frombuffer(roles.as_py(), np.uint8), read_dense(lengths.as_py(), np.int64))
-                at = np.searchsorted(keys, cuts)
-                columns = [pa.array([number.as_py()] * (1 << bits), pa.int64()), pa.array(np.arange(1 << bits)), split_dense(keys, at, dense)]
+                parts, at = np.unique((keys >> np.uint64(64 - bits)).astype(np.int64), return_index=True)
+                columns = [pa.array(np.full(len(parts), number.as_py())), pa.array(parts), split_dense(keys, at[1:])]
                 for chosen in (role != UNSEEN, role == DELETED):
                     times = np.bincount(word[chosen], minlength=len(keys)) + np.bincount(pair[chosen], minlength=len(keys))
-                    columns.append(split_dense(times, at, dense))
+                    columns.append(split_dense(times, at[1:]))
                 yield pa.RecordBatch.from_arrays(columns, names=["slice", "part", "keys", "times", "deleted"])
 
     counted = slices.select("slice", "roles", "lengths", "words", "tokens")
-    return counted.mapInArrow(count, "slice long, part long, keys binary, times binary, deleted binary").where("length(keys) > 0")
+    return counted.mapInArrow(count, "slice long, part long, keys binary, times binary, deleted binary")
 
 
 def total_counts(counted: DataFrame) -> DataFrame:
@@ -206,13 +205,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     probability of the text by word counts with 0.1 added to each, all unknown
     words being one, and ``score`` that by the interpolated model. A null text has
     only an end. Repeated rows count as often as they occur. Other columns are
-    ignored.
+    ignored. ``docs`` is read twice and has to give the same rows in the same order
+    each time, as stored files do.
     """
     left_out = F.pmod(F.xxhash64("text"), F.lit(10)) == 0  # copies go together
     role = F.when(F.col("learn"), F.when(left_out, DELETED).otherwise(KEPT)).otherwise(UNSEEN)
-    slices = saved(text_slices(docs.select("doc_id", "text", role.alias("role"))), "text-slices", **LARGE_ROWS)
-    size = slices.agg(F.sum("size")).first()[0] or 0
-    bits = max(PART_BITS, int(np.ceil(np.log2(max(size / PART_TOKENS, 1)))))
+    slices = text_slices(docs.select("doc_id", "text", role.alias("role")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(PART_BITS, (size // PART_TEXT).bit_length())
     texts = saved(counts_by_text(slices, total_counts(count_in_slices(slices, bits))), "text-counts", compression="zstd")
 
     counted, kept = (F.sum(F.when(chosen, F.col("n_tokens"))) for chosen in (F.col("role") != UNSEEN, F.col("role") == KEPT))

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 
 from lendscope.llm import quality, toxicity
+from lendscope.llm.batches import saved
 from lendscope.llm.language_model import count_in_slices, counts_by_text, estimates, score_texts, text_slices, total_counts
 from lendscope.llm.main_text import extract_main_text
 from lendscope.llm.url_filter import judge_urls
@@ -112,10 +113,14 @@ def test_rare_pairs_count_however_large_the_corpus(spark):
 
 
 def test_pair_counts_are_those_of_a_plain_count(spark, odd_texts):
-    docs = odd_texts.selectExpr("doc_id", "text", "CASE doc_id % 3 WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS role").repartition(4).localCheckpoint()
-    slices = text_slices(docs).localCheckpoint()
+    docs = saved(odd_texts.selectExpr("doc_id", "text", "CASE doc_id % 3 WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS role").repartition(4), "texts")
+    slices = saved(text_slices(docs), "slices")
     assert slices.count() > 1
-    found = counts_by_text(slices, total_counts(count_in_slices(slices, 3))).collect()
+    # However many parts there are, a slice sends no more rows than it has keys.
+    few, many = (count_in_slices(slices, bits) for bits in (3, 40))
+    keys = many.count()
+    assert few.count() <= 8 * slices.count() and keys == count_in_slices(slices, 50).count()
+    found = counts_by_text(slices, total_counts(few)).collect()
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     tokens = lambda text: [None, *(text or "").translate(lower).split(), None]
     rows = docs.collect()
@@ -126,3 +131,9 @@ def test_pair_counts_are_those_of_a_plain_count(spark, odd_texts):
         unpack = lambda data, n: np.frombuffer(data.ljust(8 * n, b"\0"), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel().tolist()
         assert Counter((r.doc_id, *unpack(r[name], r.n_tokens), *unpack(r[f"{name}_pairs"], r.n_tokens)) for r in found if name == "times" or r.role == 2) == want
         assert sum(r["types" if name == "times" else "kept_types"] for r in found) == len(words)
+
+
+def test_without_labels_quality_is_open(spark, odd_texts):
+    model = quality.train(spark.createDataFrame([], "text string, label int"))
+    assert {r.quality for r in quality.score_rows(odd_texts, model).collect()} == {0.5}
+    assert quality.score_rows(odd_texts.limit(0), model).count() == 0
