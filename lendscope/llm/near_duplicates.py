@@ -148,7 +148,7 @@ class Matching(NamedTuple):
         )
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` whose full shingle sets are similar enough.
+        """Those of the pairs ``a, b`` with similar full shingle sets that it takes to connect all of them.
 
         Pairs whose sizes rule that out are left aside first, as are those whose
         min-hashes agree five standard deviations less often than they should.
@@ -162,6 +162,19 @@ class Matching(NamedTuple):
         sizes_fit = 100 * F.least("n_a", "n_b") >= self.percent * F.greatest("n_a", "n_b")
         pairs = saved(pairs.where(sizes_fit & (_agreement("h_a", "h_b") >= least)).select("a", "b"), "likely-pairs")
 
+        # Each text is compared with its first partner before all others, which mostly ties a group to one text.
+        tried = pairs.groupBy("b").agg(F.min("a").alias("hub"))
+        links = self.similar(tried.select(F.col("hub").alias("a"), "b"))
+        linked = links.select(F.col("a").alias("hub"), "b", F.lit(True).alias("linked"))
+        tried = saved(tried.join(linked, ["hub", "b"], "left"), "first-partners")
+        group = lambda end: F.when(F.col(f"linked_{end}"), F.col(f"hub_{end}")).otherwise(F.col(end))
+        for end in "ab":
+            pairs = pairs.join(tried.toDF(f"hub_{end}", end, f"linked_{end}"), end, "left")
+        rest = pairs.where((F.col("a") != F.col("hub_b")) & (group("a") != group("b"))).select("a", "b")
+        return links.union(self.similar(rest))
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` whose full shingle sets are similar enough."""
         sets = saved(self.sets(pairs.select(F.explode(F.array("a", "b")).alias("id"))), "shingle-sets")
         for end in "ab":
             pairs = pairs.join(sets.withColumnsRenamed({"id": end, "shingles": f"s_{end}"}), end)
@@ -225,6 +238,7 @@ class Matching(NamedTuple):
         must be left in both texts, so frequent ones are hardly ever looked up.
         """
         each = 100 + self.percent
+        apart = apart.join(apart.where(~near).select("center").distinct(), "center", "left_semi")
         cost = (100 * F.col("missing") + self.percent * F.col("extra")).alias("cost")
         slack = ((100 - self.percent) * F.col("size")).alias("slack")
         single = apart.select("center", "id", cost, slack, near.alias("near"), F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
@@ -241,7 +255,7 @@ class Matching(NamedTuple):
         alike = (
             (F.col("x.center") == F.col("y.center"))
             & (F.col("x.shingle") == F.col("y.shingle"))
-            & (F.col("x.id") != F.col("y.id"))
+            & ((F.col("x.id") < F.col("y.id")) | (F.col("y.near") & (F.col("x.id") != F.col("y.id"))))
             & (F.least("x.left", "y.left") >= F.col("x.cost") + F.col("y.cost") - F.col("x.slack"))
         )
         return _ordered(x.join(y, alike), "x.id", "y.id")
