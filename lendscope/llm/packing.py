@@ -15,12 +15,14 @@ from __future__ import annotations
 import base64
 from bisect import bisect_left
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lendscope.llm.batches import per_slice
 
@@ -37,6 +39,11 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(description: str) -> Tokenizer:
+    return Tokenizer.from_str(description)
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """One row per piece of each document: ``doc_id, piece, start, length, ids``.
 
@@ -45,15 +52,22 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id:
     full pieces, the remainder first. ``ids`` holds little-endian unsigned
     32-bit numbers. Repeated rows give repeated pieces; a null doc_id stays null.
     ``ranks_file`` lists the byte-pair vocabulary, one base64 token and its id a line.
+    The file of the same name that ends in ``.json`` describes the same tokenizer; it
+    is used for texts that the faster one can't take, such as a million spaces in a row.
     """
-    with open(ranks_file, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    contents = [Path(ranks_file).read_bytes(), Path(ranks_file).with_suffix(".json").read_text()]
+    ranks, described = map(docs.sparkSession.sparkContext.broadcast, contents)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return _encoding(ranks.value).encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(_tokenizer(described.value).encode(text, add_special_tokens=False).ids)
 
     def cut(batch: pa.RecordBatch) -> dict:
-        encoding = _encoding(ranks.value)
         rows: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(encode(text or ""), end_id).astype("<u4")
             edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
             for piece, (start, end) in enumerate(zip(edges, edges[1:])):
                 for name, value in zip(rows, (doc_id, piece, start, end - start, ids[start:end].tobytes())):

@@ -76,7 +76,7 @@ def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(labelled: DataFrame) -> QualityModel:
-    """Learn from ``labelled`` (text, label 0 or 1), of which at least one row is needed.
+    """Learn from ``labelled`` (text, label 0 or 1). Without rows every score is 0.5.
 
     Three quarters of the rows, chosen by their text's hash, give the weights, and
     the others the calibration.
@@ -90,7 +90,9 @@ def train(labelled: DataFrame) -> QualityModel:
         keep=["label", "part"],
     )
     sample = saved(sample, "labelled-statistics")
-    width = len(sample.first()["statistics"])
+    width = document_statistics(pa.array([""])).shape[1]
+    if sample.isEmpty():
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(COSINES + 1), np.array([0.0, 1.0]), np.array([0.5, 0.5]))
     at = [F.col("statistics")[i] for i in range(width)]
     moments = np.array(sample.agg(*map(F.avg, at), *map(F.stddev_pop, at)).first(), float)
     mean, spread = moments[:width], np.maximum(moments[width:], 1e-6)

@@ -47,7 +47,7 @@ def test_runs_place_every_piece_once_without_gaps(capacity):
 
 def test_pieces_hold_the_tokens_of_whole_texts(spark, odd_texts, vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary + ".json")
-    pieces = token_pieces(odd_texts, vocabulary + ".tiktoken", capacity=64).cache()
+    pieces = token_pieces(odd_texts, vocabulary + ".tiktoken", capacity=64)
     found = defaultdict(list)
     for p in sorted(pieces.collect(), key=lambda p: (p.doc_id is None, p.doc_id, p.piece)):
         found[p.doc_id].append(np.frombuffer(p.ids, "<u4").tolist())
@@ -162,3 +162,11 @@ def test_texts_that_a_step_needs_are_told_from_others(spark):
     found = {r.id for r in _maybe_named(spark.range(-5, 60_000), needed).collect()}
     assert found >= set(range(0, 60_000, 3))
     assert len(found) < 20_100
+
+
+def test_a_long_run_of_spaces_is_encoded(spark, vocabulary):
+    text = "a" + " " * 2_000_000 + "b"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ids = Tokenizer.from_file(vocabulary + ".json").encode(text, add_special_tokens=False).ids + [2]
+    pieces = token_pieces(docs, vocabulary + ".tiktoken", capacity=1 << 30).collect()
+    assert [np.frombuffer(p.ids, "<u4").tolist() for p in pieces] == [ids]
