@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 
 from lendscope.llm import decontamination, near_duplicates, packing, secret_scan, toxicity
 from lendscope.llm.batches import saved
-from lendscope.llm.labels import training_sample
+from lendscope.llm.labels import held_out, training_sample
 from lendscope.llm.queries import CLASSIFIER_FOLDS, vocabulary_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are more likely harmless than toxic."""
+    """Documents that are more likely harmless than toxic.
+
+    Unless ``labels`` has both harmless and toxic documents to learn from, nothing is
+    known of any document and all are kept.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet")
+    if labels.where(~held_out(CLASSIFIER_FOLDS)).where("toxic is not null").select("toxic").distinct().count() < 2:
+        return docs
     model = toxicity.train(training_sample(docs, labels, "toxic", CLASSIFIER_FOLDS))
     return toxicity.score_rows(docs, model).where("toxicity < 0.5").select(docs.columns)
 
@@ -42,8 +48,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of each document's pieces in sequences of 1024 tokens."""
-    pieces = packing.token_pieces(docs, vocabulary_file()).drop("ids")
+    """The tokens of each document's pieces, and their place in sequences of 1024 tokens."""
+    pieces = packing.token_pieces(docs, vocabulary_file())
     return packing.pack(saved(pieces, "token-pieces"))
 
 

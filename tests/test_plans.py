@@ -70,9 +70,10 @@ def test_report_follows_a_replaced_loan_table(spark, tiny, tmp_path):
     for name in ("partner_themes", "poverty_regions"):
         spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
     loans = spark.read.parquet(f"{tiny}/loan_requests.parquet")
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
     for sector in ("Retail", "Housing"):
         only = loans.where(F.col("business_sector") == sector).coalesce(1)
         only.write.mode("overwrite").parquet(f"{tmp_path}/loan_requests.parquet")
         answers = {r.question: r.answer for r in E.nine_question_report(spark, str(tmp_path)).collect()}
         assert answers[5].endswith(sector)
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
