@@ -54,6 +54,8 @@ def map_slices(
                 made = function(part)
                 new = [a if isinstance(a := made[f.name], pa.Array) else pa.array(a, f.type) for f in types]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *new], names=result.names)
+        # The next task may be another stage's, and this process stays alive for it.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, result)
 
