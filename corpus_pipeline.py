@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import decontamination, near_duplicates, packing, secret_scan, toxicity
-from lendscope.llm.batches import saved
+from lendscope.llm.batches import LARGE_ROWS, saved
 from lendscope.llm.labels import held_out, training_sample
 from lendscope.llm.queries import CLASSIFIER_FOLDS, vocabulary_file
 
@@ -50,7 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The tokens of each document's pieces, and their place in sequences of 1024 tokens."""
     pieces = packing.token_pieces(docs, vocabulary_file())
-    return packing.pack(saved(pieces, "token-pieces"))
+    return packing.pack(saved(pieces, "token-pieces", **LARGE_ROWS))
 
 
 STAGES = [
