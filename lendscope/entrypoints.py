@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.plans import (
     approx,
+    borrowers,
     budget,
     calendar,
     deliveries,
@@ -27,6 +28,7 @@ from lendscope.plans import (
     poverty,
     quality,
     rankings,
+    release,
     report,
 )
 from lendscope.schemas import LOAN_COLUMNS
@@ -371,6 +373,27 @@ def loan_snapshot_upsert(spark: SparkSession, base: str) -> DataFrame:
     return read_latest(spark, table).select(*LOAN_COLUMNS)
 
 
+def table_refresh_job(spark: SparkSession, base: str) -> DataFrame:
+    """Load the export files into copies of the three tables in the shared work area; read what changed."""
+    tables = {"loan_requests": _loans(spark, base), "partner_themes": _partners(spark, base), "poverty_regions": _mpi(spark, base)}
+    target = fresh_folder(spark, "refreshed-tables")
+    ingest.table_refresh_job(spark, tables, read_export_lines(spark, base), target)
+    return spark.read.parquet(f"{target}/changes.parquet")
+
+
+# --- borrowers ---------------------------------------------------------------
+
+def repeat_borrowers(spark: SparkSession, base: str) -> DataFrame:
+    return borrowers.repeat_borrowers(_loans(spark, base))
+
+
+def public_loan_release_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the rows fit for the public into the shared work area and read them."""
+    target = fresh_folder(spark, "public-loans")
+    release.public_loan_release_job(_loans(spark, base), target)
+    return spark.read.parquet(target)
+
+
 # --- report ------------------------------------------------------------------
 
 def nine_question_report(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.plans.funding import with_amount_needed
+from lendscope.plans.report import nine_question_report
 from lendscope.schemas import LOAN_COLUMNS
 from lendscope.sources import exports
 from lendscope.sources.versioned import latest_version_path, next_version, write_new_version
@@ -51,12 +52,10 @@ def export_validation_job(spark: SparkSession, source: str, report_target: str,
     exports.quarantine(parsed).write.mode("overwrite").parquet(quarantine_target)
 
 
-def newest_export_rows(lines: DataFrame) -> DataFrame:
-    """Valid loan lines with the order that decides which snapshot is newest."""
-    parsed = exports.parse_export_files(lines, exports.LOANS)
-    return parsed.where(F.col("status") == exports.VALID).select(
-        *LOAN_COLUMNS, *ORIGIN
-    )
+def newest_export_rows(lines: DataFrame, kind: exports.ExportKind = exports.LOANS) -> DataFrame:
+    """Valid lines of one kind with the order that decides which is newest."""
+    parsed = exports.parse_export_files(lines, kind)
+    return parsed.where(F.col("status") == exports.VALID).select(*kind.schema.names, *ORIGIN)
 
 
 def _with_origin(loans: DataFrame) -> DataFrame:
@@ -122,3 +121,58 @@ def loan_snapshot_upsert_job(spark: SparkSession, table: str, export_source: str
             return write_new_version(spark, upsert_loan_snapshots(current, updates), table, version)
         except FileExistsError:
             continue
+
+
+def table_refresh_job(spark: SparkSession, tables: dict[str, DataFrame], lines: DataFrame, target: str, loaded: DataFrame | None = None) -> None:
+    """Load export files into the three tables, and answer the nine questions from the result.
+
+    ``tables`` are ``loan_requests``, ``partner_themes`` and ``poverty_regions``, which
+    stay as they are; the refreshed ones go to the new folder ``target``:
+
+    * A loan in the files replaces all rows of its loan_id with its newest line. Later
+      arrival is newer, then the greater file name, then the greater line number.
+    * Partner lines are added. ``loaded`` lists the partner files that the tables hold
+      already, by ``file_name`` and ``arrived_at``; those aren't added again.
+    * The newest poverty file replaces the whole table.
+
+    Lines without a loan_id, partner_id or country, respectively, are left out.
+    ``target`` also gets ``loaded_files`` (for the next run), ``quarantine``, ``answers``
+    and ``changes``, which counts the rows of each table before and after. A second run
+    on the refreshed tables, the same files and ``loaded_files`` changes no table.
+    """
+    loans, partners, poverty = (newest_export_rows(lines, kind) for kind in (exports.LOANS, exports.PARTNERS, exports.POVERTY))
+    arrivals = ["file_name", "arrived_at"]
+    partner_rows = partners.where("partner_id is not null")
+    if loaded is not None:
+        partner_rows = partner_rows.join(loaded.select(arrivals), arrivals, "left_anti")
+    newest = F.max(F.struct(*ORIGIN, *(c for c in LOAN_COLUMNS if c != "loan_id")))
+    loan_rows = loans.where("loan_id is not null").groupBy("loan_id").agg(newest.alias("_row")).select("loan_id", "_row.*")
+    poverty_rows = poverty.where("country is not null")
+    last = poverty_rows.orderBy(*(F.desc(c) for c in ORIGIN)).select("file_name").head()
+    added = {
+        "loan_requests": loan_rows,
+        "partner_themes": partner_rows,
+        "poverty_regions": poverty_rows.where(F.col("file_name") == (last.file_name if last else None)),
+    }
+    kept = {
+        "loan_requests": tables["loan_requests"].join(loan_rows.select("loan_id"), "loan_id", "left_anti"),
+        "partner_themes": tables["partner_themes"],
+        "poverty_regions": tables["poverty_regions"].where(F.lit(last is None)),
+    }
+    changes = []
+    for name, table in tables.items():
+        path = f"{target}/{name}.parquet"
+        # The file rows are stored first: they are added and counted, and parsing them is the costly part.
+        added[name].select(table.columns).write.parquet(f"{target}/added/{name}.parquet")
+        new = spark.read.parquet(f"{target}/added/{name}.parquet")
+        kept[name].select(table.columns).unionByName(new).write.parquet(path)
+        before, more, after = table.count(), new.count(), spark.read.parquet(path).count()
+        changes.append((name, before, before + more - after, more, after))
+    columns = "table_name string, rows_before long, rows_removed long, rows_added long, rows_after long"
+    spark.createDataFrame(changes, columns).coalesce(1).write.parquet(f"{target}/changes.parquet")
+
+    seen = partners.select(arrivals)
+    (seen if loaded is None else seen.union(loaded.select(arrivals))).distinct().write.parquet(f"{target}/loaded_files.parquet")
+    exports.quarantine(exports.parse_all_exports(lines)).write.parquet(f"{target}/quarantine.parquet")
+    refreshed = (spark.read.parquet(f"{target}/{name}.parquet") for name in ("loan_requests", "partner_themes", "poverty_regions"))
+    nine_question_report(spark, *refreshed).write.parquet(f"{target}/answers.parquet")

@@ -3,7 +3,7 @@
 import pytest
 
 from lendscope import entrypoints as E
-from lendscope.plans import budget, calendar, deliveries, funding, history, labels, lenders, matching, poverty, quality, rankings
+from lendscope.plans import budget, calendar, deliveries, funding, history, labels, lenders, matching, poverty, quality, rankings, release
 
 from oracle import assert_same_rows
 
@@ -93,6 +93,7 @@ CASES = {
     "export_delivery_audit": (E.export_delivery_audit, deliveries.EXPORT_DELIVERY_AUDIT_SQL),
     "label_cleanup_job": (E.label_cleanup_job, labels.PREFERRED_SPELLINGS_SQL),
     "partner_poverty_reach": (E.partner_poverty_reach, lenders.PARTNER_POVERTY_REACH_SQL),
+    "public_loan_release_job": (E.public_loan_release_job, release.PUBLIC_LOAN_RELEASE_SQL),
     "repeated_loan_ids": (E.repeated_loan_ids, quality.REPEATED_LOAN_IDS_SQL),
 }
 
