@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.plans import (
     approx,
+    assignment,
     borrowers,
     budget,
     calendar,
@@ -387,6 +388,10 @@ def repeat_borrowers(spark: SparkSession, base: str) -> DataFrame:
     return borrowers.repeat_borrowers(_loans(spark, base))
 
 
+def open_loan_assignment(spark: SparkSession, base: str) -> DataFrame:
+    return assignment.open_loan_assignment(_loans(spark, base), _partners(spark, base))
+
+
 def public_loan_release_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the rows fit for the public into the shared work area and read them."""
     target = fresh_folder(spark, "public-loans")

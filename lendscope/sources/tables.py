@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.schemas import LOAN_SCHEMA, PARTNER_SCHEMA, POVERTY_SCHEMA, conform
+from lendscope.session import fresh_folder
 
 LOANS_TABLE = "loan_requests"
 PARTNERS_TABLE = "partner_themes"
@@ -51,3 +52,10 @@ def read_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sender's list of export files: file_name, line_count."""
     return spark.read.parquet(table_path(base_dir, MANIFEST_TABLE)).select("file_name", "line_count")
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows written to the shared work folder and read back, so that later steps start from there."""
+    folder = fresh_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
