@@ -1,14 +1,16 @@
 """Classifiers and page text, by accuracy on rows they haven't seen."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from lendscope.llm import quality, toxicity
 from lendscope.llm.batches import saved
 from lendscope.llm.language_model import count_in_slices, counts_by_text, estimates, score_texts, text_slices, total_counts
-from lendscope.llm.main_text import extract_main_text
+from lendscope.llm.main_text import Weights, best_run, extract_main_text, learn, main_text, page_parts, score
 from lendscope.llm.url_filter import judge_urls
 
 
@@ -46,6 +48,48 @@ def test_quality_follows_document_statistics(spark, odd_texts):
     assert quality.score_rows(odd_texts, model).where("quality between 0 and 1").count() == odd_texts.count()
 
 
+ARTICLE = "<h1>Old maps</h1><p>Maps were drawn by hand.</p><ol><li>Ink</li></ol><p>See <a href=x>the atlas</a>, page 3.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body><nav><a>Home</a></nav><div class="wrap"">{ARTICLE}</div><footer>Imprint</footer>',
+        f"<nav><a>It's</a></nav><img alt=today's><div class=x>{ARTICLE}</div><footer>It's us</footer>",
+        f'<div class="toolbar"><a>Print</a> Save now</div><div>{ARTICLE}</div><div class="colophon">Made by us in Rome</div>',
+        f'<article>{ARTICLE}</article><ol class="replies"><li>Great! I had one of those as a child.</li></ol>',
+        f'<header>The Daily</header><article><header class="top">{ARTICLE[:17]}</header>{ARTICLE[17:]}</article>',
+        f'<div class="post"><div class="post-header">{ARTICLE[:17]}</div>{ARTICLE[17:]}</div><div class="post-footer">Tags</div>',
+        f'<body class="has-sidebar"><div class="content with-sidebar">{ARTICLE}</div><div class="sidebar">Most read</div>',
+        f'<div class="q1"><a>Home</a> <a>World</a> <a>Sport</a></div><div class="q2">{ARTICLE}</div><div><a>Terms</a> <a>Privacy</a></div>',
+        f"<svg><div>{ARTICLE}</div>",
+    ],
+)
+def test_main_text_of_untidy_pages(page):
+    assert main_text(page, learn()) == "Old maps Maps were drawn by hand. Ink See the atlas, page 3."
+
+
+def test_page_parts_with_the_best_sum(spark):
+    """The run of words and tags is the best of all runs, by trying each."""
+    draw = random.Random(4)
+    tags = ["<p>", "</p>", "<div class=x>", "</div>", "<nav>", "</nav>", "<a>", "</a>", "<br>"]
+    weights = Weights({"nav": -2.0}, {"p": -0.5, "div": -1.3, "nav": -2.0}, -1.0)
+    for _ in range(200):
+        parts = page_parts("".join(draw.choice([*tags, "one two ", "word "]) for _ in range(30)), weights)
+        scores = [score(part, weights) for part in parts]
+        sums = [sum(scores[low:high]) for low in range(len(parts)) for high in range(low, len(parts) + 1)]
+        low, high = best_run(scores)
+        assert sum(scores[low:high]) == pytest.approx(max(sums, default=0.0))
+
+
+@pytest.mark.parametrize("unit", ['<a href="x>', "<a <a", "<div>", "<svg>", "<div></x>", "<p a='"])
+def test_untidy_pages_take_time_in_proportion(unit):
+    """Two megabytes, which take about a second; reading them over and over would take hours."""
+    begin = time.monotonic()
+    main_text(unit * (2_000_000 // len(unit)), learn())
+    assert time.monotonic() - begin < 60
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     page = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li><a>Menu</a></ul></nav>
     <div class="ad">Buy this now and save a lot of money today</div><article><h1>A &amp; B</h1><p>One <b>bo</b>ld&nbsp;word.<br>Next
