@@ -46,7 +46,8 @@ LABELLED_PAGES = [
     <div class="story entry" main><div class="headline"><h1>A new bridge</h1></div><p>It is made of wood.</p><ol><li>Look</li>
     <li>Cross</li></ol><figure><figcaption>At dusk</figcaption></figure><dl><dt>Length</dt><dd>90 m</dd></dl><p>It opens in June.</p></div>
     <div class="responses discussion"><p>At last!</p></div><div class="widget trending popular"><a>Ten towers</a></div><div role="search">Find</div>
-    <div class="recommended">For you</div><div role="complementary">Weather</div><div class="copyright legal">2020</div><div role="contentinfo">Write to us</div></body>""",
+    <div class="recommended">For you</div><div role="complementary">Weather</div><div class="copyright legal">2020</div>
+    <div class="advertisement">Sofas</div><div class="subscribe signup login">Join us</div><p class="reply respond">Nice</p><div role="contentinfo">Write to us</div></body>""",
 ]
 
 # A quote opens a value only after "=". What is left open runs to the end of the page, so nothing is read twice.
@@ -80,10 +81,10 @@ class Part(NamedTuple):
 
 
 def _names(element: str, attributes: str, in_article: bool) -> tuple[str, ...]:
-    """The element's name and the words in its class, id and role."""
+    """The element's name and the words in its class, id and role, in the singular."""
     if element in WHOLE:
         return (element,)
-    words = (word for found in ATTRIBUTE.findall(attributes) for word in NAME.findall("".join(found).lower()) if word)
+    words = (word.rstrip("s") for found in ATTRIBUTE.findall(attributes) for word in NAME.findall("".join(found).lower()) if word)
     names = (element, *words)
     if "header" in names and (in_article or ARTICLE & set(names)):
         # An article's own header holds its headline.

@@ -44,13 +44,14 @@ def _tokenizer(description: str) -> Tokenizer:
     return Tokenizer.from_str(description)
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2, id_bytes: int = 4) -> DataFrame:
     """One row per piece of each document: ``doc_id, piece, start, length, ids``.
 
     A document's tokens are those of its whole text and then ``end_id``; a null
     or empty text has only that one. More than ``capacity`` tokens are cut into
     full pieces, the remainder first. ``ids`` holds little-endian unsigned
-    32-bit numbers. Repeated rows give repeated pieces; a null doc_id stays null.
+    numbers of ``id_bytes`` bytes; two are enough for vocabularies of up to 65,536
+    tokens. Repeated rows give repeated pieces; a null doc_id stays null.
     ``ranks_file`` lists the byte-pair vocabulary, one base64 token and its id a line.
     The file of the same name that ends in ``.json`` describes the same tokenizer; it
     is used for texts that the faster one can't take, such as a million spaces in a row.
@@ -67,7 +68,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id:
     def cut(batch: pa.RecordBatch) -> dict:
         rows: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = np.append(encode(text or ""), end_id).astype("<u4")
+            ids = np.append(encode(text or ""), end_id).astype(f"<u{id_bytes}")
             edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
             for piece, (start, end) in enumerate(zip(edges, edges[1:])):
                 for name, value in zip(rows, (doc_id, piece, start, end - start, ids[start:end].tobytes())):
