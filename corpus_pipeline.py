@@ -48,8 +48,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The tokens of each document's pieces, and their place in sequences of 1024 tokens."""
-    pieces = packing.token_pieces(docs, vocabulary_file())
+    """The tokens of each document's pieces, two bytes each, and their place in sequences of 1024 tokens."""
+    pieces = packing.token_pieces(docs, vocabulary_file(), id_bytes=2)
     return packing.pack(saved(pieces, "token-pieces", **LARGE_ROWS))
 
 
