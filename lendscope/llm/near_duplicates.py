@@ -198,8 +198,16 @@ class Matching(NamedTuple):
             return links
         apart = self.apart_from_center(crowded)
         near = 100 * (F.col("size") - F.col("missing")) >= self.percent * (F.col("size") + F.col("extra"))
-        around = apart.where(near & (F.col("id") != F.col("center")))
-        return links.union(_ordered(around, "center", "id")).union(self.confirmed(self.apart_alike(apart, near)))
+        links = links.union(_ordered(apart.where(near & (F.col("id") != F.col("center"))), "center", "id"))
+        if apart.where(~near).isEmpty():
+            return links
+        # Most texts unlike one center are like another, which ties them to the first one's group already.
+        groups = components(links)
+        for end in ("id", "center"):
+            apart = apart.join(groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
+        tied = F.coalesce("group_id", "id") == F.coalesce("group_center", "center")
+        apart = saved(apart.select("center", "id", "size", "missing", "extra", "apart", tied.alias("tied")), "tied-to-center")
+        return links.union(self.confirmed(self.apart_alike(apart)))
 
     def apart_from_center(self, crowded: DataFrame) -> DataFrame:
         """How the texts of each key in ``crowded`` (key, id) differ from the one that has the least of its own.
@@ -227,8 +235,8 @@ class Matching(NamedTuple):
             "apart-from-center",
         )
 
-    def apart_alike(self, apart: DataFrame, near: Column) -> DataFrame:
-        """Pairs ``a, b`` that may be similar though the center isn't similar to one of them.
+    def apart_alike(self, apart: DataFrame) -> DataFrame:
+        """Pairs ``a, b`` that may be similar though one of them isn't ``tied`` to the center by any links.
 
         Two such texts must differ from the center in the same way. With s shingles
         in the center, m missing from the two texts and e extra, they are similar if
@@ -238,10 +246,10 @@ class Matching(NamedTuple):
         must be left in both texts, so frequent ones are hardly ever looked up.
         """
         each = 100 + self.percent
-        apart = apart.join(apart.where(~near).select("center").distinct(), "center", "left_semi")
+        apart = apart.join(apart.where("not tied").select("center").distinct(), "center", "left_semi")
         cost = (100 * F.col("missing") + self.percent * F.col("extra")).alias("cost")
         slack = ((100 - self.percent) * F.col("size")).alias("slack")
-        single = apart.select("center", "id", cost, slack, near.alias("near"), F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
+        single = apart.select("center", "id", cost, slack, "tied", F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
         times = single.groupBy("center", "shingle").agg(F.count("*").alias("times"))
         rarest_first = Window.partitionBy("center", "id").orderBy("times", "shingle")
         placed = (
@@ -251,11 +259,11 @@ class Matching(NamedTuple):
             .drop("all", "times")
         )
         placed = saved(placed.where(F.col("left") >= F.col("cost") - F.col("slack")), "differences")
-        x, y = placed.where("not near").alias("x"), placed.where("left >= cost").alias("y")
+        x, y = placed.where("not tied").alias("x"), placed.where("left >= cost").alias("y")
         alike = (
             (F.col("x.center") == F.col("y.center"))
             & (F.col("x.shingle") == F.col("y.shingle"))
-            & ((F.col("x.id") < F.col("y.id")) | (F.col("y.near") & (F.col("x.id") != F.col("y.id"))))
+            & ((F.col("x.id") < F.col("y.id")) | (F.col("y.tied") & (F.col("x.id") != F.col("y.id"))))
             & (F.least("x.left", "y.left") >= F.col("x.cost") + F.col("y.cost") - F.col("x.slack"))
         )
         return _ordered(x.join(y, alike), "x.id", "y.id")
