@@ -161,6 +161,8 @@ class Matching(NamedTuple):
             pairs = pairs.join(self.texts.withColumnsRenamed(renamed), end)
         sizes_fit = 100 * F.least("n_a", "n_b") >= self.percent * F.greatest("n_a", "n_b")
         pairs = saved(pairs.where(sizes_fit & (_agreement("h_a", "h_b") >= least)).select("a", "b"), "likely-pairs")
+        if pairs.isEmpty():
+            return pairs
 
         # Each text is compared with its first partner before all others, which mostly ties a group to one text.
         tried = pairs.groupBy("b").agg(F.min("a").alias("hub"))
@@ -186,7 +188,8 @@ class Matching(NamedTuple):
         """Enough links to connect all similar texts that share a key.
 
         Under a key of few texts all are compared. Under a crowded one all are
-        compared with a central text, and by what sets them apart from it.
+        compared with a central text, and by what sets them apart from it unless
+        that has put them in one group already.
         """
         keys = _table_keys(self.texts)
         crowds = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -198,8 +201,19 @@ class Matching(NamedTuple):
             return links
         apart = self.apart_from_center(crowded)
         near = 100 * (F.col("size") - F.col("missing")) >= self.percent * (F.col("size") + F.col("extra"))
-        around = apart.where(near & (F.col("id") != F.col("center")))
-        return links.union(_ordered(around, "center", "id")).union(self.confirmed(self.apart_alike(apart, near)))
+        groups = components(links.union(_ordered(apart.where(near & (F.col("id") != F.col("center"))), "center", "id")))
+        links = groups.select(F.col("component").alias("a"), F.col("id").alias("b"))
+
+        # Most texts unlike one center are like another one, which ties them to the same group.
+        grouped = apart.select("center", "id")
+        for end in ("center", "id"):
+            grouped = grouped.join(groups.toDF(end, f"group_{end}"), end, "left")
+        group = F.coalesce("group_id", "id")
+        grouped = grouped.select("center", "id", group.alias("group"), (group == F.coalesce("group_center", "center")).alias("tied"))
+        grouped = saved(grouped.join(grouped.where("not tied").select("center").distinct(), "center", "left_semi"), "groups-by-center")
+        if grouped.isEmpty():
+            return links
+        return links.union(self.confirmed(self.apart_alike(apart.join(grouped, ["center", "id"]))))
 
     def apart_from_center(self, crowded: DataFrame) -> DataFrame:
         """How the texts of each key in ``crowded`` (key, id) differ from the one that has the least of its own.
@@ -227,8 +241,8 @@ class Matching(NamedTuple):
             "apart-from-center",
         )
 
-    def apart_alike(self, apart: DataFrame, near: Column) -> DataFrame:
-        """Pairs ``a, b`` that may be similar though the center isn't similar to one of them.
+    def apart_alike(self, apart: DataFrame) -> DataFrame:
+        """Pairs ``a, b`` of different groups that may be similar though one of them isn't ``tied`` to the center's.
 
         Two such texts must differ from the center in the same way. With s shingles
         in the center, m missing from the two texts and e extra, they are similar if
@@ -236,26 +250,29 @@ class Matching(NamedTuple):
         where ``common`` counts the differences that they share. Each text's
         differences are put in order, rarest first. At the first one shared, enough
         must be left in both texts, so frequent ones are hardly ever looked up.
+        Differences found in one group only aren't looked up either.
         """
         each = 100 + self.percent
-        apart = apart.join(apart.where(~near).select("center").distinct(), "center", "left_semi")
         cost = (100 * F.col("missing") + self.percent * F.col("extra")).alias("cost")
         slack = ((100 - self.percent) * F.col("size")).alias("slack")
-        single = apart.select("center", "id", cost, slack, near.alias("near"), F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
-        times = single.groupBy("center", "shingle").agg(F.count("*").alias("times"))
+        single = apart.select("center", "id", "group", "tied", cost, slack, F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
+        mixed = F.min("group") < F.max("group")
+        times = single.groupBy("center", "shingle").agg(F.count("*").alias("times"), mixed.alias("mixed"))
+        # By rank, since a repeated row has each difference twice.
         rarest_first = Window.partitionBy("center", "id").orderBy("times", "shingle")
         placed = (
             single.join(times, ["center", "shingle"])
-            .withColumn("left", each * (F.col("all") + 1 - F.row_number().over(rarest_first)))
-            .where("times > 1")
-            .drop("all", "times")
+            .withColumn("left", each * (F.col("all") + 1 - F.dense_rank().over(rarest_first)))
+            .where("mixed")
+            .drop("all", "times", "mixed")
         )
         placed = saved(placed.where(F.col("left") >= F.col("cost") - F.col("slack")), "differences")
-        x, y = placed.where("not near").alias("x"), placed.where("left >= cost").alias("y")
+        x, y = placed.where("not tied").alias("x"), placed.where("left >= cost").alias("y")
         alike = (
             (F.col("x.center") == F.col("y.center"))
             & (F.col("x.shingle") == F.col("y.shingle"))
-            & ((F.col("x.id") < F.col("y.id")) | (F.col("y.near") & (F.col("x.id") != F.col("y.id"))))
+            & (F.col("x.group") != F.col("y.group"))
+            & ((F.col("x.id") < F.col("y.id")) | F.col("y.tied"))
             & (F.least("x.left", "y.left") >= F.col("x.cost") + F.col("y.cost") - F.col("x.slack"))
         )
         return _ordered(x.join(y, alike), "x.id", "y.id")

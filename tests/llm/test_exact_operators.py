@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from lendscope.llm.decontamination import benchmark_overlap
 from lendscope.llm.language_model import score_texts
-from lendscope.llm.near_duplicates import _maybe_named, near_duplicates
+from lendscope.llm.near_duplicates import Matching, _maybe_named, near_duplicates
 from lendscope.llm.packing import pack, packing_runs, token_pieces
 from lendscope.llm.repetition import repetition_statistics
 from lendscope.llm.secret_scan import listed, masked, secret_spans, trigram_query
@@ -134,6 +134,18 @@ def test_word_counts_give_the_base_score(spark, odd_texts):
         assert np.isfinite(row.score) and row.score <= 0
 
 
+def groups_by_all_pairs(texts: list[list[str]]) -> list[int]:
+    """Each text's smallest number among those linked by 85 % of common three-word shingles."""
+    sets = [{tuple(words[i : i + 3]) for i in range(len(words) - 2)} for words in texts]
+    component = list(range(len(texts)))
+    for b, right in enumerate(sets):
+        for a, left in enumerate(sets[:b]):
+            if 100 * len(left & right) >= 85 * len(left | right):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    return component
+
+
 def test_a_crowd_around_the_limit_is_linked_as_by_comparing_all_pairs(spark):
     random.seed(3)
     original = [f"w{i}" for i in range(150)]
@@ -144,19 +156,39 @@ def test_a_crowd_around_the_limit_is_linked_as_by_comparing_all_pairs(spark):
         texts.append([changed.get(i, word) for i, word in enumerate(original)])
         if random.random() < 0.3:
             texts.append([*texts[-1][:-1], "end"])
-    sets = [{tuple(words[i : i + 3]) for i in range(148)} for words in texts]
-    component = list(range(len(texts)))
-    for b, right in enumerate(sets):
-        for a, left in enumerate(sets[:b]):
-            if 100 * len(left & right) >= 85 * len(left | right):
-                low, high = sorted((component[a], component[b]))
-                component = [low if c == high else c for c in component]
+    component = groups_by_all_pairs(texts)
     rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
     assert 10 < len(set(component)) < len(texts) - 10
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
 
 
+def test_two_families_under_one_key_and_repeated_rows(spark, monkeypatch):
+    random.seed(5)
+    first = [f"w{i}" for i in range(200)]
+    second = [f"v{i}" if 90 <= i < 120 else word for i, word in enumerate(first)]  # 74 % like the first
+    texts = []
+    for family in (first, second) * 40:
+        changed = set(random.sample(range(200), random.choice([1, 3, 5, 8])))
+        texts.append([f"x{random.randrange(40)}" if i in changed else word for i, word in enumerate(family)])
+    looked_up = []
+    find = Matching.apart_alike
+
+    def counted(self, apart):
+        pairs = find(self, apart)
+        looked_up.append(pairs.distinct().count())
+        return pairs
+
+    monkeypatch.setattr(Matching, "apart_alike", counted)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows + rows[::3], "doc_id long, text string"), 3, 85).collect()
+    component = groups_by_all_pairs(texts)
+    assert {component[0], component[1]} == {0, 1}
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
+    assert len(found) == len(rows + rows[::3])
+    assert sum(looked_up) < 2 * len(texts)  # not all pairs of the second family
+
+
 def test_texts_that_a_step_needs_are_told_from_others(spark):
     needed = spark.range(0, 60_000, 3)
     found = {r.id for r in _maybe_named(spark.range(-5, 60_000), needed).collect()}
