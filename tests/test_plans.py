@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from lendscope import entrypoints as E
 from lendscope.plans import funding, rankings
-from lendscope.sources.tables import read_loan_table
+from lendscope.sources.tables import dealt_out, read_loan_table
 
 
 def plan_text(df):
@@ -77,3 +77,16 @@ def test_report_follows_a_replaced_loan_table(spark, tiny, tmp_path):
         answers = {r.question: r.answer for r in E.nine_question_report(spark, str(tmp_path)).collect()}
         assert answers[5].endswith(sector)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+def test_loan_rows_are_dealt_out_before_a_task_gathers_them(spark, sf001):
+    """Grouped straight from the files, a task would hold all rows of a file block."""
+    loans = read_loan_table(spark, sf001)
+    plans = {name: getattr(E, name)(spark, sf001) for name in ["distinct_loan_rows", "repeated_loan_ids"]}
+    for name, df in plans.items():
+        text = plan_text(df)
+        assert "Aggregate" not in text[text.rindex("Exchange hashpartitioning"):], name
+
+
+def test_parts_grow_in_number_and_not_in_size(spark):
+    assert [dealt_out(spark.range(n), "id", together=10).rdd.getNumPartitions() for n in (1000, 2000)] == [101, 201]
