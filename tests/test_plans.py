@@ -82,7 +82,7 @@ def test_report_follows_a_replaced_loan_table(spark, tiny, tmp_path):
 def test_loan_rows_are_dealt_out_before_a_task_gathers_them(spark, sf001):
     """Grouped straight from the files, a task would hold all rows of a file block."""
     loans = read_loan_table(spark, sf001)
-    plans = {name: getattr(E, name)(spark, sf001) for name in ["distinct_loan_rows", "repeated_loan_ids"]}
+    plans = {name: getattr(E, name)(spark, sf001) for name in ["distinct_loan_rows", "repeated_loan_ids", "loan_current_snapshot"]}
     for name, df in plans.items():
         text = plan_text(df)
         assert "Aggregate" not in text[text.rindex("Exchange hashpartitioning"):], name
