@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from lendscope import entrypoints as E
-from lendscope.plans import funding, rankings
+from lendscope.plans import funding, ingest, rankings
 from lendscope.sources.tables import dealt_out, read_loan_table
 
 
@@ -83,6 +83,8 @@ def test_loan_rows_are_dealt_out_before_a_task_gathers_them(spark, sf001):
     """Grouped straight from the files, a task would hold all rows of a file block."""
     loans = read_loan_table(spark, sf001)
     plans = {name: getattr(E, name)(spark, sf001) for name in ["distinct_loan_rows", "repeated_loan_ids", "loan_current_snapshot"]}
+    arrival = {"arrived_at": F.current_timestamp(), "file_name": F.lit("a.csv"), "line_no": F.lit(1)}
+    plans["upsert"] = ingest.upsert_loan_snapshots(loans, loans.withColumns(arrival))
     for name, df in plans.items():
         text = plan_text(df)
         assert "Aggregate" not in text[text.rindex("Exchange hashpartitioning"):], name
