@@ -92,3 +92,10 @@ def test_loan_rows_are_dealt_out_before_a_task_gathers_them(spark, sf001):
 
 def test_parts_grow_in_number_and_not_in_size(spark):
     assert [dealt_out(spark.range(n), "id", together=10).rdd.getNumPartitions() for n in (1000, 2000)] == [101, 201]
+
+
+def test_similar_names_are_compared_where_they_lie(spark, sf001):
+    """A row for each letter of each name is too much to send to other tasks."""
+    text = plan_text(E.repeat_borrowers(spark, sf001))
+    above = text[:text.index("Generate")]
+    assert above.rfind("Window") > above.rfind("Exchange")
