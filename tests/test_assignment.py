@@ -1,6 +1,7 @@
 """Open loans and partners with limited room, on rows made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -77,3 +78,10 @@ def test_loans_without_need_place_or_partner(spark):
     got = {(r.loan_id, r.country, r.partner_id) for r in open_loan_assignment(loans_df(spark, rows), partners).collect()}
     assert got == {(2, "Mali", None), (5, "Peru", 1)}
     assert open_loan_assignment(loans_df(spark, []), partners).isEmpty()
+
+
+def test_places_are_not_sent_to_every_task(spark):
+    """There is one for each assigned loan, however small the table of ranges is that they come from."""
+    loans = loans_df(spark, [loan(i, country="Peru", sector="Food", needed=5) for i in range(9)])
+    got = open_loan_assignment(loans, partners_df(spark, [(1, "L", "Food", "Peru", 500)]))
+    assert re.search(r"\w+Join", got._jdf.queryExecution().executedPlan().toString())[0] == "SortMergeJoin"
