@@ -189,6 +189,30 @@ def test_two_families_under_one_key_and_repeated_rows(spark, monkeypatch):
     assert sum(looked_up) < 2 * len(texts)  # not all pairs of the second family
 
 
+def test_texts_of_a_crowd_are_described_once_however_many_keys_they_share(spark, monkeypatch):
+    random.seed(11)
+    original = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(300):
+        # Made-up copies without the original, so that many keys have a center of their own.
+        changed = set(random.sample(range(150), random.choice([2, 3, 4, 5, 8])))
+        texts.append([f"x{random.randrange(10**6)}" if i in changed else word for i, word in enumerate(original)])
+    described = []
+    find = Matching.apart_alike
+
+    def counted(self, apart):
+        described.append((apart.count(), apart.select("id").distinct().count()))
+        return find(self, apart)
+
+    monkeypatch.setattr(Matching, "apart_alike", counted)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(groups_by_all_pairs(texts)))
+    [(descriptions, ids)] = described
+    assert ids > 200
+    assert descriptions < 1.5 * ids
+
+
 def test_texts_that_a_step_needs_are_told_from_others(spark):
     needed = spark.range(0, 60_000, 3)
     found = {r.id for r in _maybe_named(spark.range(-5, 60_000), needed).collect()}
