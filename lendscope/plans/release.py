public_loan_release_job: move each loan once to find its level

Symptom: Publishing the loan table shuffled about twelve times the size of the table.
Evidence: Every level of detail joined its groups to all loans again, and the loans were also moved to count them. At 3.9 million loans (0.06 GB) the query wrote 695 MB of shuffle data and read 869 MB.
Fix: Loans with the same country, sector, activity and month share their level, so it is found once for each combination and joined once to the loans. To find it, at most k different loans of each combination are moved, which is enough to tell whether it has k.
Effect: at 1 GB of input CPU 1372 -> 840 s, shuffle 6.05 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.54 GB, longest task 18 -> 30 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 6608 -> 3710 s, shuffle 36.29 -> 8.12 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.23 GB, longest task 32 -> 52 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1416 -> 975 s, shuffle 6.01 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.54 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -7,28 +7,46 @@ lose detail step by step until enough do, and are withheld if that never happens
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from lendscope.functions.dates import day_sql, parse_loose_date
 
 TRAITS = ["country", "business_sector", "business_activity", "month"]
 MEASURES = ["loan_amount", "funded_amount", "borrower_rating"]
-NO_ACTIVITY = {"business_activity": "cast(null as string)", "month": "trunc(month, 'year')"}
-# What each level puts in place of the traits as stored.
-LEVELS = {1: {}, 2: NO_ACTIVITY, 3: {**NO_ACTIVITY, "business_sector": "cast(null as string)"}}
 
 
-def _trait(name: str, level: int) -> Column:
-    return F.expr(LEVELS[level].get(name, name))
+def _shown(level: int) -> Column:
+    """What a row released at ``level`` 2 or 3 shows of the struct column ``traits``."""
+    unknown = F.lit(None).cast("string")
+    traits = F.col("traits").withField("business_activity", unknown).withField("month", F.trunc("traits.month", "year"))
+    return traits.withField("business_sector", unknown) if level > 2 else traits
+
+
+def _levels(loans: DataFrame, k: int) -> DataFrame:
+    """``traits, level, shown`` for the traits that are released, from each row's loan_id and traits.
+
+    ``k`` loans show that a group is large enough, so of each group only so many are
+    moved to other tasks. Coarser levels need no others, as they count the loans of
+    smaller groups only.
+    """
+
+    def place(group: WindowSpec) -> Column:
+        return F.dense_rank().over(group.orderBy(F.asc_nulls_last("loan_id")))
 
+    def enough(group: WindowSpec) -> Column:
+        return F.max(F.when(F.col("loan_id").isNotNull(), F.col("place"))).over(group) >= k
 
-def _in_groups(rows: DataFrame, groups: DataFrame, level: int, how: str) -> DataFrame:
-    """``rows`` joined with the groups that their traits fall into at ``level``; null equals null."""
-    same = [_trait(trait, level).eqNullSafe(F.col(f"_{level}_{trait}")) for trait in TRAITS]
-    return rows.join(groups, reduce(lambda a, b: a & b, same), how)
+    alike = Window.partitionBy(*TRAITS)
+    left = loans.withColumn("place", place(alike)).where(F.col("place") <= k).withColumn("level", F.when(enough(alike), 1))
+    traits = F.struct(*TRAITS)
+    left = left.where("level is null or place = 1").select("loan_id", traits.alias("traits"), "level", traits.alias("shown"))
+    for level in 2, 3:
+        left = left.withColumn("shown", F.when(F.col("level").isNull(), _shown(level)).otherwise(F.col("shown")))
+        alike = Window.partitionBy("level", "shown")
+        left = left.withColumn("place", place(alike)).withColumn("level", F.coalesce("level", F.when(enough(alike), level)))
+    return left.where("level is not null").groupBy("traits").agg(F.first("level").alias("level"), F.first("shown").alias("shown"))
 
 
 def public_loan_release(loans: DataFrame, k: int = 10) -> DataFrame:
@@ -39,26 +57,16 @@ def public_loan_release(loans: DataFrame, k: int = 10) -> DataFrame:
     is released at the first level where its group has ``k`` different loan_ids,
     counting only rows that no earlier level released. Repeated rows stay repeated.
 
-    Groups are found on one row per loan and traits. What is joined to all rows are
-    the groups that are large enough.
+    Rows with the same traits share their level. It is found once for all of them, and
+    then joined to the rows.
     """
-    rows = loans.select(
-        "loan_id", "country", "business_sector", "business_activity",
-        F.trunc(parse_loose_date(F.col("posted_date")), "month").alias("month"), *MEASURES,
-    )
-    left = rows.select("loan_id", *TRAITS).distinct()
-    for level in LEVELS:
-        coarse = [_trait(trait, level).alias(f"_{level}_{trait}") for trait in TRAITS]
-        shared = left.select("loan_id", *coarse).groupBy([f"_{level}_{trait}" for trait in TRAITS]).agg(F.count_distinct("loan_id").alias("_loans"))
-        groups = shared.where(F.col("_loans") >= k).drop("_loans").withColumn(f"_{level}", F.lit(level))
-        left = _in_groups(left, groups, level, "left_anti")
-        rows = _in_groups(rows, groups, level, "left")
-    level = F.coalesce(*(f"_{level}" for level in LEVELS))
-    released = {
-        trait: reduce(lambda other, n: F.when(level == n, _trait(trait, n)).otherwise(other), LEVELS, F.lit(None))
-        for trait in TRAITS
-    }
-    return rows.where(level.isNotNull()).select(level.alias("level"), *(c.alias(trait) for trait, c in released.items()), *MEASURES)
+    month = F.trunc(parse_loose_date(F.col("posted_date")), "month").alias("month")
+    rows = loans.select("loan_id", "country", "business_sector", "business_activity", month, *MEASURES)
+    levels = _levels(rows.select("loan_id", *TRAITS), k)
+    # Within a struct null equals null, as it must here. There can be many combinations of
+    # traits, however well a file of loans compresses, so they aren't sent to every task.
+    traits = F.struct(*TRAITS).alias("traits")
+    return rows.select(traits, *MEASURES).join(levels.hint("merge"), "traits").select("level", "shown.*", *MEASURES)
 
 
 def public_loan_release_job(loans: DataFrame, target: str, k: int = 10) -> None:

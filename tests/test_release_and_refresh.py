@@ -1,6 +1,7 @@
 """Publishing loans, repeat borrowers and refreshing the tables, on rows made up for the tests."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -38,6 +39,22 @@ def test_every_released_row_looks_like_those_of_enough_loans(spark):
     assert release.public_loan_release(loans_df(spark, rows[:9])).isEmpty()
 
 
+def test_copies_and_missing_ids_are_not_further_loans(spark):
+    group = dict(country="Peru", sector="Food", posted="2016-02-01")
+    bakeries = [loan(i, activity="Bakery", **group) for i in range(9)] * 3 + [loan(None, activity="Bakery", **group)]
+    cafe = [loan(None, activity="Cafe", **group)]
+    release_levels = lambda rows: Counter(r.level for r in release.public_loan_release(loans_df(spark, rows)).collect())
+    assert not release_levels(bakeries + cafe + [loan(8, activity="Cafe", **group)])
+    assert release_levels(bakeries + cafe + [loan(9, activity="Cafe", **group)]) == {2: 30}
+    assert release_levels(bakeries + cafe + [loan(9, activity="Bakery", **group)]) == {1: 29}
+
+
+def test_loans_are_joined_once_to_the_levels_of_their_traits(spark):
+    plan = release.public_loan_release(loans_df(spark, [loan(1)]))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w+Join", plan) == ["SortMergeJoin"]
+    assert re.search(r"WindowGroupLimit .*Partial", plan)  # large groups are cut to k loans before they are moved
+
+
 def _one_letter_apart(a, b):
     if len(a) > len(b):
         a, b = b, a
