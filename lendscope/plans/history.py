funding_backlog_by_day: move requests and snapshots once

Symptom: Counting open requests per day shuffled about four times the data that it read.
Evidence: Requests were moved once to drop copies and again to join them. Snapshots were read twice and moved three times to find each loan's funding by day. At 3.9 million loans (0.08 GB) the query wrote and read 327 MB of shuffle data.
Fix: Both tables are moved by loan_id only. Copies are dropped, snapshots put in order and both joined in the tasks that they reach.
Effect: at 1 GB of input CPU 976 -> 748 s, shuffle 3.39 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.48 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 707 -> 405 MB; at 6 GB of input CPU 4274 -> 2839 s, shuffle 20.53 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.86 GB, longest task 41 -> 45 s, peak JVM execution memory of a task 707 -> 271 MB; with hot keys, at 1 GB of input CPU 941 -> 646 s, shuffle 3.38 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.47 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 707 -> 405 MB.

@@ -1,10 +1,9 @@
 """Loans over time: what was known of their funding on which day.
 
 ``loan_requests`` says how much money was asked for and between which days;
-``loan_snapshots`` says how much had been raised at which moment. A loan's
-snapshots are one for each load, so they are reduced to one state a day, and
-joined to the loan's few distinct requests. Nothing is expanded into a row for
-each loan and day.
+``loan_snapshots`` says how much had been raised at which moment. Both are moved
+once, by loan_id, and a loan's snapshots are joined to its few distinct requests.
+Nothing is expanded into a row for each loan and day.
 """
 
 from __future__ import annotations
@@ -38,16 +37,17 @@ def loan_snapshot_history(snapshots: DataFrame, export_rows: DataFrame) -> DataF
 
 
 def funded_by_day(snapshots: DataFrame) -> DataFrame:
-    """``loan_id, since, until, funded``: a loan's funding from one day on, until another one (excluded; null if it is the last).
+    """``loan_id, since, until, funded, first``: a loan's funding from one day on, until another one (excluded; null if it is the last).
 
-    The last known amount of a day counts, of equally late ones the greatest.
-    Before a loan's first amount, from a null day on, it is 0.
+    The last known amount of a day counts, of equally late ones the greatest. ``first``
+    marks a loan's earliest amount, which has ``since`` = ``until`` if it isn't its day's last.
     """
-    latest = F.max(F.struct("snapshot_at", "funded_amount"))["funded_amount"]
-    daily = snapshots.where("funded_amount is not null").groupBy("loan_id", utc_day(F.col("snapshot_at")).alias("since")).agg(latest.alias("funded"))
-    following = F.lead("since").over(Window.partitionBy("loan_id").orderBy("since"))
-    before = daily.groupBy("loan_id").agg(F.lit(None).cast("date").alias("since"), F.min("since").alias("until"), F.lit(0).alias("funded"))
-    return daily.select("loan_id", "since", following.alias("until"), "funded").union(before)
+    in_order = Window.partitionBy("loan_id").orderBy("snapshot_at", "funded_amount")
+    known = snapshots.where("funded_amount is not null")
+    known = known.withColumns({"next_at": F.lead("snapshot_at").over(in_order), "number": F.row_number().over(in_order)})
+    since, until = utc_day(F.col("snapshot_at")).alias("since"), utc_day(F.col("next_at")).alias("until")
+    states = known.select("loan_id", since, until, F.col("funded_amount").alias("funded"), (F.col("number") == 1).alias("first"))
+    return states.where("first or until is null or since < until")
 
 
 def funding_backlog_by_day(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -64,14 +64,21 @@ def funding_backlog_by_day(loans: DataFrame, snapshots: DataFrame) -> DataFrame:
         loans.select("loan_id", "country", posted.alias("posted"), expires.alias("expires"), F.col("loan_amount").cast("long").alias("amount"))
         .dropna()
         .where("posted <= expires")
-        .distinct()
     )
+    # Copies of a request have its loan_id, so they are found where the join needs them and in its order.
+    copies = Window.partitionBy(*requests.columns).orderBy("loan_id")
+    requests = requests.repartition("loan_id").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
     states = funded_by_day(snapshots).withColumnRenamed("loan_id", "_loan")
-    during = (F.col("loan_id") == F.col("_loan")) & (
-        (F.col("since").isNull() | (F.col("since") <= F.col("expires"))) & (F.col("until").isNull() | (F.col("until") > F.col("posted")))
+    during = (F.col("since").isNull() | (F.col("since") <= F.col("expires"))) & (
+        F.col("until").isNull() | (F.col("until") > F.greatest("since", "posted"))
     )
+    found = requests.join(states.hint("merge"), (F.col("loan_id") == F.col("_loan")) & (F.col("first") | during), "left")
+    # Before its first known amount a loan has no money.
+    state = F.struct("since", "until", "funded")
+    before = F.struct(F.lit(None).cast("date").alias("since"), F.col("since").alias("until"), F.lit(0).alias("funded"))
+    each = F.inline(F.when(F.col("first"), F.array(before, state)).otherwise(F.array(state)))
     lacking = F.col("amount") - F.coalesce("funded", F.lit(0))
-    stretches = requests.join(states, during, "left").where(lacking > 0)
+    stretches = found.select("country", "posted", "expires", "amount", each).where(during & (lacking > 0))
     end = F.least("until", F.date_add("expires", 1))
 
     def change(day: Column, sign: int) -> Column:

@@ -1,6 +1,7 @@
 """Loans over time, deliveries and name clean-up on small tables made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 
@@ -51,6 +52,14 @@ def test_backlog_equals_a_loop_over_all_days(spark):
     assert {(r.country, r.day): [r.open_requests, r.requested_amount, r.pending_amount] for r in found.collect()} == want
 
 
+def test_backlog_moves_requests_and_snapshots_once(spark):
+    loans, snapshots = loans_df(spark, [loan(1)]), spark.createDataFrame([(1, at(0), 50)], SNAPSHOT)
+    plan = history.funding_backlog_by_day(loans, snapshots)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w+Join", plan) == ["SortMergeJoin"]
+    moved = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert [re.sub(r"#\d+L?", "", keys) for keys in moved] == ["country", "country, _groupingexpression", "loan_id", "loan_id"]
+
+
 def test_history_keeps_order_falls_and_unknown_amounts(spark):
     loaded = [(1, at(0), 50), (1, at(2), 40), (1, at(2), None), (2, at(1), 10)]
     exported = [(1, at(2), 40), (1, at(3), 40), (3, at(1), None), (None, at(1), 5)]
