op3_minhash_dedup, pipeline: move only the texts that are compared

Symptom: Looking for near duplicates shuffled several times as much data as it read.
Evidence: A filter was meant to leave out the texts that a step doesn't compare. Spark made the semi join after it first, so all texts were moved and then most of them dropped. Over 256,410 documents (0.51 GB) with six local cores, 2091 MB of shuffle data were written and 2220 MB read.
Fix: An inner join with the distinct ids takes the place of the semi join. It finds the same texts, and Spark leaves it after the filter.
Effect: at 0.6 GB of input CPU 717 -> 793 s, shuffle 2.66 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.41 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 3611 -> 3278 s, shuffle 35.39 -> 14.77 GB, spill 3.43 -> 3.43 GB, read 44.56 -> 44.60 GB, longest task 52 -> 55 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 0.6 GB of input CPU 672 -> 618 s, shuffle 1.19 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -139,7 +139,8 @@ class Matching(NamedTuple):
         """``id, shingles`` of the texts named in ``ids``."""
         words = self.words
         texts = self.docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-        named = _maybe_named(texts, ids).join(ids.distinct(), "id", "left_semi")
+        # A semi join would be made before the bits are read, and so move all texts.
+        named = _maybe_named(texts, ids).join(ids.distinct(), "id")
         return per_slice(
             named,
             "text",

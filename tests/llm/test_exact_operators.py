@@ -108,6 +108,14 @@ def test_trigram_queries_hold_for_every_match():
     assert trigram_query("(abc|xyz)+d") == [frozenset({"abc"}), frozenset({"xyz"})]
 
 
+def test_unneeded_texts_are_left_out_before_any_are_moved(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "a b d"), (None, "a")], "doc_id long, text string")
+    sets = Matching(docs, None, 3, 85).sets(spark.createDataFrame([(1,), (1,), (None,)], "id long"))
+    assert [r.id for r in sets.collect()] == [1, 1]
+    plan = sets._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join \w+, \(id#", plan).start() < plan.index("getbit")  # inner steps come later in the text
+
+
 def test_near_duplicates_are_linked_through_chains_and_copies(spark):
     base = [f"w{i}" for i in range(200)]
     changed = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(base))
